@@ -302,3 +302,4 @@ def refund_delay_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def cancellation_rate_monthly(spark: SparkSession, root: str) -> DataFrame:
     return audits.cancellation_rate_monthly(orders_latest_version(spark, root))
+

@@ -600,6 +600,68 @@ LEFT JOIN shop ON shop.date = c.date
 LEFT JOIN market ON market.date = c.date
 """
 
+STREAMING_MARKETPLACE_DAILY_SQL = f"""
+SELECT {LOCAL.format(ts="purchase_date")} AS order_date,
+  CAST(SUM(COALESCE(item_price, 0)) AS DECIMAL(28, 2)) AS gross_revenue,
+  CAST(SUM(COALESCE(item_promotion_discount, 0)) AS DECIMAL(28, 2)) AS discounts,
+  COUNT(*) AS lines,
+  COUNT(DISTINCT amazon_order_id) AS orders
+FROM ({SHIPMENTS_DEDUP_SQL}) s
+WHERE amazon_order_id IS NOT NULL
+GROUP BY 1
+"""
+
+STREAMING_AD_SPEND_DAILY_SQL = f"""
+SELECT date_start AS insight_date,
+  CAST(SUM(spend) AS DECIMAL(28, 2)) AS spend,
+  CAST(SUM(COALESCE(impressions, 0)) AS BIGINT) AS impressions,
+  CAST(SUM(COALESCE(clicks, 0)) AS BIGINT) AS clicks,
+  CAST(SUM({_action_sum("actions")}) AS DECIMAL(28, 6)) AS conversions,
+  CAST(SUM({_action_sum("action_values")}) AS DECIMAL(28, 6)) AS conversion_value,
+  COUNT(DISTINCT ad_id) AS ads
+FROM ({INSIGHTS_LATEST_RESTATEMENT_SQL}) l
+WHERE spend IS NOT NULL
+GROUP BY date_start
+"""
+
+REPORT_TESTS_SQL = f"""
+WITH o AS ({CLEAN_ORDERS_SQL}), d AS ({DAILY_PNL_SQL}), m AS ({MONTHLY_PNL_SQL}),
+h AS ({HALO_CORRELATIONS_SQL}), c AS ({CREATIVE_PERFORMANCE_SQL}),
+t AS (
+  SELECT 'orders_order_id_not_null' AS test_name, (SELECT COUNT(*) FROM o WHERE order_id IS NULL) AS failures
+  UNION ALL SELECT 'daily_date_not_null', (SELECT COUNT(*) FROM d WHERE date IS NULL)
+  UNION ALL SELECT 'daily_platform_not_null', (SELECT COUNT(*) FROM d WHERE platform IS NULL)
+  UNION ALL SELECT 'daily_platform_accepted',
+    (SELECT COUNT(DISTINCT platform) FROM d WHERE platform IS NOT NULL AND platform NOT IN ('shopify', 'amazon'))
+  UNION ALL SELECT 'monthly_month_not_null', (SELECT COUNT(*) FROM m WHERE month IS NULL)
+  UNION ALL SELECT 'monthly_platform_not_null', (SELECT COUNT(*) FROM m WHERE platform IS NULL)
+  UNION ALL SELECT 'correlation_bounds', (SELECT COUNT(*) FROM h WHERE correlation < -1 OR correlation > 1)
+  UNION ALL SELECT 'roas_non_negative', (SELECT COUNT(*) FROM c WHERE roas < 0)
+)
+SELECT test_name, CAST(failures AS BIGINT) AS failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM t
+"""
+
+_NIGHTLY = (
+    ("clean_orders", CLEAN_ORDERS_SQL),
+    ("order_line_costs", ORDER_LINE_COSTS_SQL),
+    ("refund_totals", REFUND_TOTALS_SQL),
+    ("clean_shipments", CLEAN_SHIPMENTS_SQL),
+    ("clean_ad_insights", CLEAN_AD_INSIGHTS_SQL),
+    ("clean_creatives", CLEAN_CREATIVES_SQL),
+    ("daily_pnl", DAILY_PNL_SQL),
+    ("monthly_pnl", MONTHLY_PNL_SQL),
+    ("creative_performance", CREATIVE_PERFORMANCE_SQL),
+    ("halo_correlations", HALO_CORRELATIONS_SQL),
+)
+
+NIGHTLY_REFRESH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS relation, CAST((SELECT COUNT(*) FROM ({sql}) q) AS BIGINT) AS row_count"
+    for name, sql in _NIGHTLY
+)
+
+LAND_RAW_ORDERS_SQL = "SELECT * FROM shop_orders"
+
 REPORT_SQL = {
     "clean_orders": CLEAN_ORDERS_SQL,
     "order_line_costs": ORDER_LINE_COSTS_SQL,
@@ -639,4 +701,16 @@ REPORT_SQL = {
     "refund_delay_distribution": REFUND_DELAY_DISTRIBUTION_SQL,
     "cancellation_rate_monthly": CANCELLATION_RATE_MONTHLY_SQL,
     "gap_filled_daily_series": GAP_FILLED_DAILY_SERIES_SQL,
+    "pnl_build": MONTHLY_PNL_SQL,
+    "marketing_build": CREATIVE_PERFORMANCE_SQL,
+    "report_tests": REPORT_TESTS_SQL,
+    "nightly_refresh": NIGHTLY_REFRESH_SQL,
+    "land_raw_orders": LAND_RAW_ORDERS_SQL,
+    "orders_upsert_merge": ORDERS_LATEST_VERSION_SQL,
+    "incremental_daily_pnl_merge": DAILY_PNL_SQL,
+    "streaming_daily_pnl": DAILY_PNL_SQL,
+    "streaming_ad_spend_daily": STREAMING_AD_SPEND_DAILY_SQL,
+    "streaming_marketplace_daily": STREAMING_MARKETPLACE_DAILY_SQL,
+    "streaming_orders_latest": ORDERS_LATEST_VERSION_SQL,
+    "streaming_refund_totals": REFUND_TOTALS_SQL,
 }

@@ -1,20 +1,40 @@
-"""Every report with reference SQL must return exactly the rows DuckDB returns for it."""
+"""Every query with reference SQL must return exactly the rows DuckDB returns for it."""
 
 import pytest
 
 from marginflow.operators.reference_sql import REPORT_SQL
-from marginflow.plans import reports
+from marginflow.plans import incremental, jobs, reports
+from marginflow.streaming import jobs as streaming
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
 from tests.conftest import data_dir
 
 DATASETS = ("sf0.01", "odd")
 
+RUNNERS = {
+    "pnl_build": jobs.pnl_build,
+    "marketing_build": jobs.marketing_build,
+    "report_tests": jobs.report_tests,
+    "nightly_refresh": jobs.nightly_refresh,
+    "land_raw_orders": jobs.land_raw_orders,
+    "orders_upsert_merge": incremental.orders_upsert_merge_report,
+    "incremental_daily_pnl_merge": incremental.incremental_daily_pnl_report,
+    "streaming_daily_pnl": streaming.streaming_daily_pnl,
+    "streaming_ad_spend_daily": streaming.streaming_ad_spend_daily,
+    "streaming_marketplace_daily": streaming.streaming_marketplace_daily,
+    "streaming_orders_latest": streaming.streaming_orders_latest,
+    "streaming_refund_totals": streaming.streaming_refund_totals,
+}
+
+
+def runner(name):
+    return RUNNERS.get(name) or getattr(reports, name)
+
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", sorted(REPORT_SQL))
-def test_report_matches_reference_sql(spark, name, dataset):
+def test_query_matches_reference_sql(spark, name, dataset):
     root = f"{data_dir()}/{dataset}"
-    df = getattr(reports, name)(spark, root)
+    df = runner(name)(spark, root)
     expected = rows_of_sql(duck(root), REPORT_SQL[name])
     actual = rows_of_spark(df)
     assert actual == expected, diff(actual, expected)

@@ -14,9 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marginflow.config import ALL_PLATFORMS, DEFAULT_TAX_RATE, PLATFORM_AMAZON, PLATFORM_SHOPIFY
-from marginflow.functions.expressions import month_start, ratio, split_tax, week_start, z
-from marginflow.schemas import MONEY_SUM
+from marginflow.config import (
+    ALL_PLATFORMS,
+    DEFAULT_TAX_RATE,
+    DEFAULT_UTC_OFFSET_HOURS,
+    PLATFORM_AMAZON,
+    PLATFORM_SHOPIFY,
+)
+from marginflow.functions.expressions import local_date, month_start, ratio, split_tax, week_start, z
+from marginflow.operators import staging
+from marginflow.schemas import MONEY, MONEY_SUM
 
 PNL_MEASURES = (
     "gross_revenue",
@@ -108,6 +115,135 @@ def daily_pnl(
     return both.select(*DAILY_COLUMNS)
 
 
+COMPONENTS = (
+    "shop_gross",
+    "shop_discounts",
+    "shop_orders",
+    "cogs",
+    "returns",
+    "spend",
+    "market_gross",
+    "market_discounts",
+    "market_orders",
+)
+
+
+def pnl_contributions(
+    shop_orders: DataFrame,
+    shop_refunds: DataFrame,
+    marketplace_shipments: DataFrame,
+    ad_insights: DataFrame,
+    sku_costs: DataFrame,
+    utc_offset_hours: int = DEFAULT_UTC_OFFSET_HOURS,
+) -> DataFrame:
+    """Every raw feed row as additive contributions to its business date's P&L components.
+
+    Each feed is scanned once: an order row is exploded into its lines (or one
+    row when it has none), with the order-level amounts carried on the first
+    line only, so revenue and cost of goods come from the same scan. Works on
+    batch and streaming frames alike.
+    """
+    zero, none = F.lit(0).cast(MONEY_SUM), F.lit(0).cast(T.LongType())
+
+    def shape(df: DataFrame, **values: F.Column) -> DataFrame:
+        cols = [F.col("date")]
+        for c in COMPONENTS:
+            is_count = c.endswith("orders")
+            value = values.get(c, none if is_count else zero)
+            cols.append(value.cast(T.LongType() if is_count else MONEY_SUM).alias(c))
+        return df.select(*cols)
+
+    gross, discounts, _ = staging.order_amounts()
+    per_line = staging.paid_orders(shop_orders).select(
+        local_date("created_at", utc_offset_hours).alias("date"),
+        gross.alias("gross"),
+        discounts.alias("disc"),
+        F.posexplode_outer(staging.parsed_line_items()).alias("pos", "item"),
+    )
+    costs = sku_costs.select(F.col("sku").alias("_sku"), F.col("cost_per_unit").cast(MONEY).alias("_cost"))
+    per_line = per_line.join(costs, F.col("item.sku") == F.col("_sku"), "left")
+    first = F.col("pos").isNull() | (F.col("pos") == 0)
+    dated = F.col("date").isNotNull()
+    order_part = shape(
+        per_line,
+        shop_gross=F.when(first, F.col("gross")),
+        shop_discounts=F.when(first, F.col("disc")),
+        shop_orders=F.when(first, F.lit(1)).otherwise(F.lit(0)),
+        cogs=F.when(dated & F.col("item").isNotNull(), F.col("item.quantity").cast(T.IntegerType()) * z("_cost", MONEY)),
+    )
+    refunds = staging.refund_lines(shop_refunds, utc_offset_hours).withColumnRenamed("refund_date", "date")
+    refund_part = shape(refunds, returns=F.col("refund_subtotal"))
+    market = staging.clean_shipments(marketplace_shipments, utc_offset_hours).withColumnRenamed("order_date", "date")
+    market_part = shape(
+        market, market_gross=F.col("gross_revenue"), market_discounts=F.col("discounts"), market_orders=F.lit(1)
+    )
+    spend = ad_insights.filter(F.col("spend").isNotNull()).withColumn("date", F.col("date_start"))
+    spend_part = shape(spend, spend=F.col("spend"))
+    return order_part.unionByName(refund_part).unionByName(market_part).unionByName(spend_part)
+
+
+def daily_components(contributions: DataFrame) -> DataFrame:
+    """Per-date totals of the P&L components (one shuffle by date, combined map-side)."""
+    return contributions.groupBy("date").agg(*[F.sum(c).alias(c) for c in COMPONENTS])
+
+
+def pnl_from_components(components: DataFrame, tax_rate: Decimal = DEFAULT_TAX_RATE) -> DataFrame:
+    """Daily P&L rows from per-date component totals.
+
+    A storefront row exists for a date with storefront orders, a marketplace row
+    for a date with marketplace lines. Returns and ad spend only attach to dated
+    storefront rows; a NULL date matches nothing.
+    """
+    zero = F.lit(0).cast(MONEY_SUM)
+    dated = F.col("date").isNotNull()
+
+    def extra(c: str) -> F.Column:
+        return F.coalesce(F.when(dated, F.col(c)), zero).cast(MONEY_SUM)
+
+    shop = components.filter(F.col("shop_orders") > 0).select(
+        "date",
+        F.lit(PLATFORM_SHOPIFY).alias("platform"),
+        F.col("shop_gross").cast(MONEY_SUM).alias("gross_revenue"),
+        F.col("shop_discounts").cast(MONEY_SUM).alias("discounts"),
+        extra("returns").alias("returns"),
+        F.col("shop_orders").alias("orders"),
+        extra("cogs").alias("cogs"),
+        extra("spend").alias("meta_ad_spend"),
+    )
+    market = components.filter(F.col("market_orders") > 0).select(
+        "date",
+        F.lit(PLATFORM_AMAZON).alias("platform"),
+        F.col("market_gross").cast(MONEY_SUM).alias("gross_revenue"),
+        F.col("market_discounts").cast(MONEY_SUM).alias("discounts"),
+        zero.alias("returns"),
+        F.col("market_orders").alias("orders"),
+        zero.alias("cogs"),
+        zero.alias("meta_ad_spend"),
+    )
+    return _with_tax_split(shop.unionByName(market), tax_rate).select(*DAILY_COLUMNS)
+
+
+def daily_pnl_from_feeds(
+    shop_orders: DataFrame,
+    shop_refunds: DataFrame,
+    marketplace_shipments: DataFrame,
+    ad_insights: DataFrame,
+    sku_costs: DataFrame,
+    tax_rate: Decimal = DEFAULT_TAX_RATE,
+    utc_offset_hours: int = DEFAULT_UTC_OFFSET_HOURS,
+) -> DataFrame:
+    """The daily P&L straight from the raw feeds in one pass per feed.
+
+    Gives the same rows as ``daily_pnl`` over the cleaned views, with one scan
+    of each feed and a single shuffle by date instead of five aggregations
+    and three joins.
+    """
+    contributions = pnl_contributions(
+        shop_orders, shop_refunds, marketplace_shipments, ad_insights, sku_costs, utc_offset_hours
+    )
+    return pnl_from_components(daily_components(contributions), tax_rate)
+
+
 def sort_daily(daily: DataFrame) -> DataFrame:
     """Newest day first, then platform (NULL dates first, as the report lists them)."""
     return daily.orderBy(F.desc_nulls_first("date"), F.asc_nulls_last("platform"))

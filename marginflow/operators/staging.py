@@ -45,8 +45,8 @@ def paid_orders(shop_orders: DataFrame) -> DataFrame:
     )
 
 
-def clean_orders(shop_orders: DataFrame, utc_offset_hours: int = DEFAULT_UTC_OFFSET_HOURS) -> DataFrame:
-    """Paid storefront orders with gross revenue on their local business date.
+def order_amounts() -> tuple[F.Column, F.Column, F.Column]:
+    """(gross_revenue, discounts, shipping) of a raw order row.
 
     gross_revenue = subtotal + discounts + shipping: discounts are added back to
     the discounted subtotal, then shipping.
@@ -54,12 +54,22 @@ def clean_orders(shop_orders: DataFrame, utc_offset_hours: int = DEFAULT_UTC_OFF
     shipping_set = strict_json_object("total_shipping_price_set", SHIPPING_SET_JSON, "total_shipping_price_set")
     discounts = z("total_discounts", MONEY)
     shipping = z(shipping_set["shop_money"]["amount"], MONEY)
+    return (z("subtotal_price", MONEY) + discounts + shipping).cast(MONEY), discounts, shipping
+
+
+def parsed_line_items() -> F.Column:
+    return strict_json_array("line_items", LINE_ITEMS_JSON, "line_items")
+
+
+def clean_orders(shop_orders: DataFrame, utc_offset_hours: int = DEFAULT_UTC_OFFSET_HOURS) -> DataFrame:
+    """Paid storefront orders with gross revenue on their local business date."""
+    gross, discounts, shipping = order_amounts()
     return paid_orders(shop_orders).select(
         F.col("id").alias("order_id"),
         F.col("order_number"),
         local_date("created_at", utc_offset_hours).alias("order_date"),
         F.col("financial_status").alias("status"),
-        (z("subtotal_price", MONEY) + discounts + shipping).cast(MONEY).alias("gross_revenue"),
+        gross.alias("gross_revenue"),
         discounts.alias("discounts"),
         shipping.alias("shipping"),
         F.lit(PLATFORM_SHOPIFY).alias("platform"),
@@ -69,7 +79,7 @@ def clean_orders(shop_orders: DataFrame, utc_offset_hours: int = DEFAULT_UTC_OFF
 
 def order_lines(shop_orders: DataFrame, utc_offset_hours: int = DEFAULT_UTC_OFFSET_HOURS) -> DataFrame:
     """One row per line item of each paid order row (empty or NULL arrays give none)."""
-    items = strict_json_array("line_items", LINE_ITEMS_JSON, "line_items")
+    items = parsed_line_items()
     exploded = paid_orders(shop_orders).select(
         F.col("id").alias("order_id"),
         local_date("created_at", utc_offset_hours).alias("order_date"),

@@ -22,6 +22,7 @@ from marginflow.plans.pipeline import (
     calculated_at_or_default,
     clean_views,
     daily_pnl_from,
+    daily_pnl_from_raw,
     load_feeds,
 )
 from marginflow.schemas import SHOP_ORDERS
@@ -38,9 +39,9 @@ def _out(spark: SparkSession, job: str, root: str, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else output_dir(spark, job, root)
 
 
-def build_daily_and_monthly(views: CleanViews, out: str, tax_rate: Decimal) -> tuple[DataFrame, DataFrame]:
+def build_daily_and_monthly(daily_pnl: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Write the daily P&L, then the monthly P&L from the stored daily table."""
-    daily = publish_table(finance.sort_daily(daily_pnl_from(views, tax_rate)), f"{out}/daily_pnl")
+    daily = publish_table(finance.sort_daily(daily_pnl), f"{out}/daily_pnl")
     monthly = publish_table(finance.sort_monthly(finance.monthly_pnl(daily)), f"{out}/monthly_pnl")
     return daily, monthly
 
@@ -65,8 +66,9 @@ def pnl_build(
     Publishes the five cleaned views it uses and returns the stored monthly table.
     """
     out = _out(spark, "pnl_build", root, out_dir)
-    views = clean_views(load_feeds(spark, root)).publish()
-    _, monthly = build_daily_and_monthly(views, out, tax_rate)
+    raw = load_feeds(spark, root)
+    clean_views(raw).publish()
+    _, monthly = build_daily_and_monthly(daily_pnl_from_raw(raw, tax_rate), out)
     return monthly
 
 
@@ -123,7 +125,7 @@ def report_tests(
     out = _out(spark, "report_tests", root, out_dir)
     raw = load_feeds(spark, root)
     views = clean_views(raw).publish()
-    daily, monthly = build_daily_and_monthly(views, out, tax_rate)
+    daily, monthly = build_daily_and_monthly(daily_pnl_from_raw(raw, tax_rate), out)
     creatives = build_creatives(views, out, as_of_or_default(as_of, raw["ad_insights"]))
     halo_df = build_halo(
         views, out, DEFAULT_HALO_LAGS,
@@ -175,7 +177,7 @@ def nightly_refresh(
     as_of_col = as_of_or_default(as_of, raw["ad_insights"])
     when = calculated_at_or_default(calculated_at, raw["ad_insights"], raw["marketplace_shipments"])
     with ThreadPoolExecutor(max_workers=3) as pool:
-        pnl = pool.submit(build_daily_and_monthly, views, out, tax_rate)
+        pnl = pool.submit(build_daily_and_monthly, daily_pnl_from(views, tax_rate), out)
         creatives_f = pool.submit(build_creatives, views, out, as_of_col)
         halo_f = pool.submit(build_halo, views, out, DEFAULT_HALO_LAGS, when)
         daily, monthly = pnl.result()

@@ -79,9 +79,22 @@ def deduplicated_feeds(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def daily_pnl_from(views: CleanViews, tax_rate: Decimal = DEFAULT_TAX_RATE) -> DataFrame:
+    """Daily P&L from (possibly stored) cleaned views."""
     return finance.daily_pnl(views.orders, views.lines, views.refunds, views.shipments, views.insights, tax_rate)
 
 
+def daily_pnl_from_raw(
+    raw: dict[str, DataFrame],
+    tax_rate: Decimal = DEFAULT_TAX_RATE,
+    utc_offset_hours: int = DEFAULT_UTC_OFFSET_HOURS,
+) -> DataFrame:
+    """Daily P&L straight from the raw feeds, one scan per feed and one shuffle by date."""
+    return finance.daily_pnl_from_feeds(
+        raw["shop_orders"], raw["shop_refunds"], raw["marketplace_shipments"], raw["ad_insights"], raw["sku_costs"],
+        tax_rate, utc_offset_hours,
+    )
+
+
 def latest_insight_date(raw_insights: DataFrame) -> F.Column:
     """Last day covered by the ad feed, as a scalar subquery (a reproducible as-of date)."""
     return raw_insights.select(F.max("date_start")).scalar()

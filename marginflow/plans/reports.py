@@ -20,7 +20,7 @@ from marginflow.plans.pipeline import (
     as_of_or_default,
     calculated_at_or_default,
     clean_views,
-    daily_pnl_from,
+    daily_pnl_from_raw,
     deduplicated_feeds,
     load_feeds,
 )
@@ -80,12 +80,11 @@ def shipments_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_pnl(spark: SparkSession, root: str, tax_rate: Decimal = DEFAULT_TAX_RATE) -> DataFrame:
-    return daily_pnl_from(clean_views(load_feeds(spark, root)), tax_rate)
+    return daily_pnl_from_raw(load_feeds(spark, root), tax_rate)
 
 
 def daily_pnl_deduped(spark: SparkSession, root: str, tax_rate: Decimal = DEFAULT_TAX_RATE) -> DataFrame:
-    raw = deduplicated_feeds(load_feeds(spark, root))
-    return daily_pnl_from(clean_views(raw), tax_rate)
+    return daily_pnl_from_raw(deduplicated_feeds(load_feeds(spark, root)), tax_rate)
 
 
 def monthly_pnl(spark: SparkSession, root: str, tax_rate: Decimal = DEFAULT_TAX_RATE) -> DataFrame:

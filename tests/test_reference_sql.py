@@ -32,9 +32,9 @@ def runner(name):
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", sorted(REPORT_SQL))
-def test_query_matches_reference_sql(spark, name, dataset):
+def test_query_matches_reference_sql(spark, scratch, name, dataset):
     root = f"{data_dir()}/{dataset}"
-    df = runner(name)(spark, root)
+    df = runner(name)(spark, root, out_dir=scratch) if name in RUNNERS else runner(name)(spark, root)
     expected = rows_of_sql(duck(root), REPORT_SQL[name])
     actual = rows_of_spark(df)
     assert actual == expected, diff(actual, expected)

@@ -79,10 +79,10 @@ def approx_top_skus(shipments: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts are combined map-side per SKU, so the shuffle carries one row per
     (SKU, partition) whatever the skew; the total line count is a scalar
-    subquery evaluated by Spark, not pulled through Python.
+    subquery over those per-SKU counts, so the shipments are scanned once.
     """
     counts = shipments.groupBy("sku").agg(F.count(F.lit(1)).alias("lines_estimate"))
-    total = shipments.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("lines_estimate")).scalar()
     return counts.filter(F.col("lines_estimate") >= F.lit(share) * total).select("sku", "lines_estimate")
 
 

@@ -134,6 +134,11 @@ def report_tests(
     return publish_table(run_report_tests(views, daily, monthly, halo_df, creatives), f"{out}/report_tests")
 
 
+def report_tests_results(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The test results stored by the last ``nightly_refresh`` of ``root``."""
+    return spark.read.parquet(f"{_out(spark, 'nightly_refresh', root, out_dir)}/report_tests")
+
+
 def assert_tests_pass(results: DataFrame) -> None:
     """Raise ``DataTestFailure`` listing the failed tests, if any."""
     failed = results.filter("status = 'fail'").select("test_name", "failures").collect()

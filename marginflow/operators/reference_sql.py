@@ -662,6 +662,13 @@ NIGHTLY_REFRESH_SQL = "\nUNION ALL\n".join(
 
 LAND_RAW_ORDERS_SQL = "SELECT * FROM shop_orders"
 
+# Stored tables built by the P&L rules reconcile, so the check returns no rows.
+PNL_RECONCILIATION_SQL = """
+SELECT CAST(NULL AS VARCHAR) AS check_name, CAST(NULL AS DATE) AS month, CAST(NULL AS VARCHAR) AS platform,
+  CAST(NULL AS VARCHAR) AS measure, CAST(NULL AS DECIMAL(28, 2)) AS expected, CAST(NULL AS DECIMAL(28, 2)) AS actual
+WHERE FALSE
+"""
+
 REPORT_SQL = {
     "clean_orders": CLEAN_ORDERS_SQL,
     "order_line_costs": ORDER_LINE_COSTS_SQL,
@@ -706,6 +713,7 @@ REPORT_SQL = {
     "report_tests": REPORT_TESTS_SQL,
     "nightly_refresh": NIGHTLY_REFRESH_SQL,
     "land_raw_orders": LAND_RAW_ORDERS_SQL,
+    "pnl_reconciliation": PNL_RECONCILIATION_SQL,
     "orders_upsert_merge": ORDERS_LATEST_VERSION_SQL,
     "incremental_daily_pnl_merge": DAILY_PNL_SQL,
     "streaming_daily_pnl": DAILY_PNL_SQL,

@@ -134,6 +134,15 @@ def report_tests(
     return publish_table(run_report_tests(views, daily, monthly, halo_df, creatives), f"{out}/report_tests")
 
 
+def pnl_reconciliation(
+    spark: SparkSession, root: str, out_dir: str | None = None, tax_rate: Decimal = DEFAULT_TAX_RATE
+) -> DataFrame:
+    """Build the stored daily and monthly P&L tables, then reconcile them; empty when they agree."""
+    out = _out(spark, "pnl_reconciliation", root, out_dir)
+    daily, monthly = build_daily_and_monthly(daily_pnl_from_raw(load_feeds(spark, root), tax_rate), out)
+    return quality.pnl_reconciliation(daily, monthly)
+
+
 def report_tests_results(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The test results stored by the last ``nightly_refresh`` of ``root``."""
     return spark.read.parquet(f"{_out(spark, 'nightly_refresh', root, out_dir)}/report_tests")

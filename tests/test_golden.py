@@ -11,6 +11,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marginflow.operators import finance, halo, marketing, quality, staging
 from marginflow.plans.pipeline import CleanViews, clean_views
@@ -270,3 +271,18 @@ def test_views_are_published(spark, golden):
     assert isinstance(views, CleanViews)
     assert spark.table("clean_orders").count() == 3
     assert spark.table("order_line_costs").count() == 3
+
+
+def test_pnl_reconciliation_reports_planted_differences(spark, golden):
+    views = clean_views(golden)
+    daily = finance.daily_pnl(views.orders, views.lines, views.refunds, views.shipments, views.insights)
+    monthly = finance.monthly_pnl(daily)
+    assert quality.pnl_reconciliation(daily, monthly).count() == 0
+    bad_monthly = monthly.withColumn(
+        "orders", F.when((F.col("platform") == "amazon"), F.col("orders") + 1).otherwise(F.col("orders"))
+    )
+    doubled_daily = daily.unionByName(daily.filter(F.col("platform") == "amazon"))
+    got = sorted((r["check_name"], r["measure"]) for r in quality.pnl_reconciliation(doubled_daily, bad_monthly).collect())
+    assert ("daily_key_unique", "rows") in got
+    assert ("subtotal_equals_platforms", "orders") in got
+    assert ("monthly_equals_daily", "orders") in got

@@ -14,6 +14,7 @@ RUNNERS = {
     "pnl_build": jobs.pnl_build,
     "marketing_build": jobs.marketing_build,
     "report_tests": jobs.report_tests,
+    "pnl_reconciliation": jobs.pnl_reconciliation,
     "nightly_refresh": jobs.nightly_refresh,
     "land_raw_orders": jobs.land_raw_orders,
     "orders_upsert_merge": incremental.orders_upsert_merge_report,

@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from marginflow.config import DEFAULT_HALO_LAGS, DEFAULT_TAX_RATE
-from marginflow.operators import audits, dedup, finance, halo, marketing, marketplace, products, staging
+from marginflow.operators import audits, dedup, finance, forecast, halo, marketing, marketplace, products, staging
 from marginflow.plans.pipeline import (
     as_of_or_default,
     calculated_at_or_default,
@@ -302,3 +302,17 @@ def refund_delay_distribution(spark: SparkSession, root: str) -> DataFrame:
 def cancellation_rate_monthly(spark: SparkSession, root: str) -> DataFrame:
     return audits.cancellation_rate_monthly(orders_latest_version(spark, root))
 
+
+
+# --- forecast --------------------------------------------------------------------
+
+
+def revenue_forecast(spark: SparkSession, root: str, horizon_days: int = 28) -> DataFrame:
+    """Daily storefront and marketplace revenue forecast for the days after the last ad spend."""
+    raw = load_feeds(spark, root)
+    x = halo.daily_spend(staging.clean_ad_insights(raw["ad_insights"]))
+    channels = {
+        "shopify": halo.daily_revenue(staging.clean_orders(raw["shop_orders"])),
+        "amazon": halo.daily_revenue(staging.clean_shipments(raw["marketplace_shipments"])),
+    }
+    return forecast.revenue_forecast(x, channels, horizon_days)

@@ -171,3 +171,41 @@ def test_gap_filled_calendar_has_no_gaps(spark):
     rows = reports.gap_filled_daily_series(spark, f"{data_dir()}/sf0.01").orderBy("date").collect()
     days = [r["date"] for r in rows]
     assert all(b - a == dt.timedelta(days=1) for a, b in zip(days, days[1:]))
+
+
+def test_revenue_forecast_held_out_totals(spark):
+    from pyspark.sql import functions as F
+
+    from marginflow.operators import forecast, halo, staging
+    from marginflow.plans.pipeline import load_feeds
+
+    raw = load_feeds(spark, f"{data_dir()}/sf0.01")
+    x = halo.daily_spend(staging.clean_ad_insights(raw["ad_insights"]))
+    ys = {
+        "shopify": halo.daily_revenue(staging.clean_orders(raw["shop_orders"])),
+        "amazon": halo.daily_revenue(staging.clean_shipments(raw["marketplace_shipments"])),
+    }
+    last = x.select(F.max("date")).first()[0]
+    cut = last - dt.timedelta(days=56)
+    history = {k: v.filter(F.col("date") <= cut) for k, v in ys.items()}
+    plan = x.filter(F.col("date") > cut)
+    got = forecast.revenue_forecast(x.filter(F.col("date") <= cut), history, 28, plan).toPandas()
+    assert len(got) == 56 and set(got["channel"]) == {"shopify", "amazon"}
+    for channel, series in ys.items():
+        actual = series.filter((F.col("date") > cut) & (F.col("date") <= cut + dt.timedelta(days=28))).toPandas()
+        predicted = got[got["channel"] == channel]["forecast_revenue"].astype(float).sum()
+        total = actual["y"].astype(float).sum()
+        assert abs(predicted - total) <= 0.5 * total
+
+
+def test_least_squares_matches_numpy(spark):
+    rng = np.random.default_rng(7)
+    design = rng.normal(size=(500, 4))
+    design[:, 0] = 1.0
+    target = design @ np.array([3.0, -2.0, 0.5, 7.0]) + rng.normal(scale=0.1, size=500)
+    pdf = pd.DataFrame(design, columns=["a", "b", "c", "d"]).assign(y=target)
+    from marginflow.operators.halo import least_squares
+
+    coef, count = least_squares(spark.createDataFrame(pdf).repartition(7), ["a", "b", "c", "d"], "y")
+    assert count == 500
+    assert np.allclose(coef, np.linalg.lstsq(design, target, rcond=None)[0], rtol=1e-9, atol=1e-9)

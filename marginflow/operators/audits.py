@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marginflow.config import DEFAULT_UTC_OFFSET_HOURS
+from marginflow.config import DEFAULT_UTC_OFFSET_HOURS, PAID_STATUSES
 from marginflow.functions.expressions import local_date, month_start, z
 from marginflow.schemas import MONEY_SUM
 
@@ -21,22 +21,21 @@ def duplicate_source_rows(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     )
 
 
-def refunds_without_revenue(refunds: DataFrame, orders: DataFrame, shop_orders: DataFrame) -> DataFrame:
+def refunds_without_revenue(refunds: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """Refunds subtracted in the P&L although their order adds no revenue.
 
-    ``orders`` are the cleaned (counted) orders, ``shop_orders`` the raw feed.
-    Both lookups are semi/anti joins on distinct order ids.
+    One aggregate over the raw orders tells, per order id, whether any of its
+    rows passes the paid, uncancelled filter; refunds are then matched to it.
     """
-    counted = orders.select(F.col("order_id")).distinct()
-    known = shop_orders.select(F.col("id").alias("order_id")).distinct()
-    lost = refunds.join(counted, "order_id", "left_anti")
-    found = lost.join(known.withColumn("_known", F.lit(True)), "order_id", "left")
-    return found.select(
+    counted = (F.col("cancelled_at").isNull() & F.col("financial_status").isin(*PAID_STATUSES)).cast("int")
+    status = shop_orders.groupBy(F.col("id").alias("order_id")).agg(F.max(F.coalesce(counted, F.lit(0))).alias("_counted"))
+    joined = refunds.join(status, "order_id", "left").filter(F.coalesce(F.col("_counted"), F.lit(0)) == 0)
+    return joined.select(
         "refund_id",
         "order_id",
         "refund_date",
         "refund_amount",
-        F.when(F.col("_known"), F.lit("order_not_counted")).otherwise(F.lit("order_not_found")).alias("reason"),
+        F.when(F.col("_counted").isNotNull(), F.lit("order_not_counted")).otherwise(F.lit("order_not_found")).alias("reason"),
     )
 
 

@@ -192,7 +192,9 @@ def pnl_from_components(components: DataFrame, tax_rate: Decimal = DEFAULT_TAX_R
 
     A storefront row exists for a date with storefront orders, a marketplace row
     for a date with marketplace lines. Returns and ad spend only attach to dated
-    storefront rows; a NULL date matches nothing.
+    storefront rows; a NULL date matches nothing. Both platform rows come from
+    one pass over the components (an explode of two structs), so the feeds
+    behind them are scanned once.
     """
     zero = F.lit(0).cast(MONEY_SUM)
     dated = F.col("date").isNotNull()
@@ -200,27 +202,21 @@ def pnl_from_components(components: DataFrame, tax_rate: Decimal = DEFAULT_TAX_R
     def extra(c: str) -> F.Column:
         return F.coalesce(F.when(dated, F.col(c)), zero).cast(MONEY_SUM)
 
-    shop = components.filter(F.col("shop_orders") > 0).select(
-        "date",
-        F.lit(PLATFORM_SHOPIFY).alias("platform"),
-        F.col("shop_gross").cast(MONEY_SUM).alias("gross_revenue"),
-        F.col("shop_discounts").cast(MONEY_SUM).alias("discounts"),
-        extra("returns").alias("returns"),
-        F.col("shop_orders").alias("orders"),
-        extra("cogs").alias("cogs"),
-        extra("spend").alias("meta_ad_spend"),
-    )
-    market = components.filter(F.col("market_orders") > 0).select(
-        "date",
-        F.lit(PLATFORM_AMAZON).alias("platform"),
-        F.col("market_gross").cast(MONEY_SUM).alias("gross_revenue"),
-        F.col("market_discounts").cast(MONEY_SUM).alias("discounts"),
-        zero.alias("returns"),
-        F.col("market_orders").alias("orders"),
-        zero.alias("cogs"),
-        zero.alias("meta_ad_spend"),
-    )
-    return _with_tax_split(shop.unionByName(market), tax_rate).select(*DAILY_COLUMNS)
+    def row(platform: str, gross: str, disc: str, orders: str, returns, cogs, spend) -> F.Column:
+        return F.struct(
+            F.lit(platform).alias("platform"),
+            F.col(gross).cast(MONEY_SUM).alias("gross_revenue"),
+            F.col(disc).cast(MONEY_SUM).alias("discounts"),
+            returns.alias("returns"),
+            F.col(orders).cast(T.LongType()).alias("orders"),
+            cogs.alias("cogs"),
+            spend.alias("meta_ad_spend"),
+        )
+
+    shop = row(PLATFORM_SHOPIFY, "shop_gross", "shop_discounts", "shop_orders", extra("returns"), extra("cogs"), extra("spend"))
+    market = row(PLATFORM_AMAZON, "market_gross", "market_discounts", "market_orders", zero, zero, zero)
+    rows = components.select("date", F.explode(F.array(shop, market)).alias("r")).select("date", "r.*")
+    return _with_tax_split(rows.filter(F.col("orders") > 0), tax_rate).select(*DAILY_COLUMNS)
 
 
 def daily_pnl_from_feeds(
@@ -294,13 +290,11 @@ def pnl_trailing_7d(daily: DataFrame, days: int = 7) -> DataFrame:
     """Trailing ``days``-day net revenue, orders and ad spend per (date, platform).
 
     Each daily row is copied to the ``days`` dates whose window contains it and
-    the copies are summed per target date: a bounded fan-out that shuffles by
-    date instead of sorting a whole platform's history in one window task.
+    the copies are summed per target date, keeping only targets that are real
+    rows (those that received their own copy): one pass and one shuffle by
+    date, instead of sorting a whole platform's history in one window task.
     """
-    base = daily.filter(F.col("date").isNotNull()).select(
-        "date", "platform", "net_revenue", "orders", "meta_ad_spend"
-    )
-    spread = base.select(
+    spread = daily.filter(F.col("date").isNotNull()).select(
         F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("offset"),
         "date",
         "platform",
@@ -313,11 +307,11 @@ def pnl_trailing_7d(daily: DataFrame, days: int = 7) -> DataFrame:
         F.sum("orders").cast(T.LongType()).alias("orders_7d"),
         F.sum("meta_ad_spend").cast(MONEY_SUM).alias("meta_ad_spend_7d"),
         F.count(F.lit(1)).cast(T.IntegerType()).alias("days_present"),
+        F.max(F.col("offset") == 0).alias("_is_row"),
+    )
+    return sums.filter("_is_row").select(
+        F.col("target").alias("date"), "platform", "net_revenue_7d", "orders_7d", "meta_ad_spend_7d", "days_present"
     )
-    keys = base.select("date", "platform")
-    return keys.join(
-        sums.withColumnRenamed("target", "date"), ["date", "platform"], "inner"
-    ).select("date", "platform", "net_revenue_7d", "orders_7d", "meta_ad_spend_7d", "days_present")
 
 
 def contribution_margin_daily(daily: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from marginflow.operators.halo import least_squares
 from marginflow.schemas import MONEY_SUM
+from marginflow.session import materialize
 
 WEEKDAY_TERMS = [f"weekday_{d}" for d in range(2, 8)]
 MONTH_TERMS = [f"month_{m}" for m in range(2, 13)]
@@ -92,7 +93,9 @@ def revenue_forecast(
     a daily series (date, y). Returns (channel, date, planned_ad_spend,
     forecast_revenue, training_days).
     """
-    future_spend = planned_spend(spend, horizon_days, plan)
+    spend = materialize(spend)
+    revenue_by_channel = {k: materialize(v) for k, v in revenue_by_channel.items()}
+    future_spend = materialize(planned_spend(spend, horizon_days, plan))
     all_spend = spend.select("date", F.col("x").cast("double").alias("x")).unionByName(future_spend)
     first_spend_day = spend.select(F.min("date")).scalar()
     history_dates = None

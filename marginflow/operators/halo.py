@@ -22,6 +22,7 @@ from marginflow.config import DEFAULT_HALO_LAGS
 from marginflow.functions import kernels
 from marginflow.functions.expressions import guarded_corr, guarded_slope, month_start, strength
 from marginflow.schemas import MONEY_SUM
+from marginflow.session import materialize
 
 
 def daily_spend(insights: DataFrame) -> DataFrame:
@@ -165,14 +166,16 @@ def halo_rolling_correlation(
             )
         ).alias("window_end"),
     ).filter(F.col("window_end") <= F.date_add("date", window_days - 1))
-    stats = _correlation_stats(ends, ["window_end", "lag_days"])
-    # Only month ends of months that contain a pair day for that lag.
-    months = pairs.select("lag_days", F.last_day("date").alias("window_end")).distinct()
-    return (
-        stats.join(months, ["window_end", "lag_days"], "left_semi")
-        .filter(F.col("correlation").isNotNull())
-        .select("window_end", "lag_days", "pairs", "correlation")
+    stats = ends.groupBy("window_end", "lag_days").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        guarded_corr("x", "y").alias("correlation"),
+        F.max("date").alias("_last_day"),
     )
+    # Only month ends of months that contain a pair day for that lag: since every
+    # pair day is <= its window end, that is a pair day on or after the month start.
+    return stats.filter(
+        F.col("correlation").isNotNull() & (F.col("_last_day") >= F.trunc("window_end", "month"))
+    ).select("window_end", "lag_days", "pairs", "correlation")
 
 
 def _calendar(bounds: DataFrame) -> DataFrame:
@@ -185,24 +188,28 @@ def gap_filled_daily_series(insights: DataFrame, orders: DataFrame, shipments: D
     spend = daily_spend(insights).withColumnRenamed("x", "ad_spend")
     shop = daily_revenue(orders).withColumnRenamed("y", "storefront_gross")
     market = daily_revenue(shipments).withColumnRenamed("y", "marketplace_gross")
-    dates = spend.select("date").unionByName(shop.select("date")).unionByName(market.select("date"))
-    calendar = _calendar(dates.agg(F.min("date").alias("lo"), F.max("date").alias("hi")))
     zero = F.lit(0).cast(MONEY_SUM)
-    return (
-        calendar.join(spend, "date", "left")
-        .join(shop, "date", "left")
-        .join(market, "date", "left")
-        .select(
-            "date",
-            F.coalesce("ad_spend", zero).alias("ad_spend"),
-            F.coalesce("storefront_gross", zero).alias("storefront_gross"),
-            F.coalesce("marketplace_gross", zero).alias("marketplace_gross"),
-        )
+    names = ("ad_spend", "storefront_gross", "marketplace_gross")
+
+    def part(df: DataFrame, name: str) -> DataFrame:
+        return df.select("date", *[(F.col(name) if n == name else zero).alias(n) for n in names])
+
+    daily = materialize(
+        part(spend, "ad_spend")
+        .unionByName(part(shop, "storefront_gross"))
+        .unionByName(part(market, "marketplace_gross"))
+        .groupBy("date")
+        .agg(*[F.sum(n).cast(MONEY_SUM).alias(n) for n in names])
+    )
+    calendar = _calendar(daily.agg(F.min("date").alias("lo"), F.max("date").alias("hi")))
+    return calendar.join(daily, "date", "left").select(
+        "date", *[F.coalesce(n, zero).alias(n) for n in names]
     )
 
 
 def spend_calendar(x: DataFrame) -> DataFrame:
     """x on every calendar day from the first to the last spend date, 0 where absent."""
+    x = materialize(x)
     calendar = _calendar(x.agg(F.min("date").alias("lo"), F.max("date").alias("hi")))
     return calendar.join(x, "date", "left").select("date", F.coalesce(F.col("x").cast("double"), F.lit(0.0)).alias("x"))
 
@@ -277,6 +284,7 @@ def distributed_lag_design(x: DataFrame, y: DataFrame, max_lag: int = 14) -> Dat
     after the first spend date. Each spend day is copied to the max_lag + 1
     dates it explains and pivoted back per date: a shuffle by date.
     """
+    x = materialize(x)
     first_day = x.select(F.min("date")).scalar()
     spread = x.select(
         F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag"),

@@ -263,9 +263,7 @@ def duplicate_source_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def refunds_without_revenue(spark: SparkSession, root: str) -> DataFrame:
     raw = load_feeds(spark, root)
-    return audits.refunds_without_revenue(
-        staging.refund_totals(raw["shop_refunds"]), staging.clean_orders(raw["shop_orders"]), raw["shop_orders"]
-    )
+    return audits.refunds_without_revenue(staging.refund_totals(raw["shop_refunds"]), raw["shop_orders"])
 
 
 def unattributed_amounts(spark: SparkSession, root: str) -> DataFrame:

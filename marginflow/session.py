@@ -41,3 +41,13 @@ def output_dir(spark: SparkSession, job: str, key: str) -> str:
     """Stable folder for a job's stored tables, one per input location ``key``."""
     digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/marginflow/{job}/{digest}"
+
+
+def materialize(df):
+    """Write a small derived frame to the shared checkpoint folder and read it back.
+
+    Used for daily series that several branches of one plan consume: without
+    it each branch would recompute the series and rescan the raw feeds behind
+    it. The data lands in ``spark.checkpoint.dir``, which survives executor loss.
+    """
+    return df.checkpoint(eager=True)

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from marginflow.config import DEFAULT_UTC_OFFSET_HOURS
 from marginflow.functions.expressions import local_date, month_start, ratio, z
 from marginflow.schemas import MONEY, MONEY_SUM
+from marginflow.session import materialize
 
 
 def marketplace_orders(shipments: DataFrame, utc_offset_hours: int = DEFAULT_UTC_OFFSET_HOURS) -> DataFrame:
@@ -78,10 +79,11 @@ def approx_top_skus(shipments: DataFrame, share: float = 0.01) -> DataFrame:
     """SKUs holding at least ``share`` of all shipped lines, with their line counts.
 
     Counts are combined map-side per SKU, so the shuffle carries one row per
-    (SKU, partition) whatever the skew; the total line count is a scalar
-    subquery over those per-SKU counts, so the shipments are scanned once.
+    (SKU, partition) whatever the skew. The per-SKU counts (one row per SKU)
+    are stored once in the checkpoint folder and the total is a scalar
+    subquery over them, so the shipments are scanned once.
     """
-    counts = shipments.groupBy("sku").agg(F.count(F.lit(1)).alias("lines_estimate"))
+    counts = materialize(shipments.groupBy("sku").agg(F.count(F.lit(1)).alias("lines_estimate")))
     total = counts.select(F.sum("lines_estimate")).scalar()
     return counts.filter(F.col("lines_estimate") >= F.lit(share) * total).select("sku", "lines_estimate")
 

@@ -89,7 +89,7 @@ def marketing_build(
     raw = load_feeds(spark, root)
     views = clean_views(raw).publish()
     as_of_col = as_of_or_default(as_of, raw["ad_insights"])
-    when = calculated_at_or_default(calculated_at, raw["ad_insights"], raw["marketplace_shipments"])
+    when = calculated_at_or_default(calculated_at, raw["ad_insights"])
     with ThreadPoolExecutor(max_workers=2) as pool:
         creatives = pool.submit(build_creatives, views, out, as_of_col)
         pool.submit(build_halo, views, out, lags, when).result()
@@ -129,7 +129,7 @@ def report_tests(
     creatives = build_creatives(views, out, as_of_or_default(as_of, raw["ad_insights"]))
     halo_df = build_halo(
         views, out, DEFAULT_HALO_LAGS,
-        calculated_at_or_default(calculated_at, raw["ad_insights"], raw["marketplace_shipments"]),
+        calculated_at_or_default(calculated_at, raw["ad_insights"]),
     )
     return publish_table(run_report_tests(views, daily, monthly, halo_df, creatives), f"{out}/report_tests")
 
@@ -189,7 +189,7 @@ def nightly_refresh(
     raw = load_feeds(spark, root)
     views = materialize_views(clean_views(raw), out)
     as_of_col = as_of_or_default(as_of, raw["ad_insights"])
-    when = calculated_at_or_default(calculated_at, raw["ad_insights"], raw["marketplace_shipments"])
+    when = calculated_at_or_default(calculated_at, raw["ad_insights"])
     with ThreadPoolExecutor(max_workers=3) as pool:
         pnl = pool.submit(build_daily_and_monthly, daily_pnl_from(views, tax_rate), out)
         creatives_f = pool.submit(build_creatives, views, out, as_of_col)

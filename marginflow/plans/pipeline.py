@@ -100,18 +100,18 @@ def latest_insight_date(raw_insights: DataFrame) -> F.Column:
     return raw_insights.select(F.max("date_start")).scalar()
 
 
-def newest_load_time(*raw: DataFrame) -> F.Column:
-    """Load time of the newest row among feeds, as a scalar subquery."""
-    loads = None
-    for df in raw:
-        part = df.select(F.col("_airbyte_extracted_at").cast(T.TimestampType()).alias("t"))
-        loads = part if loads is None else loads.unionByName(part)
-    return loads.select(F.max("t")).scalar()
+def end_of_last_ad_day(raw_insights: DataFrame) -> F.Column:
+    """Midnight (UTC) ending the last day covered by the ad feed, as a scalar subquery."""
+    last = raw_insights.select(F.max("date_start")).scalar()
+    return F.date_add(last, 1).cast(T.TimestampNTZType()).cast(T.TimestampType())
 
 
 def as_of_or_default(as_of: dt.date | str | None, raw_insights: DataFrame) -> F.Column:
     return latest_insight_date(raw_insights) if as_of is None else F.lit(as_of).cast(T.DateType())
 
 
-def calculated_at_or_default(calculated_at: dt.datetime | str | None, *raw: DataFrame) -> F.Column:
-    return newest_load_time(*raw) if calculated_at is None else F.lit(calculated_at).cast(T.TimestampType())
+def calculated_at_or_default(calculated_at: dt.datetime | str | None, raw_insights: DataFrame) -> F.Column:
+    """The given time, or the end of the last ad day: reports over the same feeds stay identical."""
+    if calculated_at is None:
+        return end_of_last_ad_day(raw_insights)
+    return F.lit(calculated_at).cast(T.TimestampType())

@@ -3,9 +3,10 @@
 These are the entry points a scheduler or notebook calls. Each takes the
 session and the folder holding the raw feeds (``{root}/{feed}.parquet``) and
 returns a lazy DataFrame; the caller decides whether to show, collect or write
-it. Defaults that would otherwise depend on the clock (the as-of date of the
-creative report, the calculation time of the halo report) are taken from the
-data, so reruns over the same feeds give the same rows.
+it. Defaults that would otherwise depend on the clock are taken from the data,
+so reruns over the same feeds give the same rows: the creative report's as-of
+date is the last ad day, and the halo report's calculation time is the
+midnight (UTC) that ends it.
 """
 
 from __future__ import annotations
@@ -150,7 +151,7 @@ def _spend_and_market(spark: SparkSession, root: str):
 
 def halo_correlations(spark: SparkSession, root: str, lags=DEFAULT_HALO_LAGS, calculated_at=None) -> DataFrame:
     raw, x, y = _spend_and_market(spark, root)
-    when = calculated_at_or_default(calculated_at, raw["ad_insights"], raw["marketplace_shipments"])
+    when = calculated_at_or_default(calculated_at, raw["ad_insights"])
     return halo.halo_report(x, y, lags, when, "meta_ads", "amazon")
 
 
@@ -160,7 +161,7 @@ def halo_storefront_correlations(
     raw = load_feeds(spark, root)
     x = halo.daily_spend(staging.clean_ad_insights(raw["ad_insights"]))
     y = halo.daily_revenue(staging.clean_orders(raw["shop_orders"]))
-    when = calculated_at_or_default(calculated_at, raw["ad_insights"], raw["shop_orders"])
+    when = calculated_at_or_default(calculated_at, raw["ad_insights"])
     return halo.halo_report(x, y, lags, when, "meta_ads", "shopify")
 
 

@@ -12,11 +12,14 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    # MIN/MAX/COUNT over Parquet answered from file footers where possible.
+    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 
 def apply_recommended_conf(spark: SparkSession) -> SparkSession:
-    """Runtime SQL settings the pipelines assume: AQE on, ANSI casts, UTC session zone."""
+    """Runtime SQL settings the pipelines assume: AQE on, ANSI casts, UTC session zone,
+    Parquet aggregate pushdown."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
     return spark

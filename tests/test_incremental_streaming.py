@@ -107,3 +107,21 @@ def test_streaming_daily_pnl_over_loads_equals_batch(spark, scratch):
     streaming.start_daily_pnl(spark, paths, sku_costs, target, checkpoint).awaitTermination()
     got = streaming.read_daily_pnl(spark, target)
     assert rows_of_spark(got) == rows_of_spark(reports.daily_pnl(spark, root))
+
+
+def test_pnl_build_rerun_replaces_tables(spark, scratch):
+    from marginflow.plans import jobs
+
+    first = rows_of_spark(jobs.pnl_build(spark, small_root(), out_dir=scratch))
+    again = rows_of_spark(jobs.pnl_build(spark, small_root(), out_dir=scratch))
+    assert first == again
+    daily = spark.read.parquet(f"{scratch}/daily_pnl")
+    assert rows_of_spark(daily) == rows_of_spark(reports.daily_pnl(spark, small_root()))
+
+
+def test_cli_exits_nonzero_when_a_data_test_fails(spark, scratch):
+    from marginflow.plans import cli, jobs
+
+    results = jobs.report_tests(spark, small_root(), out_dir=f"{scratch}/check")
+    failing = results.filter("status = 'fail'").count() > 0
+    assert cli.main(["tests", "--root", small_root(), "--out", f"{scratch}/cli"]) == (1 if failing else 0)

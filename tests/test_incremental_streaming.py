@@ -70,10 +70,9 @@ def test_streaming_orders_picks_up_new_loads(spark, scratch):
     for i, part in enumerate(parts[1:], start=1):
         spark.read.parquet(part).write.mode("overwrite").parquet(f"{landing}/load{i}")
     streaming.start_orders_latest(spark, landing, target, checkpoint).awaitTermination()
-    table = incremental.VersionedTable(spark, target)
-    assert rows_of_spark(table.current()) == expected
+    assert rows_of_spark(streaming.read_orders_latest(spark, target)) == expected
     streaming.start_orders_latest(spark, landing, target, checkpoint).awaitTermination()
-    assert rows_of_spark(table.current()) == expected
+    assert rows_of_spark(streaming.read_orders_latest(spark, target)) == expected
 
 
 def test_streaming_marketplace_ignores_late_repeats(spark, scratch):

@@ -123,15 +123,23 @@ JSON_CHECKS = (
 )
 
 
+def _is_object(v: F.Column) -> F.Column:
+    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
+
+
 def json_problem(c: F.Column, shape: str) -> F.Column:
-    """'malformed', 'wrong_shape' or NULL (valid, or SQL NULL) for a JSON text column."""
+    """'malformed', 'wrong_shape' or NULL (valid, or SQL NULL) for a JSON text column.
+
+    The text is parsed once into a variant; its kind is tested with typed
+    ``try_variant_get`` casts (an object reads as a map, an array as an array
+    of variants), which avoids building a schema for the whole document.
+    """
     v = F.try_parse_json(c)
-    kind = F.schema_of_variant(v)
     if shape == "object":
-        ok = kind.startswith("OBJECT")
+        ok = _is_object(v)
     else:
         elements = F.try_variant_get(v, "$", "array<variant>")
-        ok = kind.startswith("ARRAY") & F.forall(elements, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
+        ok = elements.isNotNull() & F.forall(elements, _is_object)
     return (
         F.when(c.isNull(), F.lit(None).cast("string"))
         .when(v.isNull(), F.lit("malformed"))

@@ -37,10 +37,14 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
 
 
+# Version of the layout of stored tables and progress records; a new layout gets new folders.
+STATE_LAYOUT = 2
+
+
 def output_dir(spark: SparkSession, job: str, key: str) -> str:
     """Stable folder for a job's stored tables, one per input location ``key``."""
     digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
-    return f"{shared_dir(spark)}/marginflow/{job}/{digest}"
+    return f"{shared_dir(spark)}/marginflow/layout{STATE_LAYOUT}/{job}/{digest}"
 
 
 def materialize(df):

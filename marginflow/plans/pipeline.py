@@ -69,12 +69,28 @@ def clean_views(
     )
 
 
-def deduplicated_feeds(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Raw feeds with order versions, restated ad-days and repeated shipment lines collapsed."""
+# Raw columns the P&L reads from the feeds that get de-duplicated.
+PNL_ORDER_COLUMNS = (
+    "created_at", "cancelled_at", "financial_status", "subtotal_price", "total_discounts",
+    "total_shipping_price_set", "line_items",
+)
+PNL_INSIGHT_COLUMNS = ("spend",)
+
+
+def deduplicated_feeds(
+    raw: dict[str, DataFrame],
+    order_columns: tuple[str, ...] | None = None,
+    insight_columns: tuple[str, ...] | None = None,
+) -> dict[str, DataFrame]:
+    """Raw feeds with order versions, restated ad-days and repeated shipment lines collapsed.
+
+    ``order_columns`` and ``insight_columns`` limit the de-duplicated feeds to
+    the columns a report uses (all columns by default).
+    """
     out = dict(raw)
-    out["shop_orders"] = dedup.orders_latest_version(raw["shop_orders"])
+    out["shop_orders"] = dedup.orders_latest_version(raw["shop_orders"], order_columns)
     out["marketplace_shipments"] = dedup.shipments_dedup(raw["marketplace_shipments"])
-    out["ad_insights"] = dedup.insights_latest_restatement(raw["ad_insights"])
+    out["ad_insights"] = dedup.insights_latest_restatement(raw["ad_insights"], insight_columns)
     return out
 
 

@@ -22,6 +22,8 @@ from marginflow.plans.pipeline import (
     calculated_at_or_default,
     clean_views,
     daily_pnl_from_raw,
+    PNL_INSIGHT_COLUMNS,
+    PNL_ORDER_COLUMNS,
     deduplicated_feeds,
     load_feeds,
 )
@@ -85,7 +87,8 @@ def daily_pnl(spark: SparkSession, root: str, tax_rate: Decimal = DEFAULT_TAX_RA
 
 
 def daily_pnl_deduped(spark: SparkSession, root: str, tax_rate: Decimal = DEFAULT_TAX_RATE) -> DataFrame:
-    return daily_pnl_from_raw(deduplicated_feeds(load_feeds(spark, root)), tax_rate)
+    raw = deduplicated_feeds(load_feeds(spark, root), PNL_ORDER_COLUMNS, PNL_INSIGHT_COLUMNS)
+    return daily_pnl_from_raw(raw, tax_rate)
 
 
 def monthly_pnl(spark: SparkSession, root: str, tax_rate: Decimal = DEFAULT_TAX_RATE) -> DataFrame:
@@ -117,7 +120,9 @@ def creative_performance(spark: SparkSession, root: str, as_of=None) -> DataFram
 
 def creative_performance_deduped(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     raw = load_feeds(spark, root)
-    latest = dedup.insights_latest_restatement(raw["ad_insights"])
+    latest = dedup.insights_latest_restatement(
+        raw["ad_insights"], ["spend", "impressions", "clicks", "reach", "cpm", "cpc", "ctr", "actions", "action_values"]
+    )
     return marketing.creative_performance(
         staging.clean_creatives(raw["ad_creatives"]),
         staging.ad_creative_bridge(raw["ads"]),
@@ -128,7 +133,10 @@ def creative_performance_deduped(spark: SparkSession, root: str, as_of=None) ->
 
 def campaign_performance(spark: SparkSession, root: str) -> DataFrame:
     raw = load_feeds(spark, root)
-    return marketing.campaign_performance(dedup.insights_latest_restatement(raw["ad_insights"]))
+    latest = dedup.insights_latest_restatement(
+        raw["ad_insights"], ["campaign_id", "spend", "impressions", "clicks", "actions", "action_values"]
+    )
+    return marketing.campaign_performance(latest)
 
 
 def ad_action_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -294,12 +302,15 @@ def raw_json_validation(spark: SparkSession, root: str) -> DataFrame:
 def refund_delay_distribution(spark: SparkSession, root: str) -> DataFrame:
     raw = load_feeds(spark, root)
     return audits.refund_delay_distribution(
-        staging.refund_totals(raw["shop_refunds"]), dedup.orders_latest_version(raw["shop_orders"])
+        staging.refund_totals(raw["shop_refunds"]), dedup.orders_latest_version(raw["shop_orders"], ["created_at"])
     )
 
 
 def cancellation_rate_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return audits.cancellation_rate_monthly(orders_latest_version(spark, root))
+    latest = dedup.orders_latest_version(
+        load_feeds(spark, root)["shop_orders"], ["created_at", "cancelled_at", "financial_status"]
+    )
+    return audits.cancellation_rate_monthly(latest)
 
 
 

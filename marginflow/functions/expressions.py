@@ -36,6 +36,18 @@ def local_date(ts: str | Column, utc_offset_hours: int) -> Column:
     return shifted.cast(T.DateType())
 
 
+def utc_wall_time(instant: str | Column) -> Column:
+    """UTC wall-clock time (TIMESTAMP_NTZ) of an instant, whatever the session time zone."""
+    return F.convert_timezone(None, F.lit("UTC"), col(instant).cast(T.TimestampType()).cast(T.TimestampNTZType()))
+
+
+def utc_instant(d: str | Column) -> Column:
+    """The instant at UTC midnight starting a date, whatever the session time zone."""
+    d = col(d)
+    zero = F.lit(0)
+    return F.make_timestamp(F.year(d), F.month(d), F.dayofmonth(d), zero, zero, zero, F.lit("UTC"))
+
+
 def month_start(d: str | Column) -> Column:
     return F.trunc(col(d), "month")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marginflow.config import DEFAULT_UTC_OFFSET_HOURS, PAID_STATUSES
-from marginflow.functions.expressions import local_date, month_start, z
+from marginflow.functions.expressions import local_date, month_start, utc_wall_time, z
 from marginflow.schemas import MONEY_SUM
 
 
@@ -81,12 +81,8 @@ def late_rows_by_feed(
         .unionByName(feed(marketplace_shipments, "marketplace_shipments", F.col("shipment_date")))
         .unionByName(feed(ad_insights, "ad_insights", F.date_add("date_start", 1).cast(T.TimestampNTZType())))
     )
-    # The session time zone is UTC (see marginflow.session), so casting the load
-    # instant to a wall time gives its UTC wall time and month.
-    loaded_utc = F.col("loaded_at").cast(T.TimestampNTZType())
-    delay_micros = F.unix_micros(loaded_utc.cast(T.TimestampType())) - F.unix_micros(
-        F.col("event_at").cast(T.TimestampType())
-    )
+    loaded_utc = utc_wall_time("loaded_at")
+    delay_micros = F.timestamp_diff("MICROSECOND", F.col("event_at"), loaded_utc)
     hours = F.floor(delay_micros / F.lit(3_600_000_000)).cast(T.LongType())
     return rows.groupBy("feed", F.trunc(loaded_utc.cast(T.DateType()), "month").alias("load_month")).agg(
         F.count(F.lit(1)).alias("row_count"),

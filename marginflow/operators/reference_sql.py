@@ -406,7 +406,7 @@ SELECT 'meta_ads' AS source_channel, 'amazon' AS target_channel, CAST(lag_days A
   CAST(round(CAST(r AS DECIMAL(38, 18)), 2) AS DECIMAL(10, 2)) AS correlation,
   CAST(round(CAST(COALESCE(slope, 0) AS DECIMAL(38, 18)), 2) AS DECIMAL(28, 2)) AS dollar_impact,
   CASE WHEN abs(r) >= 0.7 THEN 'strong' WHEN abs(r) >= 0.4 THEN 'moderate' ELSE 'weak' END AS strength,
-  CAST((SELECT MAX(date_start) FROM ad_insights) + INTERVAL 1 DAY AS TIMESTAMPTZ) AS calculated_at
+  timezone('UTC', CAST((SELECT MAX(date_start) FROM ad_insights) + INTERVAL 1 DAY AS TIMESTAMP)) AS calculated_at
 FROM stats
 WHERE r IS NOT NULL
 """

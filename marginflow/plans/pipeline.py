@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marginflow.config import DEFAULT_ACTION_TYPE, DEFAULT_TAX_RATE, DEFAULT_UTC_OFFSET_HOURS
+from marginflow.functions.expressions import utc_instant
 from marginflow.operators import dedup, finance, staging
 from marginflow.sources.raw import FEEDS, Feeds
 from marginflow.sources.sinks import publish_view
@@ -119,7 +120,7 @@ def latest_insight_date(raw_insights: DataFrame) -> F.Column:
 def end_of_last_ad_day(raw_insights: DataFrame) -> F.Column:
     """Midnight (UTC) ending the last day covered by the ad feed, as a scalar subquery."""
     last = raw_insights.select(F.max("date_start")).scalar()
-    return F.date_add(last, 1).cast(T.TimestampNTZType()).cast(T.TimestampType())
+    return utc_instant(F.date_add(last, 1))
 
 
 def as_of_or_default(as_of: dt.date | str | None, raw_insights: DataFrame) -> F.Column:

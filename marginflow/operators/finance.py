@@ -324,3 +324,23 @@ def contribution_margin_daily(daily: DataFrame) -> DataFrame:
         "meta_ad_spend",
         (F.col("revenue_ex_iva") - F.col("cogs") - F.col("meta_ad_spend")).cast(MONEY_SUM).alias("contribution"),
     )
+
+
+def contribution_margin_monthly(daily: DataFrame) -> DataFrame:
+    """Monthly revenue without VAT, cost of goods, ad spend and contribution per platform,
+    plus an ``all_platforms`` subtotal per month (one grouping-sets aggregate)."""
+    measures = ("revenue_ex_iva", "cogs", "meta_ad_spend")
+    sums = (
+        daily.withColumn("month", month_start("date"))
+        .groupingSets([["month", "platform"], ["month"]], "month", "platform")
+        .agg(F.grouping("platform").alias("_subtotal"), *[F.sum(m).cast(MONEY_SUM).alias(m) for m in measures])
+    )
+    platform = F.when(F.col("_subtotal") == 1, F.lit(ALL_PLATFORMS)).otherwise(F.col("platform"))
+    contribution = (F.col("revenue_ex_iva") - F.col("cogs") - F.col("meta_ad_spend")).cast(MONEY_SUM)
+    return sums.select(
+        "month",
+        platform.alias("platform"),
+        *measures,
+        contribution.alias("contribution"),
+        ratio(contribution * 100, F.col("revenue_ex_iva")).alias("contribution_pct"),
+    )

@@ -190,3 +190,40 @@ def ad_cumulative_spend(insights: DataFrame) -> DataFrame:
         "day_spend",
         F.sum("day_spend").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast(MONEY_SUM).alias("cumulative_spend"),
     )
+
+
+def creative_weekly_trend(bridge: DataFrame, insights: DataFrame) -> DataFrame:
+    """Weekly (Monday-start) delivery and results per creative, to spot creative fatigue.
+
+    Insights are summed per (ad, week) first, then mapped to creatives through
+    the ad-to-creative bridge; ads without a known creative are left out.
+    """
+    per_ad = insights.groupBy("ad_id", F.date_trunc("week", "insight_date").cast(T.DateType()).alias("week")).agg(
+        F.sum("spend").cast(MONEY_SUM).alias("spend"),
+        F.sum("impressions").cast(T.LongType()).alias("impressions"),
+        F.sum("clicks").cast(T.LongType()).alias("clicks"),
+        F.sum("conversions").cast(RATE_SUM).alias("conversions"),
+        F.sum("conversion_value").cast(RATE_SUM).alias("revenue"),
+    )
+    known = bridge.filter(F.col("creative_id").isNotNull())
+    sums = per_ad.join(known, "ad_id", "inner").groupBy("creative_id", "week").agg(
+        F.count_distinct("ad_id").alias("ads"),
+        F.sum("spend").cast(MONEY_SUM).alias("spend"),
+        F.sum("impressions").cast(T.LongType()).alias("impressions"),
+        F.sum("clicks").cast(T.LongType()).alias("clicks"),
+        F.sum("conversions").cast(RATE_SUM).alias("conversions"),
+        F.sum("revenue").cast(RATE_SUM).alias("revenue"),
+    )
+    return sums.select(
+        "creative_id",
+        "week",
+        "ads",
+        "spend",
+        "impressions",
+        "clicks",
+        "conversions",
+        "revenue",
+        ratio("revenue", "spend").alias("roas"),
+        ratio("spend", "conversions").alias("cpa"),
+        ratio(F.col("clicks") * 100, "impressions").alias("ctr"),
+    )

@@ -668,6 +668,50 @@ SELECT CAST(NULL AS VARCHAR) AS check_name, CAST(NULL AS DATE) AS month, CAST(NU
 WHERE FALSE
 """
 
+CONTRIBUTION_MARGIN_MONTHLY_SQL = f"""
+WITH sums AS (
+  SELECT
+    CAST(date_trunc('month', date) AS DATE) AS month,
+    CASE WHEN GROUPING(platform) = 1 THEN 'all_platforms' ELSE platform END AS platform,
+    CAST(SUM(revenue_ex_iva) AS DECIMAL(28, 2)) AS revenue_ex_iva,
+    CAST(SUM(cogs) AS DECIMAL(28, 2)) AS cogs,
+    CAST(SUM(meta_ad_spend) AS DECIMAL(28, 2)) AS meta_ad_spend
+  FROM ({DAILY_PNL_SQL}) d
+  GROUP BY GROUPING SETS ((CAST(date_trunc('month', date) AS DATE), platform), (CAST(date_trunc('month', date) AS DATE)))
+)
+SELECT month, platform, revenue_ex_iva, cogs, meta_ad_spend,
+  CAST(revenue_ex_iva - cogs - meta_ad_spend AS DECIMAL(28, 2)) AS contribution,
+  {_ratio("(revenue_ex_iva - cogs - meta_ad_spend) * 100", 2, "revenue_ex_iva", 2)} AS contribution_pct
+FROM sums
+"""
+
+CREATIVE_WEEKLY_TREND_SQL = f"""
+WITH i AS ({CLEAN_AD_INSIGHTS_SQL}),
+per_ad AS (
+  SELECT ad_id, CAST(date_trunc('week', insight_date) AS DATE) AS week,
+    SUM(spend) AS spend, SUM(impressions) AS impressions, SUM(clicks) AS clicks,
+    SUM(conversions) AS conversions, SUM(conversion_value) AS revenue
+  FROM i GROUP BY 1, 2
+),
+bridge AS ({AD_CREATIVE_BRIDGE_SQL}),
+sums AS (
+  SELECT b.creative_id, p.week, COUNT(DISTINCT p.ad_id) AS ads,
+    CAST(SUM(p.spend) AS DECIMAL(28, 2)) AS spend,
+    CAST(SUM(p.impressions) AS BIGINT) AS impressions,
+    CAST(SUM(p.clicks) AS BIGINT) AS clicks,
+    CAST(SUM(p.conversions) AS DECIMAL(28, 6)) AS conversions,
+    CAST(SUM(p.revenue) AS DECIMAL(28, 6)) AS revenue
+  FROM per_ad p JOIN bridge b ON b.ad_id = p.ad_id
+  WHERE b.creative_id IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT creative_id, week, ads, spend, impressions, clicks, conversions, revenue,
+  {_ratio("revenue", 6, "spend", 2)} AS roas,
+  {_ratio("spend", 2, "conversions", 6)} AS cpa,
+  {_ratio("clicks * 100", 0, "impressions", 0)} AS ctr
+FROM sums
+"""
+
 REPORT_SQL = {
     "clean_orders": CLEAN_ORDERS_SQL,
     "order_line_costs": ORDER_LINE_COSTS_SQL,
@@ -707,6 +751,8 @@ REPORT_SQL = {
     "refund_delay_distribution": REFUND_DELAY_DISTRIBUTION_SQL,
     "cancellation_rate_monthly": CANCELLATION_RATE_MONTHLY_SQL,
     "gap_filled_daily_series": GAP_FILLED_DAILY_SERIES_SQL,
+    "contribution_margin_monthly": CONTRIBUTION_MARGIN_MONTHLY_SQL,
+    "creative_weekly_trend": CREATIVE_WEEKLY_TREND_SQL,
     "pnl_build": MONTHLY_PNL_SQL,
     "marketing_build": CREATIVE_PERFORMANCE_SQL,
     "report_tests": REPORT_TESTS_SQL,

@@ -107,6 +107,10 @@ def contribution_margin_daily(spark: SparkSession, root: str, tax_rate: Decimal
     return finance.contribution_margin_daily(daily_pnl(spark, root, tax_rate))
 
 
+def contribution_margin_monthly(spark: SparkSession, root: str, tax_rate: Decimal = DEFAULT_TAX_RATE) -> DataFrame:
+    return finance.contribution_margin_monthly(daily_pnl(spark, root, tax_rate))
+
+
 # --- marketing -------------------------------------------------------------------
 
 
@@ -143,6 +147,13 @@ def ad_action_totals(spark: SparkSession, root: str) -> DataFrame:
     return marketing.ad_action_totals(load_feeds(spark, root)["ad_insights"])
 
 
+def creative_weekly_trend(spark: SparkSession, root: str) -> DataFrame:
+    raw = load_feeds(spark, root)
+    return marketing.creative_weekly_trend(
+        staging.ad_creative_bridge(raw["ads"]), staging.clean_ad_insights(raw["ad_insights"])
+    )
+
+
 def ad_cumulative_spend(spark: SparkSession, root: str) -> DataFrame:
     return marketing.ad_cumulative_spend(staging.clean_ad_insights(load_feeds(spark, root)["ad_insights"]))
 

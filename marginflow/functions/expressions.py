@@ -120,7 +120,7 @@ def exact_quotient(numerator: Column, denominator: Column) -> Column:
 def ratio(numerator: str | Column, denominator: str | Column, scale: int = 2) -> Column:
     """round(n / d, scale) when d > 0, else 0."""
     n, d = col(numerator), col(denominator)
-    return F.when(d > 0, F.round(exact_quotient(n, d), scale)).otherwise(F.lit(0)).cast(MONEY_SUM)
+    return F.when(d > 0, round_half_up(exact_quotient(n, d), scale)).otherwise(F.lit(0)).cast(MONEY_SUM)
 
 
 def split_tax(net: Column, rate: Decimal) -> tuple[Column, Column]:
@@ -128,8 +128,8 @@ def split_tax(net: Column, rate: Decimal) -> tuple[Column, Column]:
     divisor = F.lit(Decimal(1) + Decimal(rate))
     ex_tax = exact_quotient(net, divisor)
     return (
-        F.round(ex_tax, 2).cast(MONEY_SUM),
-        F.round(net.cast(T.DecimalType(30, 12)) - ex_tax, 2).cast(MONEY_SUM),
+        round_half_up(ex_tax, 2).cast(MONEY_SUM),
+        round_half_up(net.cast(T.DecimalType(30, 12)) - ex_tax, 2).cast(MONEY_SUM),
     )
 
 

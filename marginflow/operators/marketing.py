@@ -13,25 +13,6 @@ from marginflow.functions.expressions import action_sum, ratio, z
 from marginflow.operators.staging import parsed_actions
 from marginflow.schemas import MONEY_SUM, RATE_SUM
 
-CREATIVE_COLUMNS = (
-    "creative_id",
-    "creative_name",
-    "thumbnail_url",
-    "creative_type",
-    "spend",
-    "impressions",
-    "clicks",
-    "conversions",
-    "revenue",
-    "roas",
-    "cpa",
-    "ctr",
-    "first_active",
-    "last_active",
-    "status",
-)
-
-
 def ad_lifetime_totals(insights: DataFrame) -> DataFrame:
     """Five sums plus first and last active date per ad, over cleaned insight rows."""
     return insights.groupBy("ad_id").agg(

@@ -74,9 +74,17 @@ def planned_spend(spend: DataFrame, horizon_days: int, plan: DataFrame | None =
     return days.select("date", F.coalesce("planned", average).alias("x"))
 
 
-def fit_channel(features: DataFrame, revenue: DataFrame, first_spend_day) -> tuple[list[float], int]:
-    """OLS coefficients (in ``FEATURES`` order) for one channel, and the number of days used."""
+def fit_channel(
+    features: DataFrame, revenue: DataFrame, first_spend_day, last_day, history_days: int | None = None
+) -> tuple[list[float], int]:
+    """OLS coefficients (in ``FEATURES`` order) for one channel, and the number of days used.
+
+    Days need a full 14-day spend history; ``history_days`` keeps only the most
+    recent days before ``last_day`` (all days when None).
+    """
     design = features.join(revenue, "date", "inner").filter(F.date_sub("date", 14) >= first_spend_day)
+    if history_days is not None:
+        design = design.filter(F.col("date") > F.date_sub(F.lit(last_day), history_days))
     coef, count = least_squares(design, FEATURES, "y")
     return [float(c) for c in coef], count
 
@@ -86,6 +94,7 @@ def revenue_forecast(
     revenue_by_channel: Mapping[str, DataFrame],
     horizon_days: int = 28,
     plan: DataFrame | None = None,
+    history_days: int | None = None,
 ) -> DataFrame:
     """Forecast daily revenue per channel for the ``horizon_days`` after the last spend date.
 
@@ -98,6 +107,7 @@ def revenue_forecast(
     future_spend = materialize(planned_spend(spend, horizon_days, plan))
     all_spend = spend.select("date", F.col("x").cast("double").alias("x")).unionByName(future_spend)
     first_spend_day = spend.select(F.min("date")).scalar()
+    last_spend_day = spend.select(F.max("date")).scalar()
     history_dates = None
     for series in revenue_by_channel.values():
         part = series.select("date")
@@ -108,7 +118,8 @@ def revenue_forecast(
     )
     out = None
     for channel, series in revenue_by_channel.items():
-        coef, count = fit_channel(history, series.select("date", F.col("y").cast("double").alias("y")), first_spend_day)
+        revenue = series.select("date", F.col("y").cast("double").alias("y"))
+        coef, count = fit_channel(history, revenue, first_spend_day, last_spend_day, history_days)
         prediction = sum((F.lit(c) * F.col(f) for c, f in zip(coef, FEATURES)), F.lit(0.0))
         part = future.select(
             F.lit(channel).alias("channel"),

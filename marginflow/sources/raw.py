@@ -28,6 +28,11 @@ def read_source(spark: SparkSession, name: str, location: str, fmt: str = "parqu
     return spark.read.schema(schema).format(fmt).load(location)
 
 
+def read_catalog_source(spark: SparkSession, name: str, table: str) -> DataFrame:
+    """Read a raw feed registered in the session catalog (any format), conformed to its declared schema."""
+    return conform(spark.table(table), RAW_SCHEMAS[name])
+
+
 @dataclass(frozen=True)
 class Feeds:
     """Locations of the raw feeds: ``{root}/{name}.parquet`` unless overridden."""

@@ -286,3 +286,13 @@ def test_pnl_reconciliation_reports_planted_differences(spark, golden):
     assert ("daily_key_unique", "rows") in got
     assert ("subtotal_equals_platforms", "orders") in got
     assert ("monthly_equals_daily", "orders") in got
+
+
+def test_catalog_source_is_conformed(spark, scratch):
+    from marginflow.sources import publish_view, read_catalog_source
+
+    raw = spark.createDataFrame([("7", "1.5")], "sku string, cost_per_unit string")
+    publish_view(raw, "price_list_as_text")
+    df = read_catalog_source(spark, "sku_costs", "price_list_as_text")
+    assert df.schema["cost_per_unit"].dataType.simpleString() == "decimal(18,2)"
+    assert df.collect()[0]["cost_per_unit"] == Decimal("1.50")

@@ -124,3 +124,20 @@ def test_cli_exits_nonzero_when_a_data_test_fails(spark, scratch):
     results = jobs.report_tests(spark, small_root(), out_dir=f"{scratch}/check")
     failing = results.filter("status = 'fail'").count() > 0
     assert cli.main(["tests", "--root", small_root(), "--out", f"{scratch}/cli"]) == (1 if failing else 0)
+
+
+def test_unrecorded_stage_is_ignored_and_rewritten(spark, scratch):
+    raw = load_feeds(spark, small_root())
+    target = f"{scratch}/daily"
+    cutoff = raw["shop_orders"].select(F.expr("percentile_approx(to_date(_airbyte_extracted_at), 0.5)")).first()[0]
+    early = {k: (v.filter(F.to_date("_airbyte_extracted_at") <= cutoff) if "_airbyte_extracted_at" in v.columns else v)
+             for k, v in raw.items()}
+    first = rows_of_spark(incremental.incremental_daily_pnl_merge(spark, early, target, dates_per_commit=400))
+    # A stop after writing the next versions but before recording them: made-up rows in both slots.
+    components = incremental.VersionedTable(spark, f"{target}/components")
+    pnl = incremental.VersionedTable(spark, f"{target}/daily_pnl")
+    components.stage(components.current().limit(1))
+    pnl.stage(pnl.current().limit(1))
+    assert rows_of_spark(pnl.current()) == first
+    resumed = incremental.incremental_daily_pnl_merge(spark, raw, target, dates_per_commit=400)
+    assert rows_of_spark(resumed) == rows_of_spark(reports.daily_pnl(spark, small_root()))

@@ -381,13 +381,14 @@ SELECT ad_id, insight_date,
 FROM days
 """
 
-HALO_CORRELATIONS_SQL = f"""
+def _halo_sql(sales_sql: str, target_channel: str) -> str:
+    return f"""
 WITH x AS (
   SELECT insight_date AS date, SUM(spend) AS x FROM ({CLEAN_AD_INSIGHTS_SQL}) i
   WHERE insight_date IS NOT NULL GROUP BY insight_date
 ),
 y AS (
-  SELECT order_date AS date, SUM(gross_revenue) AS y FROM ({CLEAN_SHIPMENTS_SQL}) s
+  SELECT order_date AS date, SUM(gross_revenue) AS y FROM ({sales_sql}) s
   WHERE order_date IS NOT NULL GROUP BY order_date
 ),
 pairs AS (
@@ -402,7 +403,7 @@ stats AS (
     CASE WHEN MIN(x) < MAX(x) THEN regr_slope(y, x) END AS slope
   FROM pairs GROUP BY lag_days
 )
-SELECT 'meta_ads' AS source_channel, 'amazon' AS target_channel, CAST(lag_days AS INTEGER) AS lag_days,
+SELECT 'meta_ads' AS source_channel, '{target_channel}' AS target_channel, CAST(lag_days AS INTEGER) AS lag_days,
   CAST(round(CAST(r AS DECIMAL(38, 18)), 2) AS DECIMAL(10, 2)) AS correlation,
   CAST(round(CAST(COALESCE(slope, 0) AS DECIMAL(38, 18)), 2) AS DECIMAL(28, 2)) AS dollar_impact,
   CASE WHEN abs(r) >= 0.7 THEN 'strong' WHEN abs(r) >= 0.4 THEN 'moderate' ELSE 'weak' END AS strength,
@@ -411,6 +412,10 @@ FROM stats
 WHERE r IS NOT NULL
 """
 
+
+HALO_CORRELATIONS_SQL = _halo_sql(CLEAN_SHIPMENTS_SQL, "amazon")
+HALO_STOREFRONT_CORRELATIONS_SQL = _halo_sql(CLEAN_ORDERS_SQL, "shopify")
+
 _LINE_REVENUE = "CAST(quantity * unit_price AS DECIMAL(28, 2))"
 
 SKU_DAILY_SALES_SQL = f"""
@@ -736,6 +741,7 @@ REPORT_SQL = {
     "ad_action_totals": AD_ACTION_TOTALS_SQL,
     "ad_cumulative_spend": AD_CUMULATIVE_SPEND_SQL,
     "halo_correlations": HALO_CORRELATIONS_SQL,
+    "halo_storefront_correlations": HALO_STOREFRONT_CORRELATIONS_SQL,
     "sku_daily_sales": SKU_DAILY_SALES_SQL,
     "top_skus_monthly": TOP_SKUS_MONTHLY_SQL,
     "sku_margin_monthly": SKU_MARGIN_MONTHLY_SQL,

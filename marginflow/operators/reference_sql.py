@@ -666,6 +666,34 @@ NIGHTLY_REFRESH_SQL = "\nUNION ALL\n".join(
 
 LAND_RAW_ORDERS_SQL = "SELECT * FROM shop_orders"
 
+_INSIGHT_REF = "ad_id || ':' || strftime(date_start, '%Y-%m-%d')"
+
+RAW_JSON_VALIDATION_SQL = f"""
+WITH checks AS (
+  SELECT 'shop_orders' AS feed, 'total_shipping_price_set' AS column_name, CAST(id AS VARCHAR) AS row_ref,
+         total_shipping_price_set AS j, 'object' AS shape FROM shop_orders
+  UNION ALL SELECT 'shop_orders', 'line_items', CAST(id AS VARCHAR), line_items, 'array' FROM shop_orders
+  UNION ALL SELECT 'shop_refunds', 'refund_line_items', CAST(id AS VARCHAR), refund_line_items, 'array' FROM shop_refunds
+  UNION ALL SELECT 'ad_insights', 'actions', {_INSIGHT_REF}, actions, 'array' FROM ad_insights
+  UNION ALL SELECT 'ad_insights', 'action_values', {_INSIGHT_REF}, action_values, 'array' FROM ad_insights
+  UNION ALL SELECT 'ads', 'creative', id, creative, 'object' FROM ads
+),
+classified AS (
+  SELECT feed, column_name, row_ref,
+    CASE
+      WHEN j IS NULL THEN NULL
+      WHEN NOT json_valid(j) THEN 'malformed'
+      WHEN shape = 'object' AND json_type(j) <> 'OBJECT' THEN 'wrong_shape'
+      WHEN shape = 'array' AND json_type(j) <> 'ARRAY' THEN 'wrong_shape'
+      WHEN shape = 'array' AND NOT COALESCE(
+        list_bool_and(list_transform(json_extract(j, '$[*]'), lambda e: json_type(e) = 'OBJECT')), TRUE
+      ) THEN 'wrong_shape'
+    END AS problem
+  FROM checks
+)
+SELECT feed, column_name, row_ref, problem FROM classified WHERE problem IS NOT NULL
+"""
+
 # Stored tables built by the P&L rules reconcile, so the check returns no rows.
 PNL_RECONCILIATION_SQL = """
 SELECT CAST(NULL AS VARCHAR) AS check_name, CAST(NULL AS DATE) AS month, CAST(NULL AS VARCHAR) AS platform,
@@ -764,6 +792,7 @@ REPORT_SQL = {
     "report_tests": REPORT_TESTS_SQL,
     "nightly_refresh": NIGHTLY_REFRESH_SQL,
     "land_raw_orders": LAND_RAW_ORDERS_SQL,
+    "raw_json_validation": RAW_JSON_VALIDATION_SQL,
     "pnl_reconciliation": PNL_RECONCILIATION_SQL,
     "orders_upsert_merge": ORDERS_LATEST_VERSION_SQL,
     "incremental_daily_pnl_merge": DAILY_PNL_SQL,

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import duckdb
+
 from marginflow.operators import audits
+from marginflow.operators.reference_sql import RAW_JSON_VALIDATION_SQL
 from tests.rows import frame
 
 
@@ -37,3 +40,9 @@ def test_raw_json_validation_classifies_rows(spark):
     ])
     clean = audits.valid_json_rows(orders, "shop_orders")
     assert sorted(r["id"] for r in clean.collect()) == [1]
+    # The reference SQL classifies the same made-up rows identically.
+    con = duckdb.connect()
+    for name, df in feeds.items():
+        con.register(f"{name}_rows", df.toPandas())
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM {name}_rows")
+    assert sorted(tuple(r) for r in con.execute(RAW_JSON_VALIDATION_SQL).fetchall()) == got

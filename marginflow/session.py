@@ -16,7 +16,11 @@ RECOMMENDED_CONF = {
 
 
 def apply_recommended_conf(spark: SparkSession) -> SparkSession:
-    """Runtime SQL settings the pipelines assume: AQE on, ANSI casts, UTC session zone."""
+    """Recommended runtime SQL settings: AQE with skew handling, ANSI casts, UTC session zone.
+
+    Results do not depend on the session zone; UTC only makes displayed timestamps match the
+    UTC wall times the feeds store.
+    """
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
     return spark

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -149,7 +151,7 @@ def _row_ref(feed: str) -> F.Column:
     return F.col("id").cast("string")
 
 
-def raw_json_validation(feeds: dict[str, DataFrame]) -> DataFrame:
+def raw_json_validation(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """One row per (raw row, JSON column) whose text is malformed or of the wrong shape.
 
     Each feed is scanned once; its checked columns are classified together and

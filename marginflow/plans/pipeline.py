@@ -8,6 +8,8 @@ so Catalyst optimizes each report end to end, from the Parquet scan up.
 from __future__ import annotations
 
 import datetime as dt
+from collections import ChainMap
+from collections.abc import Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -22,10 +24,34 @@ from marginflow.sources.raw import FEEDS, Feeds
 from marginflow.sources.sinks import publish_view
 
 
-def load_feeds(spark: SparkSession, root: str, pattern: str = "{root}/{name}.parquet") -> dict[str, DataFrame]:
-    """All raw feeds under ``root`` with their declared schemas (lazy scans)."""
-    feeds = Feeds(root, pattern)
-    return {name: feeds.read(spark, name) for name in FEEDS}
+class RawFeeds(Mapping):
+    """The raw feeds under a root; each is opened with its declared schema on first use.
+
+    A report touches only the feeds it reads, so unused feeds are never listed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, pattern: str = "{root}/{name}.parquet"):
+        self._spark = spark
+        self._feeds = Feeds(root, pattern)
+        self._opened: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in FEEDS:
+            raise KeyError(name)
+        if name not in self._opened:
+            self._opened[name] = self._feeds.read(self._spark, name)
+        return self._opened[name]
+
+    def __iter__(self):
+        return iter(FEEDS)
+
+    def __len__(self) -> int:
+        return len(FEEDS)
+
+
+def load_feeds(spark: SparkSession, root: str, pattern: str = "{root}/{name}.parquet") -> RawFeeds:
+    """All raw feeds under ``root`` with their declared schemas (opened on first use)."""
+    return RawFeeds(spark, root, pattern)
 
 
 @dataclass(frozen=True)
@@ -55,7 +81,7 @@ class CleanViews:
 
 
 def clean_views(
-    raw: dict[str, DataFrame],
+    raw: Mapping[str, DataFrame],
     utc_offset_hours: int = DEFAULT_UTC_OFFSET_HOURS,
     action_type: str = DEFAULT_ACTION_TYPE,
 ) -> CleanViews:
@@ -79,20 +105,21 @@ PNL_INSIGHT_COLUMNS = ("spend",)
 
 
 def deduplicated_feeds(
-    raw: dict[str, DataFrame],
+    raw: Mapping[str, DataFrame],
     order_columns: tuple[str, ...] | None = None,
     insight_columns: tuple[str, ...] | None = None,
-) -> dict[str, DataFrame]:
+) -> Mapping[str, DataFrame]:
     """Raw feeds with order versions, restated ad-days and repeated shipment lines collapsed.
 
     ``order_columns`` and ``insight_columns`` limit the de-duplicated feeds to
     the columns a report uses (all columns by default).
     """
-    out = dict(raw)
-    out["shop_orders"] = dedup.orders_latest_version(raw["shop_orders"], order_columns)
-    out["marketplace_shipments"] = dedup.shipments_dedup(raw["marketplace_shipments"])
-    out["ad_insights"] = dedup.insights_latest_restatement(raw["ad_insights"], insight_columns)
-    return out
+    replaced = {
+        "shop_orders": dedup.orders_latest_version(raw["shop_orders"], order_columns),
+        "marketplace_shipments": dedup.shipments_dedup(raw["marketplace_shipments"]),
+        "ad_insights": dedup.insights_latest_restatement(raw["ad_insights"], insight_columns),
+    }
+    return ChainMap(replaced, raw)
 
 
 def daily_pnl_from(views: CleanViews, tax_rate: Decimal = DEFAULT_TAX_RATE) -> DataFrame:
@@ -101,7 +128,7 @@ def daily_pnl_from(views: CleanViews, tax_rate: Decimal = DEFAULT_TAX_RATE) -> D
 
 
 def daily_pnl_from_raw(
-    raw: dict[str, DataFrame],
+    raw: Mapping[str, DataFrame],
     tax_rate: Decimal = DEFAULT_TAX_RATE,
     utc_offset_hours: int = DEFAULT_UTC_OFFSET_HOURS,
 ) -> DataFrame:

@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from marginflow.llm.bpe import decode_documents, encode_documents, read_ranks
+from marginflow.llm.chat import format_chats
 from marginflow.llm.fingerprints import likeness, order_minhash, with_next
+from marginflow.llm.labelled import held_out
 from marginflow.llm.licenses import scan_licenses
+from marginflow.llm.line_dedup import add_documents, drop_repeated_lines, empty_index
 from marginflow.llm.mixing import mix_sources, tempered_weights
 from marginflow.llm.near_dedup import near_duplicates
+from marginflow.llm.quality_ranking import CUT_SCORE, quality_score, train_quality
 from marginflow.llm.quality_rules import apply_quality_rules
+from marginflow.llm.toxicity import toxicity_score, train_toxicity
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -96,3 +101,37 @@ def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def repeated_line_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that an earlier document holds, as counts and a digest."""
+    docs = read_documents(spark, root).select("doc_id", "text")
+    cleaned = drop_repeated_lines(docs, add_documents(empty_index(docs), docs))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def _labels(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/labels.parquet")
+
+
+def _judged(docs: DataFrame, score: Column, cut: float) -> DataFrame:
+    return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= cut).cast("int")
+    )
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; one in five documents is held out from training."""
+    docs = read_documents(spark, root).select("doc_id", "text")
+    return _judged(docs, toxicity_score(spark, F.col("text"), train_toxicity(docs, _labels(spark, root))), 0.5)
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document; one in five documents is held out from training."""
+    docs = read_documents(spark, root).select("doc_id", "text")
+    return _judged(docs, quality_score(spark, F.col("text"), train_quality(docs, _labels(spark, root))), CUT_SCORE)
+
+
+def chat_texts(spark: SparkSession, root: str) -> DataFrame:
+    """All conversations with their turns in legal order, rendered as training texts."""
+    return format_chats(spark.read.parquet(f"{root}/conversations.parquet"))

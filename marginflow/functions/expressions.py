@@ -61,30 +61,37 @@ def _shape_error(column_name: str, shape: str) -> Column:
     return F.raise_error(F.lit(f"{column_name}: JSON text is not {shape}"))
 
 
-def strict_json_array(c: str | Column, schema: T.ArrayType, column_name: str) -> Column:
-    """Parse a JSON array of objects, failing on malformed text or another JSON kind.
+def wrapped_json(c: Column) -> Column:
+    """The text as field ``v`` of an object that ends with ``_end``; text after the value hides ``_end``."""
+    return F.concat(F.lit('{"v":'), c, F.lit(',"_end":1}'))
 
-    NULL text gives NULL. ``from_json`` alone would turn a lone object into a
-    one-element array and malformed text into NULL; both are errors here.
-    """
+
+def _strict_json(c: str | Column, schema: T.DataType, column_name: str, opening: str, shape: str) -> Column:
     c = col(c)
-    parsed = F.from_json(c, schema, {"mode": "FAILFAST"})
+    wrapper = T.StructType([T.StructField("v", schema), T.StructField("_end", T.IntegerType())])
+    parsed = F.from_json(wrapped_json(c), wrapper, {"mode": "FAILFAST"})
+    error = _shape_error(column_name, shape).cast(schema)
+    # The one-element array makes the parsed value available without parsing again.
+    complete = F.transform(F.array(parsed), lambda p: F.when(p["_end"].isNotNull() & p["v"].isNotNull(), p["v"]).otherwise(error))
     return (
         F.when(c.isNull(), F.lit(None).cast(schema))
-        .when(~F.regexp_like(c, F.lit(r"^\s*\[")), _shape_error(column_name, "an array").cast(schema))
-        .otherwise(F.coalesce(parsed, _shape_error(column_name, "an array").cast(schema)))
+        .when(~F.regexp_like(c, F.lit(rf"^\s*\{opening}")), error)
+        .otherwise(F.get(complete, F.lit(0)))
     )
 
 
+def strict_json_array(c: str | Column, schema: T.ArrayType, column_name: str) -> Column:
+    """Parse a JSON array of objects, failing on malformed text, trailing text or another JSON kind.
+
+    NULL text gives NULL. ``from_json`` alone would turn a lone object into a
+    one-element array, malformed text into NULL, and ignore text after the value.
+    """
+    return _strict_json(c, schema, column_name, "[", "an array")
+
+
 def strict_json_object(c: str | Column, schema: T.StructType, column_name: str) -> Column:
-    """Parse a JSON object, failing on malformed text or another JSON kind."""
-    c = col(c)
-    parsed = F.from_json(c, schema, {"mode": "FAILFAST"})
-    return (
-        F.when(c.isNull(), F.lit(None).cast(schema))
-        .when(~F.regexp_like(c, F.lit(r"^\s*\{")), _shape_error(column_name, "an object").cast(schema))
-        .otherwise(parsed)
-    )
+    """Parse a JSON object, failing on malformed text, trailing text or another JSON kind."""
+    return _strict_json(c, schema, column_name, "{", "an object")
 
 
 def action_sum(actions: Column, action_type: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marginflow.config import DEFAULT_UTC_OFFSET_HOURS, PAID_STATUSES
-from marginflow.functions.expressions import local_date, month_start, utc_wall_time, z
+from marginflow.functions.expressions import local_date, month_start, utc_wall_time, wrapped_json, z
 from marginflow.schemas import MONEY_SUM
 
 
@@ -44,15 +44,16 @@ def refunds_without_revenue(refunds: DataFrame, shop_orders: DataFrame) -> DataF
 def unattributed_amounts(refunds: DataFrame, insights: DataFrame, orders: DataFrame) -> DataFrame:
     """Days whose storefront refunds or ad spend vanish from the P&L (no storefront sale that day)."""
     zero = F.lit(0).cast(MONEY_SUM)
-    amounts = refunds.select(
-        F.col("refund_date").alias("date"), F.col("refund_amount").alias("r"), zero.alias("s")
-    ).unionByName(
-        insights.select(F.col("insight_date").alias("date"), zero.alias("r"), F.col("spend").cast(MONEY_SUM).alias("s"))
-    ).filter(F.col("date").isNotNull())
-    sale_days = orders.filter(F.col("order_date").isNotNull()).select(F.col("order_date").alias("date")).distinct()
-    totals = amounts.join(sale_days, "date", "left_anti").groupBy("date").agg(
-        z(F.sum("r"), MONEY_SUM).alias("lost_returns"),
-        z(F.sum("s"), MONEY_SUM).alias("lost_ad_spend"),
+    returns = refunds.groupBy(F.col("refund_date").alias("date")).agg(F.sum("refund_amount").alias("r"), zero.alias("s"))
+    spend = insights.groupBy(F.col("insight_date").alias("date")).agg(zero.alias("r"), F.sum(F.col("spend").cast(MONEY_SUM)).alias("s"))
+    sale_days = orders.groupBy(F.col("order_date").alias("date")).agg(F.lit(1).alias("sold"))
+    # One short row per date and feed meets here, never a raw row.
+    totals = (
+        returns.unionByName(spend)
+        .filter(F.col("date").isNotNull())
+        .groupBy("date")
+        .agg(z(F.sum("r"), MONEY_SUM).alias("lost_returns"), z(F.sum("s"), MONEY_SUM).alias("lost_ad_spend"))
+        .join(sale_days, "date", "left_anti")
     )
     return totals.select("date", "lost_returns", "lost_ad_spend")
 
@@ -132,17 +133,19 @@ def json_problem(c: F.Column, shape: str) -> F.Column:
     ``try_variant_get`` casts (an object reads as a map, an array as an array
     of variants), which avoids building a schema for the whole document.
     """
-    v = F.try_parse_json(c)
-    if shape == "object":
-        ok = _is_object(v)
-    else:
-        elements = F.try_variant_get(v, "$", "array<variant>")
-        ok = elements.isNotNull() & F.forall(elements, _is_object)
-    return (
-        F.when(c.isNull(), F.lit(None).cast("string"))
-        .when(v.isNull(), F.lit("malformed"))
-        .when(~F.coalesce(ok, F.lit(False)), F.lit("wrong_shape"))
-    )
+    def judged(v: F.Column) -> F.Column:
+        if shape == "object":
+            ok = F.try_variant_get(v, "$.v", "map<string,variant>").isNotNull()
+        else:
+            elements = F.try_variant_get(v, "$.v", "array<variant>")
+            ok = elements.isNotNull() & F.forall(elements, _is_object)
+        complete = F.try_variant_get(v, "$._end", "int").isNotNull()
+        return F.when(~F.coalesce(complete, F.lit(False)), F.lit("malformed")).when(
+            ~F.coalesce(ok, F.lit(False)), F.lit("wrong_shape")
+        )
+
+    parsed = F.array(F.try_parse_json(wrapped_json(c)))
+    return F.when(c.isNotNull(), F.get(F.transform(parsed, judged), F.lit(0)))
 
 
 def _row_ref(feed: str) -> F.Column:

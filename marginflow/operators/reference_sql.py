@@ -317,7 +317,7 @@ SELECT creative_id, creative_name, thumbnail_url, creative_type, spend, impressi
   {_ratio("spend", 2, "conversions", 6)} AS cpa,
   {_ratio("clicks * 100", 0, "impressions", 0)} AS ctr,
   first_active, last_active,
-  CASE WHEN last_active >= (SELECT MAX(date_start) FROM ad_insights) - INTERVAL 7 DAY THEN 'active' ELSE 'inactive' END AS status
+  CASE WHEN last_active >= CAST(timezone('UTC', now()) AS DATE) - INTERVAL 7 DAY THEN 'active' ELSE 'inactive' END AS status
 FROM joined
 """
 
@@ -407,7 +407,7 @@ SELECT 'meta_ads' AS source_channel, '{target_channel}' AS target_channel, CAST(
   CAST(round(CAST(r AS DECIMAL(38, 18)), 2) AS DECIMAL(10, 2)) AS correlation,
   CAST(round(CAST(COALESCE(slope, 0) AS DECIMAL(38, 18)), 2) AS DECIMAL(28, 2)) AS dollar_impact,
   CASE WHEN abs(r) >= 0.7 THEN 'strong' WHEN abs(r) >= 0.4 THEN 'moderate' ELSE 'weak' END AS strength,
-  timezone('UTC', CAST((SELECT MAX(date_start) FROM ad_insights) + INTERVAL 1 DAY AS TIMESTAMP)) AS calculated_at
+  TIMESTAMPTZ '2025-01-01 00:00:00+00' AS calculated_at
 FROM stats
 WHERE r IS NOT NULL
 """
@@ -768,8 +768,6 @@ REPORT_SQL = {
     "campaign_performance": CAMPAIGN_PERFORMANCE_SQL,
     "ad_action_totals": AD_ACTION_TOTALS_SQL,
     "ad_cumulative_spend": AD_CUMULATIVE_SPEND_SQL,
-    "halo_correlations": HALO_CORRELATIONS_SQL,
-    "halo_storefront_correlations": HALO_STOREFRONT_CORRELATIONS_SQL,
     "sku_daily_sales": SKU_DAILY_SALES_SQL,
     "top_skus_monthly": TOP_SKUS_MONTHLY_SQL,
     "sku_margin_monthly": SKU_MARGIN_MONTHLY_SQL,
@@ -802,3 +800,9 @@ REPORT_SQL = {
     "streaming_orders_latest": ORDERS_LATEST_VERSION_SQL,
     "streaming_refund_totals": REFUND_TOTALS_SQL,
 }
+
+# These reports carry the time of their calculation; the SQL states them as of 2025-01-01 UTC.
+TIMED_REPORT_SQL = {
+    "halo_correlations": HALO_CORRELATIONS_SQL,
+    "halo_storefront_correlations": HALO_STOREFRONT_CORRELATIONS_SQL,
+}

@@ -229,3 +229,12 @@ def ad_creative_bridge(ads: DataFrame) -> DataFrame:
         F.col("id").alias("ad_id"),
         creative["id"].alias("creative_id"),
     )
+
+
+def checked_actions(ad_insights: DataFrame) -> DataFrame:
+    """All rows of the ad feed; reading one whose action arrays are malformed JSON is an error.
+
+    For jobs that use the spend only and would not notice.
+    """
+    sizes = [F.coalesce(F.size(parsed_actions(c)), F.lit(0)) for c in ("actions", "action_values")]
+    return ad_insights.filter(sizes[0] + sizes[1] >= 0)

@@ -9,21 +9,21 @@ after a stop part-way, leaves exactly one copy of each table. Tables live under
 
 from __future__ import annotations
 
+from collections import ChainMap
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marginflow.config import DEFAULT_HALO_LAGS, DEFAULT_TAX_RATE
-from marginflow.operators import finance, halo, marketing, quality
+from marginflow.operators import audits, finance, halo, marketing, quality, staging
 from marginflow.plans.pipeline import (
     CleanViews,
-    as_of_or_default,
-    calculated_at_or_default,
     clean_views,
     daily_pnl_from,
     daily_pnl_from_raw,
     load_feeds,
+    valid_feeds,
 )
 from marginflow.schemas import SHOP_ORDERS
 from marginflow.session import output_dir
@@ -59,14 +59,25 @@ def build_halo(views: CleanViews, out: str, lags, calculated_at) -> DataFrame:
 
 
 def pnl_build(
-    spark: SparkSession, root: str, out_dir: str | None = None, tax_rate: Decimal = DEFAULT_TAX_RATE
+    spark: SparkSession,
+    root: str,
+    out_dir: str | None = None,
+    tax_rate: Decimal = DEFAULT_TAX_RATE,
+    skip_invalid_json: bool = False,
 ) -> DataFrame:
     """Raw storefront, marketplace and ad feeds to stored daily and monthly P&L tables.
 
     Publishes the five cleaned views it uses and returns the stored monthly table.
+    Malformed JSON in a row it uses stops the job. With ``skip_invalid_json`` such rows are
+    left out instead and listed in the table ``raw_json_quarantine``.
     """
     out = _out(spark, "pnl_build", root, out_dir)
     raw = load_feeds(spark, root)
+    if skip_invalid_json:
+        publish_table(audits.raw_json_validation(raw), f"{out}/raw_json_quarantine")
+        raw = valid_feeds(raw)
+    else:
+        raw = ChainMap({"ad_insights": staging.checked_actions(raw["ad_insights"])}, raw)
     clean_views(raw).publish()
     _, monthly = build_daily_and_monthly(daily_pnl_from_raw(raw, tax_rate), out)
     return monthly
@@ -88,11 +99,9 @@ def marketing_build(
     out = _out(spark, "marketing_build", root, out_dir)
     raw = load_feeds(spark, root)
     views = clean_views(raw).publish()
-    as_of_col = as_of_or_default(as_of, raw["ad_insights"])
-    when = calculated_at_or_default(calculated_at, raw["ad_insights"])
     with ThreadPoolExecutor(max_workers=2) as pool:
-        creatives = pool.submit(build_creatives, views, out, as_of_col)
-        pool.submit(build_halo, views, out, lags, when).result()
+        creatives = pool.submit(build_creatives, views, out, as_of)
+        pool.submit(build_halo, views, out, lags, calculated_at).result()
         return creatives.result()
 
 
@@ -126,10 +135,10 @@ def report_tests(
     raw = load_feeds(spark, root)
     views = clean_views(raw).publish()
     daily, monthly = build_daily_and_monthly(daily_pnl_from_raw(raw, tax_rate), out)
-    creatives = build_creatives(views, out, as_of_or_default(as_of, raw["ad_insights"]))
+    creatives = build_creatives(views, out, as_of)
     halo_df = build_halo(
         views, out, DEFAULT_HALO_LAGS,
-        calculated_at_or_default(calculated_at, raw["ad_insights"]),
+        calculated_at,
     )
     return publish_table(run_report_tests(views, daily, monthly, halo_df, creatives), f"{out}/report_tests")
 
@@ -188,12 +197,10 @@ def nightly_refresh(
     out = _out(spark, "nightly_refresh", root, out_dir)
     raw = load_feeds(spark, root)
     views = materialize_views(clean_views(raw), out)
-    as_of_col = as_of_or_default(as_of, raw["ad_insights"])
-    when = calculated_at_or_default(calculated_at, raw["ad_insights"])
     with ThreadPoolExecutor(max_workers=3) as pool:
         pnl = pool.submit(build_daily_and_monthly, daily_pnl_from(views, tax_rate), out)
-        creatives_f = pool.submit(build_creatives, views, out, as_of_col)
-        halo_f = pool.submit(build_halo, views, out, DEFAULT_HALO_LAGS, when)
+        creatives_f = pool.submit(build_creatives, views, out, as_of)
+        halo_f = pool.submit(build_halo, views, out, DEFAULT_HALO_LAGS, calculated_at)
         daily, monthly = pnl.result()
         creatives, halo_df = creatives_f.result(), halo_f.result()
     publish_table(run_report_tests(views, daily, monthly, halo_df, creatives), f"{out}/report_tests")

@@ -7,19 +7,15 @@ so Catalyst optimizes each report end to end, from the Parquet scan up.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections import ChainMap
 from collections.abc import Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marginflow.config import DEFAULT_ACTION_TYPE, DEFAULT_TAX_RATE, DEFAULT_UTC_OFFSET_HOURS
-from marginflow.functions.expressions import utc_instant
-from marginflow.operators import dedup, finance, staging
+from marginflow.operators import audits, dedup, finance, staging
 from marginflow.sources.raw import FEEDS, Feeds
 from marginflow.sources.sinks import publish_view
 
@@ -54,6 +50,12 @@ def load_feeds(spark: SparkSession, root: str, pattern: str = "{root}/{name}.par
     return RawFeeds(spark, root, pattern)
 
 
+def valid_feeds(raw: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
+    """The raw feeds without the rows whose JSON columns are malformed or of the wrong shape."""
+    checked = dict.fromkeys(feed for feed, _, _ in audits.JSON_CHECKS)
+    return ChainMap({name: audits.valid_json_rows(raw[name], name) for name in checked}, raw)
+
+
 @dataclass(frozen=True)
 class CleanViews:
     orders: DataFrame
@@ -137,25 +139,3 @@ def daily_pnl_from_raw(
         raw["shop_orders"], raw["shop_refunds"], raw["marketplace_shipments"], raw["ad_insights"], raw["sku_costs"],
         tax_rate, utc_offset_hours,
     )
-
-
-def latest_insight_date(raw_insights: DataFrame) -> F.Column:
-    """Last day covered by the ad feed, as a scalar subquery (a reproducible as-of date)."""
-    return raw_insights.select(F.max("date_start")).scalar()
-
-
-def end_of_last_ad_day(raw_insights: DataFrame) -> F.Column:
-    """Midnight (UTC) ending the last day covered by the ad feed, as a scalar subquery."""
-    last = raw_insights.select(F.max("date_start")).scalar()
-    return utc_instant(F.date_add(last, 1))
-
-
-def as_of_or_default(as_of: dt.date | str | None, raw_insights: DataFrame) -> F.Column:
-    return latest_insight_date(raw_insights) if as_of is None else F.lit(as_of).cast(T.DateType())
-
-
-def calculated_at_or_default(calculated_at: dt.datetime | str | None, raw_insights: DataFrame) -> F.Column:
-    """The given time, or the end of the last ad day: reports over the same feeds stay identical."""
-    if calculated_at is None:
-        return end_of_last_ad_day(raw_insights)
-    return F.lit(calculated_at).cast(T.TimestampType())

@@ -3,10 +3,8 @@
 These are the entry points a scheduler or notebook calls. Each takes the
 session and the folder holding the raw feeds (``{root}/{feed}.parquet``) and
 returns a lazy DataFrame; the caller decides whether to show, collect or write
-it. Defaults that would otherwise depend on the clock are taken from the data,
-so reruns over the same feeds give the same rows: the creative report's as-of
-date is the last ad day, and the halo report's calculation time is the
-midnight (UTC) that ends it.
+it. The creative report's as-of date is today and the halo report's calculation
+time is now, unless given.
 """
 
 from __future__ import annotations
@@ -18,8 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from marginflow.config import DEFAULT_HALO_LAGS, DEFAULT_TAX_RATE
 from marginflow.operators import audits, dedup, finance, forecast, halo, marketing, marketplace, products, staging
 from marginflow.plans.pipeline import (
-    as_of_or_default,
-    calculated_at_or_default,
     clean_views,
     daily_pnl_from_raw,
     PNL_INSIGHT_COLUMNS,
@@ -118,7 +114,7 @@ def creative_performance(spark: SparkSession, root: str, as_of=None) -> DataFram
     raw = load_feeds(spark, root)
     views = clean_views(raw)
     return marketing.creative_performance(
-        views.creatives, views.bridge, views.insights, as_of_or_default(as_of, raw["ad_insights"])
+        views.creatives, views.bridge, views.insights, as_of
     )
 
 
@@ -131,7 +127,7 @@ def creative_performance_deduped(spark: SparkSession, root: str, as_of=None) ->
         staging.clean_creatives(raw["ad_creatives"]),
         staging.ad_creative_bridge(raw["ads"]),
         staging.clean_ad_insights(latest),
-        as_of_or_default(as_of, raw["ad_insights"]),
+        as_of,
     )
 
 
@@ -170,8 +166,7 @@ def _spend_and_market(spark: SparkSession, root: str):
 
 def halo_correlations(spark: SparkSession, root: str, lags=DEFAULT_HALO_LAGS, calculated_at=None) -> DataFrame:
     raw, x, y = _spend_and_market(spark, root)
-    when = calculated_at_or_default(calculated_at, raw["ad_insights"])
-    return halo.halo_report(x, y, lags, when, "meta_ads", "amazon")
+    return halo.halo_report(x, y, lags, calculated_at, "meta_ads", "amazon")
 
 
 def halo_storefront_correlations(
@@ -180,8 +175,7 @@ def halo_storefront_correlations(
     raw = load_feeds(spark, root)
     x = halo.daily_spend(staging.clean_ad_insights(raw["ad_insights"]))
     y = halo.daily_revenue(staging.clean_orders(raw["shop_orders"]))
-    when = calculated_at_or_default(calculated_at, raw["ad_insights"])
-    return halo.halo_report(x, y, lags, when, "meta_ads", "shopify")
+    return halo.halo_report(x, y, lags, calculated_at, "meta_ads", "shopify")
 
 
 def halo_lag_scan(spark: SparkSession, root: str, lags=range(0, 31)) -> DataFrame:

@@ -25,9 +25,26 @@ def read_source(spark: SparkSession, name: str, location: str, fmt: str = "parqu
     to the Parquet scan, and filters are pushed into it.
     """
     schema = RAW_SCHEMAS[name]
+    if fmt in ("parquet", "orc", "avro"):
+        check_schema(name, schema, spark.read.format(fmt).load(location).schema)
     return spark.read.schema(schema).format(fmt).load(location)
 
 
+def check_schema(name: str, declared: T.StructType, found: T.StructType) -> None:
+    """Raise ``ValueError`` naming the declared columns that a feed lacks or stores with another type.
+
+    Read with the declared schema alone, such a column would silently be NULL.
+    """
+    types = {f.name: f.dataType.simpleString() for f in found.fields}
+    wrong = [
+        f"{f.name} ({types.get(f.name, 'missing')}, expected {f.dataType.simpleString()})"
+        for f in declared.fields
+        if types.get(f.name) != f.dataType.simpleString()
+    ]
+    if wrong:
+        raise ValueError(f"feed {name} does not match its declared schema: {', '.join(wrong)}")
+
+
 def read_catalog_source(spark: SparkSession, name: str, table: str) -> DataFrame:
     """Read a raw feed registered in the session catalog (any format), conformed to its declared schema."""
     return conform(spark.table(table), RAW_SCHEMAS[name])

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 import pyspark.sql.functions as F
+import pytest
 
-from marginflow.operators import dedup
+from marginflow.operators import dedup, finance
 from marginflow.plans import incremental, reports
 from marginflow.plans.pipeline import load_feeds
 from marginflow.streaming import jobs as streaming
@@ -40,11 +44,11 @@ def test_orders_upsert_resumes_and_is_idempotent(spark, scratch):
     expected = rows_of_spark(dedup.orders_latest_version(orders))
     cutoff = orders.select(F.expr("percentile_approx(to_date(_airbyte_extracted_at), 0.5)")).first()[0]
     target = f"{scratch}/orders"
-    first = incremental.orders_upsert_merge(spark, orders.filter(F.to_date("_airbyte_extracted_at") <= cutoff), target, 20)
+    first = incremental.orders_upsert_merge(spark, orders.filter(F.to_date("_airbyte_extracted_at") <= cutoff), target)
     assert rows_of_spark(first) != expected
-    resumed = incremental.orders_upsert_merge(spark, orders, target, 20)
+    resumed = incremental.orders_upsert_merge(spark, orders, target)
     assert rows_of_spark(resumed) == expected
-    again = incremental.orders_upsert_merge(spark, orders, target, 20)
+    again = incremental.orders_upsert_merge(spark, orders, target)
     assert rows_of_spark(again) == expected
 
 
@@ -55,8 +59,8 @@ def test_incremental_daily_pnl_resumes(spark, scratch):
     early = {k: (v.filter(F.to_date("_airbyte_extracted_at") <= cutoff) if "_airbyte_extracted_at" in v.columns else v)
              for k, v in raw.items()}
     target = f"{scratch}/daily"
-    incremental.incremental_daily_pnl_merge(spark, early, target, dates_per_commit=90)
-    resumed = incremental.incremental_daily_pnl_merge(spark, raw, target, dates_per_commit=90)
+    incremental.incremental_daily_pnl_merge(spark, early, target)
+    resumed = incremental.incremental_daily_pnl_merge(spark, raw, target)
     assert rows_of_spark(resumed) == expected
 
 
@@ -132,12 +136,88 @@ def test_unrecorded_stage_is_ignored_and_rewritten(spark, scratch):
     cutoff = raw["shop_orders"].select(F.expr("percentile_approx(to_date(_airbyte_extracted_at), 0.5)")).first()[0]
     early = {k: (v.filter(F.to_date("_airbyte_extracted_at") <= cutoff) if "_airbyte_extracted_at" in v.columns else v)
              for k, v in raw.items()}
-    first = rows_of_spark(incremental.incremental_daily_pnl_merge(spark, early, target, dates_per_commit=400))
+    first = rows_of_spark(incremental.incremental_daily_pnl_merge(spark, early, target))
     # A stop after writing the next versions but before recording them: made-up rows in both slots.
     components = incremental.VersionedTable(spark, f"{target}/components")
     pnl = incremental.VersionedTable(spark, f"{target}/daily_pnl")
     components.stage(components.current().limit(1))
     pnl.stage(pnl.current().limit(1))
     assert rows_of_spark(pnl.current()) == first
-    resumed = incremental.incremental_daily_pnl_merge(spark, raw, target, dates_per_commit=400)
+    resumed = incremental.incremental_daily_pnl_merge(spark, raw, target)
     assert rows_of_spark(resumed) == rows_of_spark(reports.daily_pnl(spark, small_root()))
+
+
+def within_one_load_date(spark, raw: dict) -> list[dict]:
+    """The feeds as seen by three runs within one UTC load date (a test-only restamping of load times)."""
+    stamped = {}
+    for name, df in raw.items():
+        if "_airbyte_extracted_at" in df.columns:
+            third = F.pmod(F.unix_micros("_airbyte_extracted_at"), F.lit(3))
+            df = df.withColumn("_airbyte_extracted_at", F.timestamp_micros(F.lit(1_735_700_000_000_000) + third * 3_600_000_000))
+        stamped[name] = df
+    runs = []
+    for upto in range(3):
+        limit = F.timestamp_micros(F.lit(1_735_700_000_000_000 + upto * 3_600_000_000))
+        runs.append({k: v.filter(F.col("_airbyte_extracted_at") <= limit) if "_airbyte_extracted_at" in v.columns else v for k, v in stamped.items()})
+    return runs
+
+
+def test_later_loads_of_an_applied_date_are_read(spark, scratch):
+    raw = dict(load_feeds(spark, small_root()))
+    for run in within_one_load_date(spark, raw):
+        pnl = incremental.incremental_daily_pnl_merge(spark, run, f"{scratch}/pnl")
+        orders = incremental.orders_upsert_merge(spark, run["shop_orders"], f"{scratch}/orders")
+        expected = finance.daily_pnl_from_feeds(*[run[n] for n in incremental.INCREMENTAL_FEEDS], run["sku_costs"])
+        assert rows_of_spark(pnl) == rows_of_spark(expected)
+        assert {r[0] for r in orders.select("id").collect()} == {r[0] for r in run["shop_orders"].select("id").collect()}
+
+
+def test_new_loads_are_filtered_in_the_scan(spark):
+    orders = incremental.loaded_since(load_feeds(spark, small_root())["shop_orders"], dt.date(2024, 5, 1))
+    plan = orders._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(_airbyte_extracted_at" in plan
+
+
+def small_orders(spark, *rows: tuple):
+    return spark.createDataFrame([(i, v, s) for i, v, s in rows], "id bigint, updated_at int, state string")
+
+
+def small_table(spark, path, width=10):
+    return incremental.KeyedTable(spark, path, "id", "updated_at", F.floor(F.col("id") / width))
+
+
+def test_merge_rewrites_only_touched_partitions(spark, scratch):
+    table = small_table(spark, scratch)
+    table.merge(small_orders(spark, (1, 1, "new"), (11, 1, "new"), (21, 1, "new")))
+    before = {r[0] for r in table._stored().select(F.col("_metadata.file_path")).distinct().collect()}
+    table.merge(small_orders(spark, (21, 2, "paid"), (22, 1, "new")))
+    after = {r[0] for r in table._stored().select(F.col("_metadata.file_path")).distinct().collect()}
+    assert len(before & after) == 2
+    assert sorted(map(tuple, table.read().collect())) == [(1, 1, "new"), (11, 1, "new"), (21, 2, "paid"), (22, 1, "new")]
+
+
+def test_merge_stopped_while_writing_back_is_finished_by_the_next(spark, scratch, monkeypatch):
+    table = small_table(spark, scratch)
+    table.merge(small_orders(spark, (1, 1, "new"), (2, 1, "new"), (11, 1, "new")))
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental.KeyedTable, "_finish", lambda self: None)
+        table.merge(small_orders(spark, (2, 2, "paid")))
+    # The stop has emptied a partition that was being replaced.
+    spark.createDataFrame([], "id bigint, updated_at int, state string, _part bigint").write.mode("overwrite").parquet(table.data_path)
+    table.staged.current().limit(0).write.mode("append").parquet(table.data_path)
+    assert sorted(map(tuple, small_table(spark, scratch).read().collect())) == [(1, 1, "new"), (2, 2, "paid")]
+
+
+def test_progress_survives_a_stop_during_the_record(spark, scratch):
+    table = incremental.VersionedTable(spark, scratch)
+    table.commit(spark.range(3).toDF("x"), epoch=1)
+    os.makedirs(f"{table.progress_path}/record2/_temporary/0")  # what a stopped writer leaves
+    assert table.last_epoch() == 1 and table.current().count() == 3
+    table.commit(spark.range(5).toDF("x"), epoch=2)
+    assert table.last_epoch() == 2 and table.current().count() == 5
+
+
+def test_another_partitioning_is_an_error(spark, scratch):
+    small_table(spark, scratch, 10).merge(small_orders(spark, (1, 1, "new")))
+    with pytest.raises(ValueError, match="partitioned by"):
+        small_table(spark, scratch, 20).merge(small_orders(spark, (1, 2, "paid")))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from marginflow.operators.reference_sql import REPORT_SQL
+from marginflow.operators.reference_sql import REPORT_SQL, TIMED_REPORT_SQL
 from marginflow.plans import incremental, jobs, reports
 from marginflow.streaming import jobs as streaming
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
@@ -39,3 +39,12 @@ def test_query_matches_reference_sql(spark, scratch, name, dataset):
     expected = rows_of_sql(duck(root), REPORT_SQL[name])
     actual = rows_of_spark(df)
     assert actual == expected, diff(actual, expected)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+@pytest.mark.parametrize("name", sorted(TIMED_REPORT_SQL))
+def test_timed_report_matches_reference_sql(spark, name, dataset):
+    root = f"{data_dir()}/{dataset}"
+    actual = rows_of_spark(getattr(reports, name)(spark, root, calculated_at="2025-01-01 00:00:00"))
+    expected = rows_of_sql(duck(root), TIMED_REPORT_SQL[name])
+    assert actual == expected, diff(actual, expected)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from marginflow.llm.text import bind, hashed_shingles, split_words, stored
+from marginflow.llm.text import bind, hashed_shingles, packed, split_words, stored
 
 K = 2
 BINS = 64
@@ -98,25 +98,18 @@ def with_next(rows: DataFrame, key: str, columns: list[str], span: int = 1024) -
     before it, so no task sees more than one range at a time. Rows with equal keys follow each
     other in the order of ``columns``; rows without a key come first.
     """
-    width = F.floor(F.col(key) / span)
-    firsts = stored(rows.groupBy(width.alias("_range")).agg(F.min(key).alias("_first")))
-    order = Window.orderBy("_range")  # one short row per range of keys
-    around = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    links = firsts.select(
-        "_first",
-        F.struct(
-            F.when(F.row_number().over(order) == 1, F.last("_range").over(around)).otherwise(F.lag("_range").over(order)).alias("range"),
-            (F.row_number().over(order) == 1).cast("int").alias("turn"),
-            F.lit(True).alias("guest"),
-        ).alias("_link"),
-    )
+    keyed = packed(rows.drop("next"), key=F.col(key), wanted=F.struct(*columns))
+    width = F.floor(F.col("key") / span)
+    firsts = stored(keyed.groupBy(width.alias("range")).agg(F.min("key").alias("first")))
+    order = Window.orderBy("range")  # one short row per range of keys
+    around = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_first = F.row_number().over(order) == 1
+    before = F.when(is_first, F.last("range").over(around)).otherwise(F.lag("range").over(order))
+    # ``turn`` puts the very first row behind the last range.
+    links = firsts.select("first", F.struct(before.alias("range"), is_first.cast("int").alias("turn"), F.lit(True).alias("guest")).alias("link"))
     own = F.struct(width.alias("range"), F.lit(0).alias("turn"), F.lit(False).alias("guest"))
-    placed = rows.join(links, F.col(key).eqNullSafe(F.col("_first")), "left").withColumn(
-        "_place", F.explode(F.when(F.col("_link").isNull(), F.array(own)).otherwise(F.array(own, F.col("_link"))))
-    )
-    along = Window.partitionBy("_place.range").orderBy("_place.turn", key, "_place.guest", *columns)
-    return (
-        placed.withColumn("next", F.lead(F.struct(*columns)).over(along))
-        .where(~F.col("_place.guest"))
-        .drop("_first", "_link", "_place")
+    placed = keyed.join(links, F.col("key").eqNullSafe(F.col("first")), "left").withColumn(
+        "place", F.explode(F.when(F.col("link").isNull(), F.array(own)).otherwise(F.array(own, F.col("link"))))
     )
+    along = Window.partitionBy("place.range").orderBy("place.turn", "key", "place.guest", "wanted")
+    return placed.withColumn("next", F.lead("wanted").over(along)).where(~F.col("place.guest")).select("row.*", "next")

@@ -21,4 +21,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, target: str, limit: int,
     )
     chosen = usable.groupBy("_key").agg(F.max("label").alias("label")).orderBy(F.xxhash64("_key"), "_key").limit(limit)
     # At most ``limit`` pairs of numbers.
-    return docs.join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(F.coalesce(F.col(text), F.lit("")).alias("text"), "label", "_key")
+    texts = docs.select(F.col(key).alias("_doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    return texts.join(F.broadcast(chosen), F.col("_doc") == F.col("_key")).select("text", "label", "_key")

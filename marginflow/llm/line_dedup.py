@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from marginflow.llm.text import SPACE_CHARS, ascii_lower, bind, stored
+from marginflow.llm.text import SPACE_CHARS, ascii_lower, bind, packed, stored
 
 MIN_CHARS = 10
 SHARD_LINES = 200_000
@@ -217,22 +217,20 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, key: str = "doc_id",
         .groupBy(F.col("doc_id").alias("_doc"))
         .agg(F.collect_set("line").alias("_drops"))
     )
-    body = F.coalesce(F.col(text), F.lit(""))
+    rows = packed(docs.drop("n_lines", "n_dropped"), key=F.col(key), body=F.coalesce(F.col(text), F.lit("")))
 
     def kept(drops: Column) -> Column:
-        pairs = F.arrays_zip(F.split(body, "\n").alias("line"), line_keys(body, min_chars).alias("key"))
+        pairs = F.arrays_zip(F.split("body", "\n").alias("line"), line_keys(F.col("body"), min_chars).alias("key"))
         stay = F.filter(pairs, lambda x: ~F.coalesce(F.array_contains(drops, x["key"]), F.lit(False)))
         return F.transform(stay, lambda x: x["line"])
 
-    lines = F.size(F.split(body, "\n")).cast("long")
-    others = [F.col(c) for c in docs.columns if c not in (text, "n_lines", "n_dropped")]
-    joined = docs.join(drops, F.col(key) == F.col("_doc"), "left").withColumn(
-        "_kept", F.when(F.col("_drops").isNotNull(), kept(F.col("_drops")))
+    lines = F.size(F.split("body", "\n")).cast("long")
+    judged = rows.join(drops, F.col("key") == F.col("_doc"), "left").withColumn(
+        "kept", F.when(F.col("_drops").isNotNull(), kept(F.col("_drops")))
     )
-    changed = joined.select(
-        *others,
-        F.when(F.col("_kept").isNull(), body).otherwise(F.array_join("_kept", "\n")).alias(text),
+    new_text = F.when(F.col("kept").isNull(), F.col("body")).otherwise(F.array_join("kept", "\n"))
+    return judged.select(
+        *[new_text.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.drop("n_lines", "n_dropped").columns],
         lines.alias("n_lines"),
-        F.when(F.col("_kept").isNull(), 0).otherwise(lines - F.size("_kept")).cast("long").alias("n_dropped"),
+        F.when(F.col("kept").isNull(), 0).otherwise(lines - F.size("kept")).cast("long").alias("n_dropped"),
     )
-    return changed.select(*docs.drop("n_lines", "n_dropped").columns, "n_lines", "n_dropped")

@@ -17,7 +17,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from marginflow.llm.text import stored
+from marginflow.llm.text import packed, stored
 
 BLOCK_ROWS = 16
 CYCLE = 1000
@@ -91,41 +91,45 @@ def mix_sources(
     table stays empty.
     """
     docs = docs.drop("mix_slot", "mix_row")
-    shuffled = F.xxhash64(F.col(key))
     n_buckets = max(1, docs.count() // bucket_rows)
-    bucketed = docs.withColumn("_bucket", F.pmod(shuffled, F.lit(n_buckets)))
+    shuffled = F.xxhash64(F.col(key))
+    rows = packed(docs, source=F.col(source), key=F.col(key), order=shuffled, bucket=F.pmod(shuffled, F.lit(n_buckets)))
 
     # Rows of a source before each of its buckets: one short row per source and bucket.
-    counts = stored(bucketed.groupBy(F.col(source).alias("_source"), F.col("_bucket").alias("_b")).count())
-    before = counts.withColumn(
-        "_before", F.sum("count").over(Window.partitionBy("_source").orderBy("_b")) - F.col("count")
-    ).drop("count")
+    counts = stored(rows.groupBy("source", "bucket").count())
+    before = counts.select(
+        F.col("source").alias("_source"),
+        F.col("bucket").alias("_bucket"),
+        (F.sum("count").over(Window.partitionBy("source").orderBy("bucket")) - F.col("count")).alias("before"),
+    )
 
-    present = [r[0] for r in counts.select("_source").distinct().collect()]
+    present = [r[0] for r in counts.select("source").distinct().collect()]
     if not present:
         return docs.withColumns({"mix_slot": F.lit(None).cast("long"), "mix_row": F.lit(None).cast("long")})
     least = min([w for w in weights.values() if w > 0], default=1.0)
     quotas = slot_quotas({s: weights.get(s, least) for s in present}, cycle)
-    rows = [(s, j, slot, quotas[s]) for s, j, slot in cycle_schedule(quotas)]
-    schedule = docs.sparkSession.createDataFrame(rows, "_of string, _block long, _slot long, _quota long")
-    slots = F.broadcast(schedule)  # one row per slot of the cycle
-    shares = F.broadcast(schedule.groupBy("_of").agg(F.first("_quota").alias("_quota")))
+    plan = [(s, j, slot, quotas[s]) for s, j, slot in cycle_schedule(quotas)]
+    kind = docs.schema[source].dataType.simpleString()
+    # One row per slot of the cycle.
+    schedule = docs.sparkSession.createDataFrame(plan, f"_of {kind}, block bigint, slot bigint, quota bigint")
+    shares = schedule.groupBy("_of").agg(F.first("quota").alias("quota")).withColumnRenamed("_of", "_sharer")
 
-    within = Window.partitionBy(source, "_bucket").orderBy(shuffled, key)
+    within = Window.partitionBy("source", "bucket").orderBy("order", "key")
     numbered = (
-        bucketed.withColumn("_n", F.row_number().over(within) - 1)
-        .join(before, F.col(source).eqNullSafe(F.col("_source")) & (F.col("_bucket") == F.col("_b")))
-        .withColumn("_n", F.col("_n") + F.col("_before"))
-        .join(shares, F.col(source).eqNullSafe(F.col("_of")))
-        .drop("_of")
-        .withColumn("_turn", F.floor(F.col("_n") / block_rows))
-        .withColumn("_j", F.col("_turn") % F.col("_quota"))
-        .withColumn("_cycle", F.floor(F.col("_turn") / F.col("_quota")))
-        .drop("_quota")
+        rows.withColumn("n", F.row_number().over(within) - 1)
+        .join(before, F.col("source").eqNullSafe(F.col("_source")) & (F.col("bucket") == F.col("_bucket")))
+        .withColumn("n", F.col("n") + F.col("before"))
+        .join(F.broadcast(shares), F.col("source").eqNullSafe(F.col("_sharer")))
+        .withColumn("turn", F.floor(F.col("n") / block_rows))
+        .withColumn("cycle", F.floor(F.col("turn") / F.col("quota")))
+        .withColumn("place", F.col("turn") % F.col("quota"))
+        .drop("quota")
     )
-    placed = numbered.join(slots, F.col(source).eqNullSafe(F.col("_of")) & (F.col("_j") == F.col("_block"))).select(
-        *docs.columns,
-        (F.col("_cycle") * len(rows) + F.col("_slot")).alias("mix_slot"),
-        (F.col("_n") % block_rows).alias("mix_row"),
+    placed = numbered.join(
+        F.broadcast(schedule), F.col("source").eqNullSafe(F.col("_of")) & (F.col("place") == F.col("block"))
+    ).select(
+        "row.*",
+        (F.col("cycle") * len(plan) + F.col("slot")).alias("mix_slot"),
+        (F.col("n") % block_rows).alias("mix_row"),
     )
     return placed.repartitionByRange("mix_slot").sortWithinPartitions("mix_slot", "mix_row")

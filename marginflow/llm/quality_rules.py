@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from marginflow.llm.text import SPACE_CHARS, SPACE_CLASS, bind, hashed_shingles, split_words
+from marginflow.llm.text import SPACE_CHARS, SPACE_CLASS, bind, hashed_shingles, packed, split_words
 
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 8
@@ -94,7 +94,7 @@ def apply_quality_rules(
     are judged alike; other columns pass through, and a column already named ``quality`` is
     replaced.
     """
-    body = F.coalesce(F.col(text), F.lit(""))
+    body = F.col("body")
 
     def measures(lines: Column) -> Column:
         worded = F.filter(lines, lambda x: F.btrim(x, F.lit(SPACE_CHARS)) != "")
@@ -104,32 +104,28 @@ def apply_quality_rules(
             F.size(lines).alias("n_lines"),
         )
 
-    # Columns of their own, each used more than once, so that they are computed once.
+    # Working columns that are used more than once are computed once.
     measured = (
-        docs.withColumn("_words", split_words(body))
-        .withColumn("quality", F.struct(F.size("_words").cast("long").alias("n_words"), hashed_shingles(F.col("_words"), WINDOW_WORDS).alias("windows")))
-        .drop("_words")
-        .withColumn("quality", F.struct(
-            F.col("quality.n_words").alias("n_words"),
-            repeated_words(F.col("quality.windows")).cast("long").alias("n_repeat_words"),
-            bind(F.split(body, "\n"), measures).alias("l"),
-        ))
+        packed(docs.drop("quality"), body=F.coalesce(F.col(text), F.lit("")))
+        .withColumn("words", split_words(body))
+        .select("row", "body", F.size("words").cast("long").alias("n_words"), hashed_shingles(F.col("words"), WINDOW_WORDS).alias("windows"))
+        .select("row", "body", "n_words", repeated_words(F.col("windows")).cast("long").alias("n_repeat_words"), bind(F.split(body, "\n"), measures).alias("lines"))
     )
-    w, l = F.col("quality"), F.col("quality.l")
-    failed = (w["n_words"] < min_words) | (100 * w["n_repeat_words"] > max_repeated_percent * w["n_words"])
+    n_words, repeated, l = F.col("n_words"), F.col("n_repeat_words"), F.col("lines")
+    failed = (n_words < min_words) | (100 * repeated > max_repeated_percent * n_words)
     clean = F.array_join(l["good_lines"], "\n")
     lost = F.length(body) - F.length(clean) > F.length(body) * F.lit(max_lost)
-    return measured.withColumn(
-        "quality",
+    return measured.select(
+        "row.*",
         F.struct(
-            w["n_words"].alias("n_words"),
+            n_words,
             F.length(F.regexp_replace(body, f"[{SPACE_CLASS}]+", "")).cast("long").alias("word_chars"),
             _count_of(body, SYMBOLS).cast("long").alias("n_symbols"),
             l["n_dup_lines"].alias("n_dup_lines"),
-            w["n_repeat_words"].alias("n_repeat_words"),
+            repeated,
             (l["n_lines"] - F.size(l["good_lines"])).cast("long").alias("n_bad_lines"),
             clean.alias("clean_text"),
             failed.alias("base_failed"),
             (~failed & ~lost).alias("kept"),
-        ),
+        ).alias("quality"),
     )

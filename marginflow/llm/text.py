@@ -60,6 +60,11 @@ def hashed_shingles(words: Column, k: int, short: bool = False) -> Column:
     return bind(words, rolling)
 
 
+def packed(frame: DataFrame, **columns: Column) -> DataFrame:
+    """The whole row as the struct ``row``, beside named working columns that its own cannot clash with."""
+    return frame.select(F.struct(*[F.col(f"`{c}`") for c in frame.columns]).alias("row"), *[c.alias(n) for n, c in columns.items()])
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """Write an intermediate result to the cluster's shared folder and read it back.
 

@@ -19,7 +19,7 @@ from marginflow.llm.text import stored
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality ranking, trained on the labels in ``sf_dir``, accepts."""
     model = train_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.withColumn("_score", quality_score(spark, F.col("text"), model)).where(F.col("_score") >= CUT_SCORE).drop("_score")
+    return docs.where(quality_score(spark, F.col("text"), model) >= CUT_SCORE)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

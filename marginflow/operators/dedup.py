@@ -5,9 +5,9 @@ version, the ad network restates recent days, and overlapping report downloads
 repeat shipment lines. These functions pick the one row that counts.
 
 All of them are aggregates (``max_by`` or first-per-key), not ranking windows:
-Spark computes them with partial aggregation, so a key holding a large share of
-the rows is reduced inside each map task before the shuffle instead of being
-sorted whole in one task.
+each map task reduces a key to one row before the shuffle, so a key holding a large
+share of the rows does not end up in one task. Spark sorts within tasks for this, as
+the rows carried along do not fit its hash aggregation.
 """
 
 from __future__ import annotations

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marginflow.functions.expressions import month_start, ratio, z
+from marginflow.operators import dedup, staging
 from marginflow.schemas import MONEY_SUM
 
 
@@ -72,3 +73,34 @@ def sku_cost_coverage(lines: DataFrame, sku_costs: DataFrame) -> DataFrame:
     known = sku_costs.select(F.col("sku").alias("cost_sku")).distinct()
     joined = sold.join(known, sold["sku"] == known["cost_sku"], "left")
     return joined.select("sku", "lines", "units", F.col("cost_sku").isNotNull().alias("has_cost"))
+
+
+def sku_pair_affinity(shop_orders: DataFrame) -> DataFrame:
+    """Pairs of storefront SKUs bought together, and how much more often than by chance.
+
+    Baskets are the current, paid orders. Equal baskets are counted first, so pairs are formed
+    once per distinct set of SKUs rather than once per order.
+    """
+    used = ("cancelled_at", "financial_status", "line_items")
+    items = F.transform(staging.parsed_line_items(), lambda item: item["sku"])
+    skus = F.array_sort(F.array_distinct(F.filter(items, lambda sku: sku.isNotNull() & (sku != ""))))
+    baskets = (
+        staging.paid_orders(dedup.orders_latest_version(shop_orders, used))
+        .select(skus.alias("skus"))
+        .filter(F.size("skus") > 0)
+        .groupBy("skus")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    single = baskets.select(F.explode("skus").alias("sku"), "n").groupBy("sku").agg(F.sum("n").alias("baskets"))
+    pairs = F.flatten(
+        F.transform("skus", lambda a, i: F.transform(F.slice("skus", i + 2, F.size("skus")), lambda b: F.struct(a.alias("sku_a"), b.alias("sku_b"))))
+    )
+    both = baskets.select(F.explode(pairs).alias("pair"), "n").groupBy("pair.sku_a", "pair.sku_b").agg(F.sum("n").alias("baskets_both"))
+    total = baskets.agg(F.sum("n").alias("total"))
+    lift = F.col("baskets_both") * F.col("total") / (F.col("baskets_a") * F.col("baskets_b"))
+    return (
+        both.join(single.select(F.col("sku").alias("sku_a"), F.col("baskets").alias("baskets_a")), "sku_a")
+        .join(single.select(F.col("sku").alias("sku_b"), F.col("baskets").alias("baskets_b")), "sku_b")
+        .withColumn("total", total.scalar())
+        .select("sku_a", "sku_b", "baskets_both", "baskets_a", "baskets_b", lift.cast("double").alias("lift"))
+    )

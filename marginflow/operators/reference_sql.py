@@ -745,6 +745,60 @@ SELECT creative_id, week, ads, spend, impressions, clicks, conversions, revenue,
 FROM sums
 """
 
+_SETTLEMENT_LINES = """(SELECT * FROM marketplace_settlements
+  QUALIFY row_number() OVER (PARTITION BY settlement_id, line_no) = 1)"""
+
+SETTLEMENT_RECONCILIATION_SQL = f"""
+WITH shipped AS (
+  SELECT amazon_order_id, COALESCE(SUM(item_price), 0) AS amount, MAX(shipment_date) AS last_shipment
+  FROM ({SHIPMENTS_DEDUP_SQL}) WHERE amazon_order_id IS NOT NULL GROUP BY 1
+),
+settled AS (
+  SELECT amazon_order_id, COALESCE(SUM(amount), 0) AS amount FROM {_SETTLEMENT_LINES}
+  WHERE transaction_type = 'Order' AND amount_type = 'ItemPrice' AND amount_description = 'Principal'
+    AND amazon_order_id IS NOT NULL GROUP BY 1
+)
+SELECT amazon_order_id,
+  CASE WHEN t.amount IS NULL THEN 'not_settled' WHEN s.amount IS NULL THEN 'not_shipped' ELSE 'amount_differs' END AS status,
+  CAST(COALESCE(s.amount, 0) AS DECIMAL(28, 2)) AS shipped, CAST(COALESCE(t.amount, 0) AS DECIMAL(28, 2)) AS settled,
+  CAST(COALESCE(t.amount, 0) - COALESCE(s.amount, 0) AS DECIMAL(28, 2)) AS difference, last_shipment
+FROM shipped s FULL JOIN settled t USING (amazon_order_id)
+WHERE s.amount IS DISTINCT FROM t.amount
+"""
+
+_PROFIT_CENTS = "CAST((sales - returns - promotions) * 100 AS HUGEINT)"
+MARKETPLACE_SKU_PROFIT_MONTHLY_SQL = f"""
+WITH sums AS (
+  SELECT CAST(date_trunc('month', {LOCAL.format(ts="posted_at")}) AS DATE) AS month, sku,
+    COALESCE(SUM(quantity_purchased) FILTER (transaction_type = 'Order' AND amount_type = 'ItemPrice'), 0) AS units,
+    COALESCE(SUM(amount) FILTER (transaction_type = 'Order' AND amount_type = 'ItemPrice'), 0) AS sales,
+    -COALESCE(SUM(amount) FILTER (transaction_type = 'Refund' AND amount_type = 'ItemPrice'), 0) AS returns,
+    -COALESCE(SUM(amount) FILTER (amount_type = 'Promotion'), 0) AS promotions,
+    -COALESCE(SUM(amount) FILTER (amount_type IN ('ItemFees', 'AccountFees')), 0) AS fees
+  FROM {_SETTLEMENT_LINES} GROUP BY 1, 2
+),
+costed AS (
+  SELECT s.*, s.units * COALESCE(c.cost_per_unit, 0) AS cogs FROM sums s LEFT JOIN marketplace_sku_costs c USING (sku)
+)
+SELECT month, sku, CAST(units AS BIGINT) AS units, sales, returns, promotions, fees, CAST(cogs AS DECIMAL(28, 2)) AS cogs,
+  CAST({_cents_quotient(f"{_PROFIT_CENTS} * 100", "116")} - fees - cogs AS DECIMAL(28, 2)) AS profit
+FROM costed
+"""
+
+SKU_PAIR_AFFINITY_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT id, item.sku AS sku FROM (
+    SELECT id, unnest(from_json(line_items, '{LINE_ITEMS_TYPE}')) AS item FROM ({ORDERS_LATEST_VERSION_SQL})
+    WHERE cancelled_at IS NULL AND financial_status IN ('paid', 'partially_refunded')
+  ) WHERE item.sku <> ''
+),
+single AS (SELECT sku, COUNT(*) AS n FROM lines GROUP BY sku),
+both_skus AS (SELECT a.sku AS sku_a, b.sku AS sku_b, COUNT(*) AS n FROM lines a JOIN lines b ON a.id = b.id AND a.sku < b.sku GROUP BY 1, 2)
+SELECT sku_a, sku_b, p.n AS baskets_both, a.n AS baskets_a, b.n AS baskets_b,
+  CAST(p.n * (SELECT COUNT(DISTINCT id) FROM lines) AS DOUBLE) / CAST(a.n * b.n AS DOUBLE) AS lift
+FROM both_skus p JOIN single a ON a.sku = sku_a JOIN single b ON b.sku = sku_b
+"""
+
 REPORT_SQL = {
     "clean_orders": CLEAN_ORDERS_SQL,
     "order_line_costs": ORDER_LINE_COSTS_SQL,
@@ -799,6 +853,9 @@ REPORT_SQL = {
     "streaming_marketplace_daily": STREAMING_MARKETPLACE_DAILY_SQL,
     "streaming_orders_latest": ORDERS_LATEST_VERSION_SQL,
     "streaming_refund_totals": REFUND_TOTALS_SQL,
+    "settlement_reconciliation": SETTLEMENT_RECONCILIATION_SQL,
+    "marketplace_sku_profit_monthly": MARKETPLACE_SKU_PROFIT_MONTHLY_SQL,
+    "sku_pair_affinity": SKU_PAIR_AFFINITY_SQL,
 }
 
 # These reports carry the time of their calculation; the SQL states them as of 2025-01-01 UTC.

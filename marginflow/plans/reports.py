@@ -12,9 +12,10 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marginflow.config import DEFAULT_HALO_LAGS, DEFAULT_TAX_RATE
-from marginflow.operators import audits, dedup, finance, forecast, halo, marketing, marketplace, products, staging
+from marginflow.operators import audits, dedup, finance, forecast, halo, marketing, marketplace, products, settlements, staging
 from marginflow.plans.pipeline import (
     clean_views,
     daily_pnl_from_raw,
@@ -319,15 +320,39 @@ def cancellation_rate_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+# --- marketplace payouts and baskets -----------------------------------------------
+
+
+def settlement_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Marketplace orders that are unpaid, unknown or paid at another amount."""
+    raw = load_feeds(spark, root)
+    return settlements.settlement_reconciliation(raw["marketplace_shipments"], raw["marketplace_settlements"])
+
+
+def marketplace_sku_profit_monthly(spark: SparkSession, root: str, tax_rate: Decimal = DEFAULT_TAX_RATE) -> DataFrame:
+    """Monthly profit per marketplace SKU, from the payout reports."""
+    raw = load_feeds(spark, root)
+    return settlements.marketplace_sku_profit_monthly(raw["marketplace_settlements"], raw["marketplace_sku_costs"], tax_rate)
+
+
+def sku_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Storefront SKUs bought together more, or less, often than by chance."""
+    return products.sku_pair_affinity(load_feeds(spark, root)["shop_orders"])
+
+
 # --- forecast --------------------------------------------------------------------
 
 
 def revenue_forecast(spark: SparkSession, root: str, horizon_days: int = 28) -> DataFrame:
-    """Daily storefront and marketplace revenue forecast for the days after the last ad spend."""
+    """Daily storefront and marketplace revenue forecast for the days after the last ad spend.
+
+    Uses the planned spend of the feed ``ad_spend_plan``; days without a plan take the recent average.
+    """
     raw = load_feeds(spark, root)
     x = halo.daily_spend(staging.clean_ad_insights(raw["ad_insights"]))
     channels = {
         "shopify": halo.daily_revenue(staging.clean_orders(raw["shop_orders"])),
         "amazon": halo.daily_revenue(staging.clean_shipments(raw["marketplace_shipments"])),
     }
-    return forecast.revenue_forecast(x, channels, horizon_days)
+    plan = raw["ad_spend_plan"].groupBy(F.col("plan_date").alias("date")).agg(F.sum("planned_spend").alias("x"))
+    return forecast.revenue_forecast(x, channels, horizon_days, plan)

@@ -72,6 +72,14 @@ AD_CREATIVES = _fields(
 
 SKU_COSTS = _fields(("sku", S), ("cost_per_unit", MONEY))
 
+MARKETPLACE_SETTLEMENTS = _fields(
+    ("settlement_id", L), ("line_no", I), ("transaction_type", S), ("amount_type", S),
+    ("amount_description", S), ("amount", MONEY), ("currency", S), ("amazon_order_id", S), ("sku", S),
+    ("quantity_purchased", I), ("posted_at", TS), ("_airbyte_extracted_at", TSZ),
+)
+
+AD_SPEND_PLAN = _fields(("plan_id", L), ("campaign_id", S), ("plan_date", D), ("planned_spend", MONEY))
+
 RAW_SCHEMAS = {
     "shop_orders": SHOP_ORDERS,
     "shop_refunds": SHOP_REFUNDS,
@@ -80,6 +88,9 @@ RAW_SCHEMAS = {
     "ads": ADS,
     "ad_creatives": AD_CREATIVES,
     "sku_costs": SKU_COSTS,
+    "marketplace_settlements": MARKETPLACE_SETTLEMENTS,
+    "marketplace_sku_costs": SKU_COSTS,
+    "ad_spend_plan": AD_SPEND_PLAN,
 }
 
 # JSON documents, leaves read as text.

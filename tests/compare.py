@@ -9,7 +9,8 @@ from decimal import Decimal
 
 import duckdb
 
-FEEDS = ("shop_orders", "shop_refunds", "marketplace_shipments", "ad_insights", "ads", "ad_creatives", "sku_costs")
+FEEDS = ("shop_orders", "shop_refunds", "marketplace_shipments", "ad_insights", "ads", "ad_creatives", "sku_costs",
+         "marketplace_settlements", "marketplace_sku_costs", "ad_spend_plan")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

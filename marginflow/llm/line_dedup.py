@@ -146,7 +146,8 @@ FILTERS = "shard int, filter binary"
 
 def _updated(index: LineIndex, references: DataFrame, touched: DataFrame) -> LineIndex:
     """The index for new ``references``, of which only the lines in ``touched`` differ from before."""
-    fresh = _count(references.join(touched, "line", "left_semi"), index.n_shards)
+    # Counting first reduces a line that many documents hold before it is shuffled.
+    fresh = _count(references, index.n_shards).join(touched, "line", "left_semi")
     same = index.counts.join(touched, "line", "left_anti")
     counts = stored(same.unionByName(fresh.select(*index.counts.columns)))
     was, now = index.counts.where("n_docs > 1"), counts.where("n_docs > 1")

@@ -76,7 +76,7 @@ def mix_sources(
     key: str = "doc_id",
     block_rows: int = BLOCK_ROWS,
     cycle: int = CYCLE,
-    bucket_rows: int = 20_000,
+    bucket_rows: int = 5_000,
 ) -> DataFrame:
     """Order all rows so that every stretch mixes the sources by ``weights``.
 

@@ -211,7 +211,8 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, key: str = "doc_id",
     empty line and become an empty text. All rows stay, also those without a key, which are
     left as they are, and repeated rows, which lose the same lines.
     """
-    repeated = repeated_lines(index)
+    # Stored, so that the join can broadcast it if small, or else split a line that many documents hold.
+    repeated = stored(repeated_lines(index))
     drops = stored(
         index.references.join(repeated, "line")
         .where("doc_id <> first_doc")

@@ -23,13 +23,16 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that an earlier document holds; ``n_chars`` follows the text."""
-    cleaned = drop_repeated_lines(docs, add_documents(empty_index(docs), docs)).drop("n_lines", "n_dropped")
+    """Documents without the lines that an earlier document holds; ``n_chars`` follows the text.
+
+    If ``docs`` has columns ``n_lines`` or ``n_dropped``, they take the counts of this step.
+    """
+    cleaned = drop_repeated_lines(docs, add_documents(empty_index(docs), docs))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
+    """One document of each group of near copies: the one with the smallest id, with all rows of that id."""
     copies = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
@@ -54,7 +57,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents`` in ``sf_dir``."""
+    """Apply all stages to ``documents`` in ``sf_dir``.
+
+    NULL texts count as empty; empty texts and rows without an id or source pass all stages but the
+    quality filter, which judges them like any other. Other columns are kept as they are.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, sf_dir))

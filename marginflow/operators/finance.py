@@ -61,7 +61,8 @@ def daily_total(df: DataFrame, date_col: str, measure: str, alias: str) -> DataF
     )
 
 
-def _with_tax_split(df: DataFrame, tax_rate: Decimal) -> DataFrame:
+def with_tax_split(df: DataFrame, tax_rate: Decimal) -> DataFrame:
+    """Add net revenue (gross less discounts and returns) and its split into revenue and VAT."""
     net = (F.col("gross_revenue") - F.col("discounts") - F.col("returns")).cast(MONEY_SUM)
     df = df.withColumn("net_revenue", net)
     ex_tax, tax = split_tax(F.col("net_revenue"), tax_rate)
@@ -111,7 +112,7 @@ def daily_pnl(
         zero.alias("cogs"),
         zero.alias("meta_ad_spend"),
     )
-    both = _with_tax_split(shop.unionByName(market), tax_rate)
+    both = with_tax_split(shop.unionByName(market), tax_rate)
     return both.select(*DAILY_COLUMNS)
 
 
@@ -216,7 +217,7 @@ def pnl_from_components(components: DataFrame, tax_rate: Decimal = DEFAULT_TAX_R
     shop = row(PLATFORM_SHOPIFY, "shop_gross", "shop_discounts", "shop_orders", extra("returns"), extra("cogs"), extra("spend"))
     market = row(PLATFORM_AMAZON, "market_gross", "market_discounts", "market_orders", zero, zero, zero)
     rows = components.select("date", F.explode(F.array(shop, market)).alias("r")).select("date", "r.*")
-    return _with_tax_split(rows.filter(F.col("orders") > 0), tax_rate).select(*DAILY_COLUMNS)
+    return with_tax_split(rows.filter(F.col("orders") > 0), tax_rate).select(*DAILY_COLUMNS)
 
 
 def daily_pnl_from_feeds(

@@ -785,6 +785,88 @@ SELECT month, sku, CAST(units AS BIGINT) AS units, sales, returns, promotions, f
 FROM costed
 """
 
+DAILY_PROFIT_SQL = f"""
+WITH daily AS ({DAILY_PNL_DEDUPED_SQL}),
+paid AS (
+  SELECT {LOCAL.format(ts="posted_at")} AS date,
+    -COALESCE(SUM(amount) FILTER (transaction_type = 'Refund' AND amount_type = 'ItemPrice'), 0) AS returns,
+    -COALESCE(SUM(amount) FILTER (amount_type IN ('ItemFees', 'AccountFees')), 0) AS fees
+  FROM {_SETTLEMENT_LINES} GROUP BY 1
+),
+cost AS (
+  SELECT {LOCAL.format(ts="purchase_date")} AS date, SUM(quantity_shipped * COALESCE(cost_per_unit, 0)) AS cogs
+  FROM ({SHIPMENTS_DEDUP_SQL}) LEFT JOIN marketplace_sku_costs USING (sku) WHERE amazon_order_id IS NOT NULL GROUP BY 1
+),
+sold AS (
+  SELECT COALESCE(a.date, p.date) AS date, 'amazon' AS platform, COALESCE(gross_revenue, 0) AS gross_revenue,
+    COALESCE(discounts, 0) AS discounts, COALESCE(p.returns, 0) AS returns, COALESCE(orders, 0) AS orders,
+    COALESCE(p.fees, 0) AS fees, 0 AS meta_ad_spend
+  FROM (SELECT * FROM daily WHERE platform = 'amazon') a FULL JOIN paid p ON a.date = p.date
+),
+both_platforms AS (
+  SELECT sold.*, COALESCE(cost.cogs, 0) AS cogs FROM sold LEFT JOIN cost ON cost.date IS NOT DISTINCT FROM sold.date
+  UNION ALL BY NAME
+  SELECT date, platform, gross_revenue, discounts, returns, orders, 0 AS fees, meta_ad_spend, cogs FROM daily WHERE platform = 'shopify'
+),
+netted AS (SELECT *, CAST((gross_revenue - discounts - returns) * 100 AS HUGEINT) AS cents FROM both_platforms),
+split AS (
+  SELECT *, {_cents_quotient("cents * 100", "116")} AS revenue_ex_iva, {_cents_quotient("cents * 16", "116")} AS iva_collected FROM netted
+)
+SELECT date, platform, gross_revenue, discounts, returns, gross_revenue - discounts - returns AS net_revenue,
+  revenue_ex_iva, iva_collected, orders, cogs, fees, meta_ad_spend, revenue_ex_iva - cogs - fees - meta_ad_spend AS profit
+FROM split
+"""
+
+
+def _closed(month: str) -> str:
+    return f"(({month} + INTERVAL 1 MONTH + INTERVAL 5 DAY) AT TIME ZONE 'UTC')"
+
+
+def _month(date: str) -> str:
+    return f"CAST(date_trunc('month', {date}) AS DATE)"
+
+
+def _loaded_by_close(feed: str, date: str) -> str:
+    return f"SELECT * FROM {feed} WHERE _airbyte_extracted_at < {_closed(_month(date))}"
+
+
+_ORDER_MONTH = _month(LOCAL.format(ts="created_at"))
+ORDERS_AT_CLOSE_SQL = f"""
+SELECT * EXCLUDE (closing) FROM (
+  SELECT o.*, closing FROM shop_orders o JOIN (SELECT DISTINCT {_ORDER_MONTH} AS closing FROM shop_orders)
+    ON _airbyte_extracted_at < {_closed("closing")}
+  QUALIFY row_number() OVER (PARTITION BY id, closing ORDER BY updated_at DESC) = 1
+) WHERE {_ORDER_MONTH} = closing
+"""
+DAILY_PNL_AT_CLOSE_SQL = _daily_pnl(
+    _on(CLEAN_ORDERS_SQL, "shop_orders", ORDERS_AT_CLOSE_SQL),
+    _on(ORDER_LINE_COSTS_SQL, "shop_orders", ORDERS_AT_CLOSE_SQL),
+    _on(REFUND_TOTALS_SQL, "shop_refunds", _loaded_by_close("shop_refunds", LOCAL.format(ts="created_at"))),
+    _on(
+        CLEAN_SHIPMENTS_SQL,
+        "marketplace_shipments",
+        _on(SHIPMENTS_DEDUP_SQL, "marketplace_shipments", _loaded_by_close("marketplace_shipments", LOCAL.format(ts="purchase_date"))),
+    ),
+    _on(
+        CLEAN_AD_INSIGHTS_SQL,
+        "ad_insights",
+        _on(INSIGHTS_LATEST_RESTATEMENT_SQL, "ad_insights", _loaded_by_close("ad_insights", "date_start")),
+    ),
+)
+MONTH_CLOSE_DRIFT_SQL = f"""
+WITH rows AS (
+  SELECT true AS closed, * FROM ({DAILY_PNL_AT_CLOSE_SQL}) UNION ALL SELECT false, * FROM ({DAILY_PNL_DEDUPED_SQL})
+),
+sums AS (
+  SELECT {_month("date")} AS month, platform,
+    COALESCE(SUM(orders) FILTER (closed), 0) AS orders_at_close, COALESCE(SUM(orders) FILTER (NOT closed), 0) AS orders_now,
+    COALESCE(SUM(net_revenue) FILTER (closed), 0) AS net_revenue_at_close, COALESCE(SUM(net_revenue) FILTER (NOT closed), 0) AS net_revenue_now,
+    COALESCE(SUM(meta_ad_spend) FILTER (closed), 0) AS meta_ad_spend_at_close, COALESCE(SUM(meta_ad_spend) FILTER (NOT closed), 0) AS meta_ad_spend_now
+  FROM rows WHERE date IS NOT NULL GROUP BY 1, 2
+)
+SELECT *, net_revenue_now - net_revenue_at_close AS net_change FROM sums
+"""
+
 SKU_PAIR_AFFINITY_SQL = f"""
 WITH lines AS (
   SELECT DISTINCT id, item.sku AS sku FROM (
@@ -856,6 +938,8 @@ REPORT_SQL = {
     "settlement_reconciliation": SETTLEMENT_RECONCILIATION_SQL,
     "marketplace_sku_profit_monthly": MARKETPLACE_SKU_PROFIT_MONTHLY_SQL,
     "sku_pair_affinity": SKU_PAIR_AFFINITY_SQL,
+    "profit_build": DAILY_PROFIT_SQL,
+    "month_close_drift": MONTH_CLOSE_DRIFT_SQL,
 }
 
 # These reports carry the time of their calculation; the SQL states them as of 2025-01-01 UTC.

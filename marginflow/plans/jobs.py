@@ -16,12 +16,15 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from marginflow.config import DEFAULT_HALO_LAGS, DEFAULT_TAX_RATE
-from marginflow.operators import audits, finance, halo, marketing, quality, staging
+from marginflow.operators import audits, finance, halo, marketing, quality, settlements, staging
 from marginflow.plans.pipeline import (
+    PNL_INSIGHT_COLUMNS,
+    PNL_ORDER_COLUMNS,
     CleanViews,
     clean_views,
     daily_pnl_from,
     daily_pnl_from_raw,
+    deduplicated_feeds,
     load_feeds,
     valid_feeds,
 )
@@ -83,6 +86,27 @@ def pnl_build(
     return monthly
 
 
+def profit_build(
+    spark: SparkSession, root: str, out_dir: str | None = None, tax_rate: Decimal = DEFAULT_TAX_RATE
+) -> DataFrame:
+    """Raw feeds of both platforms to a stored daily profit table.
+
+    Counts each order, shipment line, payout line and ad-day once. Malformed JSON in a row it uses
+    stops the job. Returns the stored table.
+    """
+    raw = load_feeds(spark, root)
+    checked = ChainMap({"ad_insights": staging.checked_actions(raw["ad_insights"])}, raw)
+    feeds = deduplicated_feeds(checked, PNL_ORDER_COLUMNS, PNL_INSIGHT_COLUMNS)
+    profit = settlements.daily_profit(
+        daily_pnl_from_raw(feeds, tax_rate),
+        raw["marketplace_shipments"],
+        raw["marketplace_settlements"],
+        raw["marketplace_sku_costs"],
+        tax_rate,
+    )
+    return publish_table(finance.sort_daily(profit), f"{_out(spark, 'profit_build', root, out_dir)}/daily_profit")
+
+
 def marketing_build(
     spark: SparkSession,
     root: str,

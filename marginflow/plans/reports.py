@@ -9,13 +9,15 @@ time is now, unless given.
 
 from __future__ import annotations
 
+from collections import ChainMap
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginflow.config import DEFAULT_HALO_LAGS, DEFAULT_TAX_RATE
-from marginflow.operators import audits, dedup, finance, forecast, halo, marketing, marketplace, products, settlements, staging
+from marginflow.config import DEFAULT_HALO_LAGS, DEFAULT_TAX_RATE, DEFAULT_UTC_OFFSET_HOURS
+from marginflow.functions.expressions import local_date
+from marginflow.operators import audits, dedup, finance, forecast, halo, marketing, marketplace, month_close, products, settlements, staging
 from marginflow.plans.pipeline import (
     clean_views,
     daily_pnl_from_raw,
@@ -24,6 +26,7 @@ from marginflow.plans.pipeline import (
     deduplicated_feeds,
     load_feeds,
 )
+from marginflow.schemas import SKU_COSTS
 
 # --- cleaned views ---------------------------------------------------------------
 
@@ -108,6 +111,28 @@ def contribution_margin_monthly(spark: SparkSession, root: str, tax_rate: Decima
     return finance.contribution_margin_monthly(daily_pnl(spark, root, tax_rate))
 
 
+def month_close_drift(spark: SparkSession, root: str, close_days: int = month_close.DEFAULT_CLOSE_DAYS) -> DataFrame:
+    """How far each month's P&L has moved since its close, by late rows, new order versions and restated ads."""
+    raw = load_feeds(spark, root)
+    # No measure here needs the cost of goods, so order lines stay unread.
+    orders = raw["shop_orders"].withColumn("line_items", F.lit(None).cast("string"))
+    feeds = ChainMap({"shop_orders": orders, "sku_costs": spark.createDataFrame([], SKU_COSTS)}, raw)
+
+    def closed(name: str, time: str) -> DataFrame:
+        return month_close.loaded_by_close(raw[name], local_date(time, DEFAULT_UTC_OFFSET_HOURS), close_days)
+
+    early = {
+        "shop_orders": month_close.orders_at_close(orders, PNL_ORDER_COLUMNS, close_days),
+        "shop_refunds": closed("shop_refunds", "created_at"),
+        "marketplace_shipments": dedup.shipments_dedup(closed("marketplace_shipments", "purchase_date")),
+        "ad_insights": dedup.insights_latest_restatement(
+            month_close.loaded_by_close(raw["ad_insights"], F.col("date_start"), close_days), PNL_INSIGHT_COLUMNS
+        ),
+    }
+    at_close = daily_pnl_from_raw(ChainMap(early, feeds))
+    return month_close.month_close_drift(at_close, daily_pnl_from_raw(deduplicated_feeds(feeds, PNL_ORDER_COLUMNS, PNL_INSIGHT_COLUMNS)))
+
+
 # --- marketing -------------------------------------------------------------------
 
 

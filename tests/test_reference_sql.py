@@ -12,6 +12,7 @@ DATASETS = ("sf0.01", "odd")
 
 RUNNERS = {
     "pnl_build": jobs.pnl_build,
+    "profit_build": jobs.profit_build,
     "marketing_build": jobs.marketing_build,
     "report_tests": jobs.report_tests,
     "pnl_reconciliation": jobs.pnl_reconciliation,

@@ -37,3 +37,10 @@ def frame(spark, name: str, rows: list[dict]):
         assert not unknown, unknown
     data = [tuple(row.get(f.name) for f in schema.fields) for row in rows]
     return spark.createDataFrame(data, schema)
+
+
+def write_feeds(spark, folder: str, **feeds: list[dict]) -> str:
+    """Store all raw feeds, those not named without rows; returns their folder."""
+    for name in RAW_SCHEMAS:
+        frame(spark, name, feeds.get(name, [])).write.parquet(f"{folder}/feeds/{name}.parquet")
+    return f"{folder}/feeds"

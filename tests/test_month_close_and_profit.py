@@ -5,14 +5,7 @@ from __future__ import annotations
 import json
 
 from marginflow.plans import jobs, reports
-from marginflow.sources.raw import FEEDS
-from tests.rows import actions_json, d, frame, lines_json, money, ts
-
-
-def written(spark, scratch: str, **feeds: list[dict]) -> str:
-    for name in FEEDS:
-        frame(spark, name, feeds.get(name, [])).write.parquet(f"{scratch}/feeds/{name}.parquet")
-    return f"{scratch}/feeds"
+from tests.rows import actions_json, d, lines_json, money, ts, write_feeds
 
 
 def order(id: int, day: str | None, price, updated: str, loaded: str, **more) -> dict:
@@ -22,7 +15,7 @@ def order(id: int, day: str | None, price, updated: str, loaded: str, **more) ->
 
 
 def test_month_close_keeps_what_was_known_then(spark, scratch):
-    root = written(
+    root = write_feeds(
         spark, scratch,
         shop_orders=[
             order(1, "2024-01-10", 100, "2024-01-10", "2024-01-11"),
@@ -51,7 +44,7 @@ def test_daily_profit_fills_the_marketplace_costs(spark, scratch):
     line = dict(amazon_order_id="o", shipment_item_id="s", sku="M", quantity_shipped=2, item_price=money(348),
                 purchase_date=ts("2024-01-02 12:00:00"), _airbyte_extracted_at=ts("2024-01-03 00:00:00"))
     fee = payout(1, "2024-01-02", "Order", "ItemFees", -20)
-    root = written(
+    root = write_feeds(
         spark, scratch,
         shop_orders=[order(1, "2024-01-02", 116, "2024-01-02", "2024-01-03")],
         marketplace_shipments=[line, line, dict(line, shipment_item_id="t", purchase_date=None, sku="m", item_price=money(0))],

@@ -5,10 +5,8 @@ which a pair stands in the text. Two texts share many of these pairs only if the
 long stretches in the same order, so likeness follows edit distance rather than vocabulary.
 
 Repeated k-mers are told apart by numbering their occurrences. One hash function serves all
-pairs: its top bits deal the numbered k-mers into ``BINS`` bins, and each bin contributes its
-two smallest members. Long texts are first thinned to about ``SAMPLE`` k-mers by a threshold
-on the k-mer hash, which texts of similar length share, so the cost of a fingerprint beyond
-splitting the text into words does not grow with its length.
+pairs: its top bits deal the numbered k-mers of the whole text into ``BINS`` bins, and each bin
+contributes its two smallest members.
 """
 
 from __future__ import annotations
@@ -19,7 +17,6 @@ from marginflow.llm.text import bind, hashed_shingles, packed, split_words, stor
 
 K = 2
 BINS = 64
-SAMPLE = 256
 
 
 def _numbered(ordered: Column) -> Column:
@@ -58,7 +55,7 @@ def _pairs(ordered: Column, bins: int) -> Column:
     return F.filter(F.transform(ordered, pair), lambda h: h.isNotNull())
 
 
-def order_minhash(text: Column, k: int = K, bins: int = BINS, sample: int = SAMPLE) -> Column:
+def order_minhash(text: Column, k: int = K, bins: int = BINS) -> Column:
     """Fingerprint of a text: up to ``bins`` 32-bit hashes, equal for equal texts.
 
     Texts below ``k`` words count as one k-mer; NULL and texts without a word give an empty array.
@@ -68,11 +65,7 @@ def order_minhash(text: Column, k: int = K, bins: int = BINS, sample: int = SAMP
         raise ValueError("bins must be a power of two")
 
     def sketch(hashes: Column) -> Column:
-        # Of all possible k-mers, keep the share sample/n whose hash is smallest; text order stays.
-        limit = F.lit(2.0**64 * sample) / F.size(hashes) - F.lit(2.0**63)
-        thinned = F.when(F.size(hashes) <= sample, hashes).otherwise(F.filter(hashes, lambda h: h < limit))
-        numbered = bind(thinned, number)
-        return bind(F.sort_array(numbered), lambda ordered: _pairs(ordered, bins))
+        return bind(F.sort_array(number(hashes)), lambda ordered: _pairs(ordered, bins))
 
     def number(hashes: Column) -> Column:
         once = F.transform(hashes, lambda h, p: F.struct(F.xxhash64(h, F.lit(0)).alias("g"), p.alias("p")))

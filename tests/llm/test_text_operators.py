@@ -106,6 +106,13 @@ def test_fingerprints_follow_edits(spark):
     assert near[5:8] == [0, 0, 0]
 
 
+def test_long_repetitive_texts_keep_their_fingerprints(spark):
+    made = [" ".join(f"{name}{i % 3}" for i in range(3000)) for name in "abcdefgh"]
+    prints = [r.f for r in frame(spark, made).select(fingerprints.order_minhash(F.col("text")).alias("f")).collect()]
+    assert all(len(f) == fingerprints.BINS for f in prints)
+    assert all(not set(f) & set(g) for i, f in enumerate(prints) for g in prints[:i])
+
+
 @pytest.mark.parametrize("keys", [[5], [1, 2, 3], [0, 9, 10, 11, 35, 36, 70], []])
 def test_next_row_is_found_across_ranges(spark, keys):
     rows = spark.createDataFrame([(k, f"t{k}") for k in keys], "doc_id bigint, text string")

@@ -5,22 +5,28 @@ time ``floor(j / w)`` and is due at ``ceil((j + 1) / w)``; each slot takes the r
 that is due first. At any point of the order, every source is then less than one block from
 its exact share.
 
-Weights are rounded to whole shares of a cycle of slots, so one cycle's schedule, a small
-table, repeats for ever. Finding a row's place takes its number within the source, which
-comes from counts per bucket of the source, not from a sort of the whole source.
+The schedule is made from the number of rows per source and the exact weights, in stretches that
+each go on from the state in which the one before ended, so errors do not add up. Finding a row's
+place takes its number within the source, which comes from counts per bucket of the source, not
+from a sort of the whole source.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from fractions import Fraction
+from functools import reduce
+from itertools import islice
+from math import lcm
 
-from pyspark.sql import DataFrame, Window, functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from marginflow.llm.text import packed, stored
 
 BLOCK_ROWS = 16
-CYCLE = 1000
+CYCLE = 250_000
 
 
 def tempered_weights(docs: DataFrame, source: str = "source", power: float = 0.7) -> dict[str | None, float]:
@@ -33,40 +39,49 @@ def tempered_weights(docs: DataFrame, source: str = "source", power: float = 0.7
     return {r[0]: r["count"] ** power / total for r in counts}
 
 
-def slot_quotas(weights: Mapping[str | None, float], cycle: int = CYCLE) -> dict[str | None, int]:
-    """Whole slots per cycle for each source, at least one, by largest remainder.
+def exact_shares(weights: Mapping[str | None, float]) -> dict[str | None, int]:
+    """Whole numbers in exact proportion to ``weights``; a weight of 0 counts as the smallest positive one."""
+    if not weights or min(weights.values()) < 0:
+        raise ValueError("weights must be non-negative, for one source at least")
+    least = min([w for w in weights.values() if w > 0], default=1)
+    exact = {s: Fraction(w or least) for s, w in weights.items()}
+    unit = lcm(*[w.denominator for w in exact.values()])
+    return {s: int(w * unit) for s, w in exact.items()}
 
-    The cycle grows with the number of sources so that rounding stays small.
-    """
-    if not weights or min(weights.values()) < 0 or sum(weights.values()) <= 0:
-        raise ValueError("weights must be non-negative, with a positive sum")
-    cycle = max(cycle, 20 * len(weights))
-    spare, total = cycle - len(weights), sum(weights.values())
-    exact = {s: spare * w / total for s, w in weights.items()}
-    quotas = {s: 1 + int(x) for s, x in exact.items()}
-    rest = sorted(weights, key=lambda s: (int(exact[s]) - exact[s], str(s)))
-    for s in rest[: cycle - sum(quotas.values())]:
-        quotas[s] += 1
-    return quotas
-
-
-def cycle_schedule(quotas: Mapping[str | None, int]) -> list[tuple[str | None, int, int]]:
-    """``(source, block, slot)`` for one cycle: earliest deadline first among released blocks."""
-    cycle = sum(quotas.values())
-    order = sorted(quotas, key=lambda s: (-quotas[s], str(s)))
-    released: dict[int, list[tuple[int, int, int]]] = {}
-    for rank, s in enumerate(order):
-        for j in range(quotas[s]):
-            due = -(-(j + 1) * cycle // quotas[s])
-            released.setdefault(j * cycle // quotas[s], []).append((due, rank, j))
+
+def fair_schedule(blocks: Mapping[str | None, int], weights: Mapping[str | None, float]) -> Iterator[tuple[str | None, int]]:
+    """``(source, block)`` in order, for ``blocks`` per source: earliest deadline first among released blocks."""
+    shares = exact_shares(weights)
+    total = sum(shares.values())
+    order = sorted((s for s in blocks if blocks[s]), key=lambda s: (-shares[s], str(s)))
+    waiting = [(0, rank, 0) for rank in range(len(order))]  # the next block of each source, by release
     ready: list[tuple[int, int, int]] = []
-    plan = []
-    for slot in range(cycle):
-        for block in released.get(slot, ()):
-            heapq.heappush(ready, block)
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            _, rank, j = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(j + 1) * total // shares[order[rank]]), rank, j))
         _, rank, j = heapq.heappop(ready)
-        plan.append((order[rank], j, slot))
-    return plan
+        yield order[rank], j
+        slot += 1
+        if j + 1 < blocks[order[rank]]:
+            heapq.heappush(waiting, ((j + 1) * total // shares[order[rank]], rank, j + 1))
+
+
+def _slots(spark: SparkSession, blocks: Mapping[str | None, int], weights: Mapping[str | None, float], cycle: int) -> DataFrame:
+    """``(rank, block, slot)`` of every block, ``rank`` being the source's place in ``blocks``; ``cycle`` slots at a time."""
+    ranks, schedule, parts = {s: i for i, s in enumerate(blocks)}, fair_schedule(blocks, weights), []
+    while stretch := list(islice(schedule, cycle)):
+        first = len(parts) * cycle
+        columns = {
+            "rank": pa.array([ranks[s] for s, _ in stretch], pa.int32()),
+            "block": pa.array([j for _, j in stretch], pa.int64()),
+            "slot": pa.array(range(first, first + len(stretch)), pa.int64()),
+        }
+        parts.append(stored(spark.createDataFrame(pa.table(columns))))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def mix_sources(
@@ -82,11 +97,12 @@ def mix_sources(
 
     Adds ``mix_slot``, the slot of the row's block, and ``mix_row``, its place in the block. The
     result is partitioned and sorted by them, so that files written from it, read in order, follow
-    the mix. No row is dropped or repeated: when a source runs out, its slots stay empty and the
-    others close up, keeping their shares among themselves. Within a source, rows come in a random
+    the mix. No row is dropped or repeated: when a source runs out, the others close up, keeping
+    their shares among themselves. Within a source, rows come in a random
     but repeatable order by hash of ``key``.
 
-    NULL is a source of its own. A source without a weight gets the smallest positive weight.
+    NULL is a source of its own. A source without a weight, or with 0, gets the smallest positive
+    weight. The schedule is made on the driver, ``cycle`` blocks at a time to bound its memory.
     Repeated rows are all kept. Columns named ``mix_slot`` or ``mix_row`` are replaced. An empty
     table stays empty.
     """
@@ -97,39 +113,33 @@ def mix_sources(
 
     # Rows of a source before each of its buckets: one short row per source and bucket.
     counts = stored(rows.groupBy("source", "bucket").count())
-    before = counts.select(
-        F.col("source").alias("_source"),
-        F.col("bucket").alias("_bucket"),
-        (F.sum("count").over(Window.partitionBy("source").orderBy("bucket")) - F.col("count")).alias("before"),
-    )
-
-    present = [r[0] for r in counts.select("source").distinct().collect()]
-    if not present:
+    totals = {r[0]: r[1] for r in counts.groupBy("source").agg(F.sum("count")).collect()}
+    if not totals:
         return docs.withColumns({"mix_slot": F.lit(None).cast("long"), "mix_row": F.lit(None).cast("long")})
+    before = counts.withColumn("before", F.sum("count").over(Window.partitionBy("source").orderBy("bucket")) - F.col("count"))
+
     least = min([w for w in weights.values() if w > 0], default=1.0)
-    quotas = slot_quotas({s: weights.get(s, least) for s in present}, cycle)
-    plan = [(s, j, slot, quotas[s]) for s, j, slot in cycle_schedule(quotas)]
+    blocks = {s: -(-n // block_rows) for s, n in totals.items()}
+    slots = _slots(docs.sparkSession, blocks, {s: weights.get(s, least) for s in blocks}, cycle)
     kind = docs.schema[source].dataType.simpleString()
-    # One row per slot of the cycle.
-    schedule = docs.sparkSession.createDataFrame(plan, f"_of {kind}, block bigint, slot bigint, quota bigint")
-    shares = schedule.groupBy("_of").agg(F.first("quota").alias("quota")).withColumnRenamed("_of", "_sharer")
+    ranks = docs.sparkSession.createDataFrame([(s, i) for i, s in enumerate(blocks)], f"_of {kind}, rank int")
+
+    # The slots of the blocks that each bucket has rows of, in order.
+    first, last = F.floor(F.col("before") / block_rows), F.floor((F.col("before") + F.col("count") - 1) / block_rows)
+    places = stored(
+        before.join(F.broadcast(ranks), F.col("source").eqNullSafe(F.col("_of")))
+        .select("rank", F.col("source").alias("_source"), F.col("bucket").alias("_bucket"), "before", F.explode(F.sequence(first, last)).alias("block"))
+        .join(slots, ["rank", "block"])
+        .groupBy("_source", "_bucket", "before")
+        .agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+    )
 
     within = Window.partitionBy("source", "bucket").orderBy("order", "key")
-    numbered = (
+    n = F.col("n") + F.col("before")
+    nth = F.floor(n / block_rows) - F.floor(F.col("before") / block_rows)
+    placed = (
         rows.withColumn("n", F.row_number().over(within) - 1)
-        .join(before, F.col("source").eqNullSafe(F.col("_source")) & (F.col("bucket") == F.col("_bucket")))
-        .withColumn("n", F.col("n") + F.col("before"))
-        .join(F.broadcast(shares), F.col("source").eqNullSafe(F.col("_sharer")))
-        .withColumn("turn", F.floor(F.col("n") / block_rows))
-        .withColumn("cycle", F.floor(F.col("turn") / F.col("quota")))
-        .withColumn("place", F.col("turn") % F.col("quota"))
-        .drop("quota")
-    )
-    placed = numbered.join(
-        F.broadcast(schedule), F.col("source").eqNullSafe(F.col("_of")) & (F.col("place") == F.col("block"))
-    ).select(
-        "row.*",
-        (F.col("cycle") * len(plan) + F.col("slot")).alias("mix_slot"),
-        (F.col("n") % block_rows).alias("mix_row"),
+        .join(places, F.col("source").eqNullSafe(F.col("_source")) & (F.col("bucket") == F.col("_bucket")))
+        .select("row.*", F.get("slots", nth.cast("int")).alias("mix_slot"), (n % block_rows).alias("mix_row"))
     )
     return placed.repartitionByRange("mix_slot").sortWithinPartitions("mix_slot", "mix_row")

@@ -88,15 +88,27 @@ def test_near_copies_match_brute_force(spark):
     assert near_dedup.near_duplicates(frame(spark, [])).count() == 0
 
 
-def test_sources_stay_within_one_block_of_their_share():
-    weights = {"a": 0.5, "b": 0.31, "c": 0.15, None: 0.04}
-    quotas = mixing.slot_quotas(weights, 100)
-    assert sum(quotas.values()) == 100
-    seen = dict.fromkeys(quotas, 0)
-    for source, block, slot in mixing.cycle_schedule(quotas):
-        assert block == seen[source]
-        seen[source] += 1
-        assert all(abs(seen[s] - (slot + 1) * quotas[s] / 100) < 1 for s in quotas)
+def test_sources_stay_within_one_block_of_their_weight():
+    hot = {"hot": (1 / 3) ** 0.7, **{f"s{i}": (2 / 57) ** 0.7 for i in range(19)}}
+    for weights in ({"a": 50, "b": 31, "c": 15, None: 4}, hot):
+        total, seen = sum(weights.values()), dict.fromkeys(weights, 0)
+        blocks = {s: int(50_000 * w / total) for s, w in weights.items()}
+        for slot, (source, block) in enumerate(mixing.fair_schedule(blocks, weights)):
+            assert block == seen[source]
+            seen[source] += 1
+            if slot < 49_000:
+                assert all(abs(seen[s] * total - (slot + 1) * w) < total for s, w in weights.items())
+        assert seen == blocks
+
+
+def test_mixed_rows_follow_the_weights(spark):
+    weights = {"a": 0.6180339, "b": 0.3, None: 0.0819661}
+    rows = [(i, "t", "a" if i % 100 < 62 else "b" if i % 100 < 92 else None, "", 1) for i in range(6000)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, DOCS), weights, block_rows=1, cycle=1000, bucket_rows=500).collect()
+    seen = dict.fromkeys(weights, 0)
+    for place, row in enumerate(got[:5800]):
+        seen[row.source] += 1
+        assert row.mix_slot == place and all(abs(seen[s] - (place + 1) * w) < 1 for s, w in weights.items())
 
 
 def test_mixing_keeps_every_row(spark):

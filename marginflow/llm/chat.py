@@ -154,13 +154,15 @@ def format_chats(messages: DataFrame, conv: str = "conv_id", turn: str = "turn",
     Messages are taken by ``turn``, those without one first; equal turns by role and text. Exact
     repeats of a message in the same turn are dropped, as they come from repeated loads. Role names
     are trimmed and lower-cased; a NULL or unknown role costs a relabel. NULL texts are empty.
-    Messages without a conversation key form one conversation. Other columns are not read.
+    Each message without a conversation key is a conversation of its own, repeats included, as nothing
+    tells which belong together; its ``part`` is its turn number, or -1. Other columns are not read.
     """
     kind = messages.schema[conv].dataType.simpleString()
     part = F.coalesce(F.floor(F.col(turn) / part_turns), F.lit(-1)).cast("long")
     message = F.struct(F.col(turn).alias("turn"), F.lower(F.trim("role")).alias("role"), F.col("text").alias("text"))
     parts = stored(
-        messages.select(F.col(conv).alias("conv"), part.alias("part"), message.alias("m"))
+        messages.where(F.col(conv).isNotNull())
+        .select(F.col(conv).alias("conv"), part.alias("part"), message.alias("m"))
         .distinct()
         .groupBy("conv", "part")
         .agg(F.sort_array(F.collect_list("m")).alias("messages"))
@@ -171,5 +173,14 @@ def format_chats(messages: DataFrame, conv: str = "conv_id", turn: str = "turn",
     states = chains.mapInArrow(
         _chained, f"conv {kind}, states array<struct<part:bigint,first:boolean,last:boolean,begin:string,end:string>>"
     ).select(F.col("conv").alias("_conv"), F.inline("states"))
-    placed = parts.join(states.withColumnRenamed("part", "_part"), F.col("conv").eqNullSafe(F.col("_conv")) & (F.col("part") == F.col("_part")))
-    return placed.drop("_conv", "_part").mapInArrow(_rendered, f"conv {kind}, {RENDERED}").withColumnRenamed("conv", conv)
+    placed = parts.join(states.withColumnRenamed("part", "_part"), (F.col("conv") == F.col("_conv")) & (F.col("part") == F.col("_part")))
+    alone = messages.where(F.col(conv).isNull()).select(
+        F.col(conv).alias("conv"),
+        F.coalesce(F.col(turn), F.lit(-1)).cast("long").alias("part"),
+        F.array(message).alias("messages"),
+        F.lit(True).alias("first"),
+        F.lit(True).alias("last"),
+        F.lit(START).alias("begin"),
+        F.lit(None).cast("string").alias("end"),
+    )
+    return placed.drop("_conv", "_part").unionByName(alone).mapInArrow(_rendered, f"conv {kind}, {RENDERED}").withColumnRenamed("conv", conv)

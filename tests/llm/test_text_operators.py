@@ -151,3 +151,14 @@ def test_long_conversations_are_repaired_in_parts(spark):
     assert {c: cost for c, (_, cost) in one.items()} == {c: cost for c, (_, cost) in many.items()}
     assert all(re.findall(r"m\d+", one[c][0]) == re.findall(r"m\d+", many[c][0]) == [f"m{t}" for t in range(20)] for c in (1, 2, None))
     assert chat.format_chats(messages.limit(0)).count() == 0
+
+
+def test_messages_without_a_conversation_stay_apart(spark):
+    # Made-up chat turns; the first message is there three times.
+    rows = [(None, 0, "user", "hello")] * 3 + [(None, 1, "assistant", "hi"), (None, None, "user", None), (7, 0, "user", "hello")]
+    found = chat.format_chats(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")).collect()
+    hello = "<|user|>\nhello<|end|>\n"
+    assert sorted((r.part, r.text) for r in found if r.conv_id is None) == [
+        (-1, "<|user|>\n<|end|>\n"), (0, hello), (0, hello), (0, hello), (1, "<|system|>\nhi<|end|>\n"),
+    ]
+    assert [r.text for r in found if r.conv_id == 7] == [hello]

@@ -13,7 +13,7 @@ from marginflow.llm.line_dedup import add_documents, drop_repeated_lines, empty_
 from marginflow.llm.mixing import mix_sources, tempered_weights
 from marginflow.llm.near_dedup import near_duplicates
 from marginflow.llm.quality_ranking import CUT_SCORE, quality_score, train_quality
-from marginflow.llm.text import stored
+from marginflow.llm.text import in_file_order, stored
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +43,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with their token ids."""
-    return encode_documents(docs, read_ranks())
+    """All documents with their token ids, in the order in which the mix was written."""
+    return encode_documents(in_file_order(docs), read_ranks())
 
 
 STAGES = [

@@ -6,6 +6,7 @@ import string
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, functions as F
 
 from marginflow.session import shared_dir
@@ -75,3 +76,17 @@ def stored(frame: DataFrame) -> DataFrame:
     path = f"{shared_dir(spark)}/marginflow-llm/{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def in_file_order(frame: DataFrame) -> DataFrame:
+    """Rows of a table read from files, in the order of the file names and of the rows in each file.
+
+    Spark deals files to tasks by size, so a table that was written in order is read out of order.
+    A frame that does not come from files is returned as it is.
+    """
+    try:
+        file = frame.metadataColumn("_metadata")
+        placed = frame.select(F.struct(*[F.col(f"`{c}`") for c in frame.columns]).alias("row"), file["file_name"].alias("file"), file["row_index"].alias("at"))
+    except AnalysisException:
+        return frame
+    return placed.repartitionByRange("file", "at").sortWithinPartitions("file", "at").select("row.*")

@@ -46,6 +46,20 @@ def test_pipeline_keeps_one_of_each_text(spark, folder):
     assert all(texts[i] == before[i] for i in (None, 1, 4, 6, 7, 8, 9, 11)) and texts[2] == ""
 
 
+def test_tokens_follow_the_order_of_the_mix(spark, scratch):
+    sizes = [5, 900, 40, 1000, 300]  # rows of each file
+    ids = [i for i in range(5000) if i % 1000 < sizes[i // 1000]]
+    rows = spark.range(0, 5000, numPartitions=5).where(f"id % 1000 < array({','.join(map(str, sizes))})[int(id div 1000)]")
+    rows.selectExpr("id AS doc_id", "repeat(md5(cast(id AS string)), 5) AS text", "'f' AS file").write.parquet(f"{scratch}/mixed")
+    mixed = spark.read.parquet(f"{scratch}/mixed")
+    assert [r.doc_id for r in mixed.select("doc_id").collect()] != ids
+    tokens = corpus_pipeline.tokenize(spark, mixed, scratch)
+    assert tokens.columns == [*mixed.columns, "token_ids"]
+    assert [r.doc_id for r in tokens.select("doc_id").collect()] == ids
+    made = spark.createDataFrame([(1, "made in memory")], "doc_id bigint, text string")
+    assert corpus_pipeline.tokenize(spark, made, scratch).count() == 1
+
+
 @pytest.mark.parametrize("stage", [function for _, function in corpus_pipeline.STAGES[:-1]])
 def test_stages_keep_the_columns_and_take_empty_tables(spark, folder, stage):
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -32,7 +32,7 @@ def measures(text: str) -> np.ndarray:
     words = text.split()
     n = max(1, len(words))
     per_word = [counts[list(c)].sum() / n for c in BYTE_CLASSES]
-    upper = sum(w.isupper() for w in words[:: max(1, n // 200)]) / max(1, len(words[:: max(1, n // 200)]))
+    upper = sum(w.isupper() for w in words) / n
     variety = np.log(len(set(words)) + 1) - 0.8 * np.log(n + 1)
     return np.array([*np.log1p(np.multiply(per_word, 10)), upper, min(variety, 0), np.log1p(len(text) / n), np.log1p(len(words)) / 10])
 

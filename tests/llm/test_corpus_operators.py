@@ -155,6 +155,11 @@ def test_counterfactuals_take_the_blame_off_identity_terms():
     assert toxicity.fit(found[:3], np.zeros(3)).score(found[0]) < 0.5
 
 
+def test_upper_case_words_are_counted_over_the_whole_text():
+    style = quality_ranking.measures(" ".join(["word", "WORD", "word", "word"] * 150))
+    assert np.isclose(style[len(quality_ranking.BYTE_CLASSES)], 0.25)
+
+
 def test_quality_ranking_separates_held_out_texts(spark):
     rng = random.Random(6)
 

@@ -11,12 +11,13 @@ The filters take about two bytes a line, so a shard's filter is read instead of
 to see that a line is not repeated, which holds for most lines; only possible hits are looked
 up exactly. Unlike a Bloom filter, a cuckoo filter can forget: removing documents lowers the
 counts, takes lines that are no longer repeated out of the filters, and so brings their text
-back. Only shards that an update touches get a new filter.
+back. Only shards that an update touches get a new filter. The number of shards grows with the
+lines, so that a shard stays small enough for one task.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -109,9 +110,12 @@ def _references(docs: DataFrame, key: str, text: str, min_chars: int) -> DataFra
     return docs.where(F.col(key).isNotNull()).select(F.explode(lines).alias("line"), F.col(key).alias("doc_id"))
 
 
+def _shard(n_shards: int) -> Column:
+    return F.pmod(F.xxhash64("line"), F.lit(n_shards)).cast("int")
+
+
 def _count(references: DataFrame, n_shards: int) -> DataFrame:
-    shard = F.pmod(F.xxhash64("line"), F.lit(n_shards)).cast("int")
-    return references.groupBy("line").agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_doc")).withColumn("shard", shard)
+    return references.groupBy("line").agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_doc")).withColumn("shard", _shard(n_shards))
 
 
 def _hashes(lines: pd.Series) -> np.ndarray:
@@ -150,6 +154,12 @@ def _updated(index: LineIndex, references: DataFrame, touched: DataFrame) -> Lin
     fresh = _count(references, index.n_shards).join(touched, "line", "left_semi")
     same = index.counts.join(touched, "line", "left_anti")
     counts = stored(same.unionByName(fresh.select(*index.counts.columns)))
+    n_lines, n_shards = counts.count(), index.n_shards
+    while n_lines > n_shards * SHARD_LINES:
+        n_shards *= 2
+    if n_shards > index.n_shards:  # Deal all lines anew and build all filters from them.
+        counts = counts.withColumn("shard", _shard(n_shards))
+        index = replace(index, counts=index.counts.limit(0), filters=index.filters.limit(0), n_shards=n_shards)
     was, now = index.counts.where("n_docs > 1"), counts.where("n_docs > 1")
     changes = (
         now.select("line", "shard", F.lit(1).alias("now"), F.lit(0).alias("was"))
@@ -164,7 +174,10 @@ def _updated(index: LineIndex, references: DataFrame, touched: DataFrame) -> Lin
 
 
 def empty_index(docs: DataFrame, n_shards: int = 64, key: str = "doc_id") -> LineIndex:
-    """An index without documents, for keys of the type in ``docs``. ``n_shards`` suits about 200,000 repeated lines each."""
+    """An index without documents, for keys of the type in ``docs``.
+
+    ``n_shards`` doubles as often as needed to keep shards at ``SHARD_LINES`` distinct lines on average.
+    """
     spark, kind = docs.sparkSession, docs.schema[key].dataType.simpleString()
     return LineIndex(
         spark.createDataFrame([], f"line binary, doc_id {kind}"),

@@ -49,6 +49,18 @@ def test_repeated_lines_go_and_come_back(spark):
     assert kept(docs.limit(0), line_dedup.empty_index(docs)) == {}
 
 
+def test_shards_grow_with_the_lines(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARD_LINES", 20)
+    rows = [(i, f"This line has number {i}\nThis line has number {i // 2 + 500}") for i in range(100)]
+    docs = frame(spark, rows)
+    index = line_dedup.empty_index(docs, n_shards=2)
+    for part, n_shards in ((docs.where("doc_id < 20"), 2), (docs.where("doc_id >= 20"), 8)):
+        index = line_dedup.add_documents(index, part)
+        assert index.n_shards == n_shards
+    assert index.counts.select("shard").distinct().count() == 8
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs, index).collect()} == lines_of(rows)
+
+
 def test_cuckoo_filter_forgets_only_what_is_removed():
     hashes = np.random.default_rng(3).integers(-(2**63), 2**63 - 1, 4000)
     state = line_dedup.CuckooFilter(2000)

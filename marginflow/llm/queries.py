@@ -14,7 +14,10 @@ from marginflow.llm.mixing import mix_sources, tempered_weights
 from marginflow.llm.near_dedup import near_duplicates
 from marginflow.llm.quality_ranking import CUT_SCORE, quality_score, train_quality
 from marginflow.llm.quality_rules import apply_quality_rules
+from marginflow.llm.text import new_folder
+from marginflow.llm.token_files import read_token_files, read_tokenizer, token_ids, write_token_files
 from marginflow.llm.toxicity import toxicity_score, train_toxicity
+from marginflow.llm.whitening import whiten
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -135,3 +138,38 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def chat_texts(spark: SparkSession, root: str) -> DataFrame:
     """All conversations with their turns in legal order, rendered as training texts."""
     return format_chats(spark.read.parquet(f"{root}/conversations.parquet"))
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place, length and checksum in the token files written from all documents."""
+    docs, path = read_documents(spark, root), new_folder(spark)
+    write_token_files(docs.select("doc_id", token_ids(spark, F.col("text"), read_tokenizer()).alias("token_ids")), path)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_bytes").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The whitened components of every embedding, one row each, with measures of the fit.
+
+    ``deviation`` is the exact squared distance from the mean, times the squared number of distinct
+    vectors, in grid cells; NULL if it does not fit a long.
+    """
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet").select("vec_id", "embedding")
+    rows, model, error = whiten(vectors)
+    n, sums, explained = (model.n, model.sums, model.variances / model.total_variance) if model else (0, [], [])
+
+    def add_square(total: Column, cell: Column) -> Column:
+        return F.try_add(total, F.try_multiply(cell, cell))
+
+    away = F.zip_with("cells", F.lit(sums).cast("array<bigint>"), lambda x, s: F.try_subtract(F.try_multiply(F.lit(n).cast("long"), x), s))
+    one_row_each = rows.select(
+        "vec_id", F.aggregate(away, F.lit(0).cast("long"), add_square).alias("deviation"), F.posexplode("whitened").alias("place", "whitened")
+    )
+    return one_row_each.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit([float(e) for e in explained]).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )

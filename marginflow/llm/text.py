@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from marginflow.session import shared_dir
 
@@ -66,6 +66,11 @@ def packed(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select(F.struct(*[F.col(f"`{c}`") for c in frame.columns]).alias("row"), *[c.alias(n) for n, c in columns.items()])
 
 
+def new_folder(spark: SparkSession) -> str:
+    """Path of a folder, not made yet, below the cluster's shared folder."""
+    return f"{shared_dir(spark)}/marginflow-llm/{uuid.uuid4().hex}"
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """Write an intermediate result to the cluster's shared folder and read it back.
 
@@ -73,7 +78,7 @@ def stored(frame: DataFrame) -> DataFrame:
     that it broadcasts the table only when it is small.
     """
     spark = frame.sparkSession
-    path = f"{shared_dir(spark)}/marginflow-llm/{uuid.uuid4().hex}"
+    path = new_folder(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

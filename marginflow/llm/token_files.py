@@ -6,7 +6,7 @@ lengths with one lookup in a table of 256 rows, and all numbers with array opera
 
 A set of token files is a folder with three tables, readable with or without Spark:
 
-- ``blocks``: stretches of whole documents, in order (``part``, then ``block``);
+- ``documents``: the packed ids of every document, in order (``part``, then ``before``);
 - ``parts``: per written part, the number of ids before it;
 - ``vocabulary``: the token id of every number.
 """
@@ -28,9 +28,8 @@ from marginflow.llm.text import stored
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
-BLOCK_IDS = 1 << 17
 
-BLOCKS = "part int, block int, before bigint, doc_ids array<bigint>, lengths array<bigint>, control binary, data binary"
+PACKED = "part int, before bigint, doc_id bigint, n_tokens bigint, control binary, data binary"
 PARTS = "part int, start bigint"
 VOCABULARY = "number int, token_id int"
 DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, token_bytes binary"
@@ -66,30 +65,57 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
 BEFORE_MARK = r"([A-Za-z0-9])([.,;:!?)\"#$%&*])"
 
 
-def tokenize(tokenizer: Tokenizer, texts: pa.Array, end_id: int | None = END_ID) -> pa.ListArray:
-    """Token ids of every text, each followed by ``end_id``; equal to encoding whole texts.
+STEP_BYTES = 4_000_000
+KNOWN_WORDS = 300_000
 
-    For tokenizers that split at white space and drop it: every distinct word of the batch is
-    encoded once, and its ids are looked up wherever it stands.
+
+class WordTokenizer:
+    """Token ids of texts, equal to encoding each in one go, for tokenizers that split at white space and drop it.
+
+    Every distinct word is encoded once, and its ids are looked up wherever it stands. At most about
+    ``KNOWN_WORDS`` words are remembered from one step to the next.
     """
-    spaced = pc.replace_substring_regex(pc.fill_null(texts, ""), BEFORE_MARK, r"\1 \2")
-    split = pc.ascii_split_whitespace(spaced)
-    words = split.flatten().dictionary_encode()
-    known = [np.asarray(e.ids, np.int32) for e in tokenizer.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)]
-    sizes = np.array([len(x) for x in known], np.int64)
-    table = np.concatenate([*known, np.zeros(0, np.int32)])
-
-    which = words.indices.to_numpy()
-    n = sizes[which]
-    ends = np.cumsum(n)
-    within = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - n, n)
-    ids = table[np.repeat((np.cumsum(sizes) - sizes)[which], n) + within]
-    words_before = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))]).astype(np.int64)
-    offsets = np.concatenate([[0], ends])[words_before]
-    if end_id is not None:
-        ids = np.insert(ids, offsets[1:], end_id)
-        offsets = offsets + np.arange(len(offsets))
-    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.astype(np.int32)))
+
+    def __init__(self, content: str, end_id: int | None = END_ID):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
+        self.tokenizer, self.end_id = Tokenizer.from_str(content), end_id
+        self.known: dict[str, np.ndarray] = {}
+
+    def _ids_of(self, words: list[str]) -> list[np.ndarray]:
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known, new = {}, words
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update((w, np.array(e.ids, np.uint16 if max(e.ids, default=0) < 1 << 16 else np.int32)) for w, e in zip(new, encoded))
+        return [self.known[w] for w in words]
+
+    def _step(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, BEFORE_MARK, r"\1 \2"))
+        words = split.flatten().dictionary_encode()
+        ids_of = self._ids_of(words.dictionary.to_pylist())
+        sizes = np.array([len(x) for x in ids_of], np.int64)
+        table = np.concatenate([*ids_of, np.zeros(0, np.uint16)])
+        which = words.indices.to_numpy()
+        n = sizes[which]
+        ends = np.cumsum(n)
+        # The place in the table of every id: its word's first place, then one further each.
+        places = np.arange(ends[-1] if len(ends) else 0) + np.repeat((np.cumsum(sizes) - sizes)[which] - ends + n, n)
+        ids = table[places].astype(np.int32)
+        words_before = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False), dtype=np.int64)
+        text_ends = np.concatenate([[0], ends])[words_before]
+        text_sizes = np.diff(text_ends, prepend=0)
+        if self.end_id is None:
+            return ids, text_sizes
+        return np.insert(ids, text_ends, self.end_id), text_sizes + 1
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        texts = pc.fill_null(texts, "")
+        step = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // STEP_BYTES
+        starts = np.flatnonzero(np.diff(step, prepend=-1))
+        parts = [self._step(texts[a:b]) for a, b in zip(starts, [*starts[1:], len(texts)])]
+        ids = np.concatenate([np.zeros(0, np.int32), *[ids for ids, _ in parts]])
+        offsets = np.cumsum(np.concatenate([[0], *[sizes for _, sizes in parts]]))
+        return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
 
 
 def read_tokenizer(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
@@ -103,10 +129,7 @@ def token_ids(spark: SparkSession, text: Column, tokenizer: str, end_id: int | N
     shared = spark.sparkContext.broadcast(tokenizer)  # the vocabulary, a few megabytes
 
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-        loaded = Tokenizer.from_str(shared.value)
-        for texts in batches:
-            yield tokenize(loaded, texts, end_id)
+        yield from map(WordTokenizer(shared.value, end_id), batches)
 
     encode_texts.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(encode_texts, "array<int>")(text)
@@ -129,45 +152,33 @@ def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(counts[seen])], ["token_id", "n"])
 
 
-def _blocks_of(numbers, block_ids: int):
-    """Pack a sorted partition of ``(doc_id, token_ids)`` into blocks of whole documents."""
+def _pack_with(numbers):
+    """Pack every document's ids; ``numbers`` holds the number of every token id."""
 
-    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, block, before = TaskContext.get().partitionId(), 0, 0
+    def pack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, sizes = _flat(batch.column(1))
             ends = np.cumsum(sizes)
-            cuts = np.flatnonzero(np.diff((ends - sizes) // block_ids, prepend=-1))
-            for first, last in zip(cuts, [*cuts[1:], len(sizes)]):
-                start, end = ends[first] - sizes[first], ends[last - 1]
-                row = {
-                    "part": part,
-                    "block": block,
-                    "before": before,
-                    "doc_ids": batch.column(0)[first:last].to_pylist(),
-                    "lengths": sizes[first:last],
-                }
-                row["control"], row["data"] = pack(numbers.value[ids[start:end]])
-                yield pa.RecordBatch.from_pylist([row], schema=BLOCK_SCHEMA)
-                block, before = block + 1, before + int(end - start)
-
-    return pack_partition
-
-
-BLOCK_SCHEMA = pa.schema(
-    [
-        ("part", pa.int32()),
-        ("block", pa.int32()),
-        ("before", pa.int64()),
-        ("doc_ids", pa.list_(pa.int64())),
-        ("lengths", pa.list_(pa.int64())),
-        ("control", pa.binary()),
-        ("data", pa.binary()),
-    ]
-)
-
-
-def write_token_files(tokens: DataFrame, path: str, key: str = "doc_id", ids: str = "token_ids", block_ids: int = BLOCK_IDS) -> None:
+            packed = [pack(numbers.value[ids[end - size : end]]) for end, size in zip(ends, sizes)]
+            control, data = (pa.array([p[side] for p in packed], pa.binary()) for side in (0, 1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), control, data], ["doc_id", "n_tokens", "control", "data"])
+
+    return pack_documents
+
+
+def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the part, and the number of ids before each document in it."""
+    part, before = TaskContext.get().partitionId(), 0
+    for batch in batches:
+        sizes = batch.column(1).to_numpy()
+        ends = before + np.cumsum(sizes)
+        parts = pa.array(np.full(len(sizes), part, np.int32))
+        names = ["part", "before", *batch.schema.names]
+        yield pa.RecordBatch.from_arrays([parts, pa.array(ends - sizes), *batch.columns], names)
+        before = int(ends[-1]) if len(ends) else before
+
+
+def write_token_files(tokens: DataFrame, path: str, key: str = "doc_id", ids: str = "token_ids") -> None:
     """Write the ids of all documents to the new folder ``path``, in ascending order of ``key``.
 
     ``key`` is an integer, ``ids`` an array of non-negative ints (NULL: none); other columns are not
@@ -183,27 +194,22 @@ def write_token_files(tokens: DataFrame, path: str, key: str = "doc_id", ids: st
 
     numbers = np.zeros(max(by_count, default=0) + 1, np.uint32)
     numbers[by_count] = np.arange(len(by_count))
-    shared = spark.sparkContext.broadcast(numbers)
-    # The row number lets rows that share a key, or have none, go to several tasks.
+    pack_documents = _pack_with(spark.sparkContext.broadcast(numbers))
+    # Packed before the shuffle, which halves it. The row number lets rows that share a key, or have none, go to several tasks.
     in_order = (
-        rows.withColumn("row", F.monotonically_increasing_id())
+        rows.mapInArrow(pack_documents, "doc_id bigint, n_tokens bigint, control binary, data binary")
+        .withColumn("row", F.monotonically_increasing_id())
         .repartitionByRange("doc_id", "row")
         .sortWithinPartitions("doc_id", "row")
-        .select("doc_id", "token_ids")
+        .drop("row")
     )
-    in_order.mapInArrow(_blocks_of(shared, block_ids), BLOCKS).write.parquet(f"{path}/blocks")
+    in_order.mapInArrow(_place, PACKED).write.parquet(f"{path}/documents")
 
-    size = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, n: total + n)
-    written = spark.read.schema(BLOCKS).parquet(f"{path}/blocks").groupBy("part").agg(F.sum(size).alias("n")).orderBy("part").collect()
+    written = spark.read.schema(PACKED).parquet(f"{path}/documents").groupBy("part").agg(F.sum("n_tokens").alias("n")).orderBy("part").collect()
     starts = accumulate((r.n for r in written), initial=0)
     spark.createDataFrame([(r.part, start) for r, start in zip(written, starts)], PARTS).coalesce(1).write.parquet(f"{path}/parts")
 
 
-def unpack_block(control: bytes, data: bytes, n: int, vocabulary: np.ndarray) -> np.ndarray:
-    """Token ids of a block; ``vocabulary`` holds the token id of every number."""
-    return vocabulary[unpack(control, data, n)] if n else np.zeros(0, np.uint32)
-
-
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``(doc_id, start, n_tokens, token_bytes)`` of every document in a folder of token files.
 
@@ -214,17 +220,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     vocabulary = spark.sparkContext.broadcast(np.array([r.token_id for r in numbered], "<u4"))
     starts = spark.sparkContext.broadcast({r.part: r.start for r in spark.read.schema(PARTS).parquet(f"{path}/parts").collect()})
 
-    def unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unpack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                part, _, before, doc_ids, lengths, control, data = (column[i] for column in batch.columns)
-                sizes = lengths.values.to_numpy(zero_copy_only=False)
-                ends = np.concatenate([[0], np.cumsum(sizes)])
-                ids = unpack_block(control.as_py(), data.as_py(), int(ends[-1]), vocabulary.value)
-                texts = pa.Array.from_buffers(
-                    pa.binary(), len(sizes), [None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(ids)]
-                )
-                start = pa.array(starts.value[part.as_py()] + before.as_py() + ends[:-1])
-                yield pa.RecordBatch.from_arrays([doc_ids.values, start, pa.array(sizes), texts], ["doc_id", "start", "n_tokens", "token_bytes"])
-
-    return spark.read.schema(BLOCKS).parquet(f"{path}/blocks").mapInArrow(unpack_blocks, DOCUMENTS)
+            part, before, doc_ids, sizes, control, data = batch.columns
+            packed = zip(control, data, sizes.to_numpy())
+            ids = [vocabulary.value[unpack(c.as_py(), d.as_py(), n)].tobytes() if n else b"" for c, d, n in packed]
+            start = before.to_numpy() + np.array([starts.value[p] for p in part.to_numpy()], np.int64)
+            yield pa.RecordBatch.from_arrays([doc_ids, pa.array(start), sizes, pa.array(ids, pa.binary())], ["doc_id", "start", "n_tokens", "token_bytes"])
+
+    return spark.read.schema(PACKED).parquet(f"{path}/documents").mapInArrow(unpack_documents, DOCUMENTS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -29,12 +30,13 @@ def test_packed_numbers_come_back():
     assert len(token_files.pack(np.arange(256))[1]) == 256
 
 
-def test_files_hold_what_the_tokenizer_gives(spark, scratch):
+def test_files_hold_what_the_tokenizer_gives(spark, scratch, monkeypatch):
+    monkeypatch.setattr(token_files, "STEP_BYTES", 20)
     content = token_files.read_tokenizer()
     tokenizer = Tokenizer.from_str(content)
     docs = spark.createDataFrame(TEXTS, "doc_id bigint, text string").withColumn("start", F.lit("clash")).repartition(3)
     ids = token_files.token_ids(spark, F.col("text"), content)
-    token_files.write_token_files(docs.withColumn("token_ids", ids), f"{scratch}/ids", block_ids=50)
+    token_files.write_token_files(docs.withColumn("token_ids", ids), f"{scratch}/ids")
     found = token_files.read_token_files(spark, f"{scratch}/ids").orderBy("start").collect()
 
     assert [r.doc_id for r in found] == [None, 1, 3, 7, 9, 9, 12, 13]
@@ -50,3 +52,12 @@ def test_an_empty_table_gives_empty_files(spark, scratch):
     none = spark.createDataFrame([], "doc_id bigint, token_ids array<int>")
     token_files.write_token_files(none, f"{scratch}/ids")
     assert token_files.read_token_files(spark, f"{scratch}/ids").collect() == []
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(token_files, "STEP_BYTES", 10)
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", 3)
+    tokenizer = token_files.WordTokenizer(token_files.read_tokenizer(), end_id=None)
+    texts = ["one two three", "four one", "two two five six seven", "", "one"]
+    wanted = [tokenizer.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert tokenizer(pa.array(texts)).to_pylist() == wanted

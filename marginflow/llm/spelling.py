@@ -35,9 +35,12 @@ RATIO = 5
 SAMPLE_WORDS = 50_000
 CELL_WORDS = 20_000
 LEAF_WORDS = 32
+COMPARED = 100_000
 
 # Letters as axes: a to z, and six classes of all others. Joining letters can only bring words closer.
+# So does counting no further than MOST.
 AXES = 32
+MOST = 100
 AXIS = np.array([c - 97 if 97 <= c <= 122 else 26 + c % 6 for c in range(256)], np.int64)
 
 
@@ -49,7 +52,8 @@ def as_codes(words: np.ndarray, length: int) -> np.ndarray:
 def letter_counts(codes: np.ndarray) -> np.ndarray:
     """How often each axis' letters occur in every row."""
     rows = np.arange(len(codes))[:, None] * AXES
-    return np.bincount((rows + AXIS[codes]).ravel(), minlength=len(codes) * AXES).reshape(-1, AXES).astype(np.int32)
+    counts = np.bincount((rows + AXIS[codes]).ravel(), minlength=len(codes) * AXES).reshape(-1, AXES)
+    return np.minimum(counts, MOST).astype(np.int8)
 
 
 @dataclass
@@ -78,8 +82,8 @@ class LetterTree:
 
     def reach(self, queries: np.ndarray, lowered: int) -> Iterator[tuple[int, np.ndarray]]:
         """``(leaf, queries)`` for every leaf whose cell can hold a query after one count is raised and ``lowered`` are lowered."""
-        everything = [(0, 1 << 30)] * AXES
-        none = np.zeros(len(queries), np.int32)
+        everything = [(0, MOST)] * AXES
+        none = np.zeros(len(queries), np.int8)
         stack = [(self.root, np.arange(len(queries)), none, none, everything)]
         while stack:
             node, at, up, down, box = stack.pop()
@@ -133,10 +137,10 @@ def near_pairs(queries: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.
     for leaf, at in tree.reach(asked, lowered):
         members = tree.leaves[leaf]
         # Words with equal letter counts share a leaf of any size, so take the queries in steps.
-        step = max(1, 1_000_000 // len(members))
+        step = max(1, COMPARED // len(members))
         for start in range(0, len(at), step):
             part = at[start : start + step]
-            apart = np.abs(asked[part][:, None, :] - tree.points[members][None, :, :]).sum(axis=2)
+            apart = np.abs(asked[part][:, None, :] - tree.points[members][None, :, :]).sum(axis=2, dtype=np.int16)
             i, j = np.nonzero(apart <= 1 + lowered)
             i, j = part[i], members[j]
             good = one_edit(queries[i], points[j])
@@ -156,7 +160,8 @@ def count_words(texts: DataFrame, text: str = "text", min_chars: int = MIN_CHARS
             for value in batch.column(0):
                 raw.update(pattern.findall(value.as_py() or ""))
             words: Counter = Counter()
-            for word, n in raw.items():
+            while raw:
+                word, n = raw.popitem()
                 words[word.translate(LOWER)] += n
             yield pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], ["word", "n"])
 

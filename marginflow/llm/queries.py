@@ -15,7 +15,7 @@ from marginflow.llm.near_dedup import near_duplicates
 from marginflow.llm.quality_ranking import CUT_SCORE, quality_score, train_quality
 from marginflow.llm.quality_rules import apply_quality_rules
 from marginflow.llm.text import new_folder
-from marginflow.llm.token_files import read_token_files, read_tokenizer, token_ids, write_token_files
+from marginflow.llm.token_files import read_token_files, read_tokenizer, tokenize_documents, write_token_files
 from marginflow.llm.toxicity import toxicity_score, train_toxicity
 from marginflow.llm.whitening import whiten
 
@@ -142,8 +142,8 @@ def chat_texts(spark: SparkSession, root: str) -> DataFrame:
 
 def token_files(spark: SparkSession, root: str) -> DataFrame:
     """Every document's place, length and checksum in the token files written from all documents."""
-    docs, path = read_documents(spark, root), new_folder(spark)
-    write_token_files(docs.select("doc_id", token_ids(spark, F.col("text"), read_tokenizer()).alias("token_ids")), path)
+    path = new_folder(spark)
+    write_token_files(tokenize_documents(read_documents(spark, root), read_tokenizer()), path)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_bytes").alias("ids_crc32"))
 
 

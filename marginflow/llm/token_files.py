@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
 from marginflow.llm.text import stored
@@ -64,7 +64,6 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
 # splits there and drops white space, so the ids stay the same, but fewer distinct words remain.
 BEFORE_MARK = r"([A-Za-z0-9])([.,;:!?)\"#$%&*])"
 
-
 STEP_BYTES = 4_000_000
 KNOWN_WORDS = 300_000
 
@@ -79,22 +78,25 @@ class WordTokenizer:
     def __init__(self, content: str, end_id: int | None = END_ID):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         self.tokenizer, self.end_id = Tokenizer.from_str(content), end_id
-        self.known: dict[str, np.ndarray] = {}
+        self.kind = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
+        self.known: dict[str, bytes] = {}
 
-    def _ids_of(self, words: list[str]) -> list[np.ndarray]:
+    def _ids_of(self, words: list[str]) -> list[bytes]:
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known, new = {}, words
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, np.uint16 if max(e.ids, default=0) < 1 << 16 else np.int32)) for w, e in zip(new, encoded))
+        for start in range(0, len(new), 10_000):
+            some = new[start : start + 10_000]
+            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.known.update((w, np.array(e.ids, self.kind).tobytes()) for w, e in zip(some, encoded))
         return [self.known[w] for w in words]
 
-    def _step(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _step(self, texts: pa.Array) -> pa.ListArray:
         split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, BEFORE_MARK, r"\1 \2"))
         words = split.flatten().dictionary_encode()
         ids_of = self._ids_of(words.dictionary.to_pylist())
-        sizes = np.array([len(x) for x in ids_of], np.int64)
-        table = np.concatenate([*ids_of, np.zeros(0, np.uint16)])
+        sizes = np.array([len(x) for x in ids_of], np.int64) // self.kind.itemsize
+        table = np.frombuffer(b"".join(ids_of), self.kind)
         which = words.indices.to_numpy()
         n = sizes[which]
         ends = np.cumsum(n)
@@ -103,19 +105,18 @@ class WordTokenizer:
         ids = table[places].astype(np.int32)
         words_before = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False), dtype=np.int64)
         text_ends = np.concatenate([[0], ends])[words_before]
-        text_sizes = np.diff(text_ends, prepend=0)
-        if self.end_id is None:
-            return ids, text_sizes
-        return np.insert(ids, text_ends, self.end_id), text_sizes + 1
+        if self.end_id is not None:
+            ids = np.insert(ids, text_ends, self.end_id)
+            text_ends = text_ends + np.arange(1, len(text_ends) + 1)
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], text_ends]).astype(np.int32)), pa.array(ids))
 
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
+    def steps(self, texts: pa.Array) -> Iterator[tuple[int, pa.ListArray]]:
+        """The ids of stretches of texts of about ``STEP_BYTES``, each with the place of its first text."""
         texts = pc.fill_null(texts, "")
         step = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // STEP_BYTES
         starts = np.flatnonzero(np.diff(step, prepend=-1))
-        parts = [self._step(texts[a:b]) for a, b in zip(starts, [*starts[1:], len(texts)])]
-        ids = np.concatenate([np.zeros(0, np.int32), *[ids for ids, _ in parts]])
-        offsets = np.cumsum(np.concatenate([[0], *[sizes for _, sizes in parts]]))
-        return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
+        for start, end in zip(starts, [*starts[1:], len(texts)]):
+            yield int(start), self._step(texts[start:end])
 
 
 def read_tokenizer(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
@@ -124,15 +125,20 @@ def read_tokenizer(folder: str | None = None, name: str = TOKENIZER_FILE) -> str
         return file.read()
 
 
-def token_ids(spark: SparkSession, text: Column, tokenizer: str, end_id: int | None = END_ID) -> Column:
-    """Token ids of a text column as ``array<int>``; NULL counts as an empty text."""
-    shared = spark.sparkContext.broadcast(tokenizer)  # the vocabulary, a few megabytes
+def tokenize_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", end_id: int | None = END_ID) -> DataFrame:
+    """``(doc_id, token_ids)`` of every row, ``end_id`` after each text; NULL counts as an empty text.
+
+    ``key`` is an integer; it may be NULL or repeat. Other columns are not read.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)  # the vocabulary, a few megabytes
 
-    def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(WordTokenizer(shared.value, end_id), batches)
+    def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = WordTokenizer(shared.value, end_id)
+        for batch in batches:
+            for start, ids in encoder.steps(batch.column(1)):
+                yield pa.RecordBatch.from_arrays([batch.column(0)[start : start + len(ids)], ids], ["doc_id", "token_ids"])
 
-    encode_texts.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(encode_texts, "array<int>")(text)
+    return docs.select(F.col(key).cast("long"), text).mapInArrow(encode_texts, "doc_id bigint, token_ids array<int>")
 
 
 def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

@@ -35,8 +35,7 @@ def test_files_hold_what_the_tokenizer_gives(spark, scratch, monkeypatch):
     content = token_files.read_tokenizer()
     tokenizer = Tokenizer.from_str(content)
     docs = spark.createDataFrame(TEXTS, "doc_id bigint, text string").withColumn("start", F.lit("clash")).repartition(3)
-    ids = token_files.token_ids(spark, F.col("text"), content)
-    token_files.write_token_files(docs.withColumn("token_ids", ids), f"{scratch}/ids")
+    token_files.write_token_files(token_files.tokenize_documents(docs, content), f"{scratch}/ids")
     found = token_files.read_token_files(spark, f"{scratch}/ids").orderBy("start").collect()
 
     assert [r.doc_id for r in found] == [None, 1, 3, 7, 9, 9, 12, 13]
@@ -60,4 +59,4 @@ def test_forgotten_words_are_encoded_again(monkeypatch):
     tokenizer = token_files.WordTokenizer(token_files.read_tokenizer(), end_id=None)
     texts = ["one two three", "four one", "two two five six seven", "", "one"]
     wanted = [tokenizer.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
-    assert tokenizer(pa.array(texts)).to_pylist() == wanted
+    assert [ids for _, step in tokenizer.steps(pa.array(texts)) for ids in step.to_pylist()] == wanted

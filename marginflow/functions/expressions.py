@@ -61,18 +61,20 @@ def _shape_error(column_name: str, shape: str) -> Column:
     return F.raise_error(F.lit(f"{column_name}: JSON text is not {shape}"))
 
 
-def wrapped_json(c: Column) -> Column:
-    """The text as field ``v`` of an object that ends with ``_end``; text after the value hides ``_end``."""
-    return F.concat(F.lit('{"v":'), c, F.lit(',"_end":1}'))
+def listed_json(c: Column, shape: str) -> Column:
+    """The text as the first of two array elements; ``shape`` is 'object' or 'array', the kind of the second.
+
+    Text that goes on after its value gives malformed JSON, more elements, or a shorter array.
+    """
+    return F.concat(F.lit("["), c, F.lit(",{}]" if shape == "object" else ",[]]"))
 
 
 def _strict_json(c: str | Column, schema: T.DataType, column_name: str, opening: str, shape: str) -> Column:
     c = col(c)
-    wrapper = T.StructType([T.StructField("v", schema), T.StructField("_end", T.IntegerType())])
-    parsed = F.from_json(wrapped_json(c), wrapper, {"mode": "FAILFAST"})
-    error = _shape_error(column_name, shape).cast(schema)
+    parsed = F.from_json(listed_json(c, shape), T.ArrayType(schema), {"mode": "FAILFAST"})
+    error = _shape_error(column_name, f"an {shape}").cast(schema)
     # The one-element array makes the parsed value available without parsing again.
-    complete = F.transform(F.array(parsed), lambda p: F.when(p["_end"].isNotNull() & p["v"].isNotNull(), p["v"]).otherwise(error))
+    complete = F.transform(F.array(parsed), lambda p: F.when((F.size(p) == 2) & F.get(p, F.lit(0)).isNotNull(), F.get(p, F.lit(0))).otherwise(error))
     return (
         F.when(c.isNull(), F.lit(None).cast(schema))
         .when(~F.regexp_like(c, F.lit(rf"^\s*\{opening}")), error)
@@ -86,12 +88,12 @@ def strict_json_array(c: str | Column, schema: T.ArrayType, column_name: str) ->
     NULL text gives NULL. ``from_json`` alone would turn a lone object into a
     one-element array, malformed text into NULL, and ignore text after the value.
     """
-    return _strict_json(c, schema, column_name, "[", "an array")
+    return _strict_json(c, schema, column_name, "[", "array")
 
 
 def strict_json_object(c: str | Column, schema: T.StructType, column_name: str) -> Column:
     """Parse a JSON object, failing on malformed text, trailing text or another JSON kind."""
-    return _strict_json(c, schema, column_name, "{", "an object")
+    return _strict_json(c, schema, column_name, "{", "object")
 
 
 def action_sum(actions: Column, action_type: str) -> Column:

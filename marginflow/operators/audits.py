@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marginflow.config import DEFAULT_UTC_OFFSET_HOURS, PAID_STATUSES
-from marginflow.functions.expressions import local_date, month_start, utc_wall_time, wrapped_json, z
+from marginflow.functions.expressions import listed_json, local_date, month_start, utc_wall_time, z
 from marginflow.schemas import MONEY_SUM
 
 
@@ -135,16 +135,16 @@ def json_problem(c: F.Column, shape: str) -> F.Column:
     """
     def judged(v: F.Column) -> F.Column:
         if shape == "object":
-            ok = F.try_variant_get(v, "$.v", "map<string,variant>").isNotNull()
+            ok = F.try_variant_get(v, "$[0]", "map<string,variant>").isNotNull()
         else:
-            elements = F.try_variant_get(v, "$.v", "array<variant>")
+            elements = F.try_variant_get(v, "$[0]", "array<variant>")
             ok = elements.isNotNull() & F.forall(elements, _is_object)
-        complete = F.try_variant_get(v, "$._end", "int").isNotNull()
+        complete = F.size(F.try_variant_get(v, "$", "array<variant>")) == 2
         return F.when(~F.coalesce(complete, F.lit(False)), F.lit("malformed")).when(
             ~F.coalesce(ok, F.lit(False)), F.lit("wrong_shape")
         )
 
-    parsed = F.array(F.try_parse_json(wrapped_json(c)))
+    parsed = F.array(F.try_parse_json(listed_json(c, shape)))
     return F.when(c.isNotNull(), F.get(F.transform(parsed, judged), F.lit(0)))
 
 

@@ -14,7 +14,7 @@ import datetime as dt
 from collections.abc import Iterable, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -171,11 +171,14 @@ def halo_rolling_correlation(
         guarded_corr("x", "y").alias("correlation"),
         F.max("date").alias("_last_day"),
     )
-    # Only month ends of months that contain a pair day for that lag: since every
+    # Only month ends of months that contain a pair day, of any lag: since every
     # pair day is <= its window end, that is a pair day on or after the month start.
-    return stats.filter(
-        F.col("correlation").isNotNull() & (F.col("_last_day") >= F.trunc("window_end", "month"))
-    ).select("window_end", "lag_days", "pairs", "correlation")
+    last_day = F.max("_last_day").over(Window.partitionBy("window_end"))
+    return (
+        stats.withColumn("_last_day", last_day)
+        .filter(F.col("correlation").isNotNull() & (F.col("_last_day") >= F.trunc("window_end", "month")))
+        .select("window_end", "lag_days", "pairs", "correlation")
+    )
 
 
 def _calendar(bounds: DataFrame) -> DataFrame:

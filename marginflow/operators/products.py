@@ -92,10 +92,10 @@ def sku_pair_affinity(shop_orders: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
     )
     single = baskets.select(F.explode("skus").alias("sku"), "n").groupBy("sku").agg(F.sum("n").alias("baskets"))
-    pairs = F.flatten(
-        F.transform("skus", lambda a, i: F.transform(F.slice("skus", i + 2, F.size("skus")), lambda b: F.struct(a.alias("sku_a"), b.alias("sku_b"))))
-    )
-    both = baskets.select(F.explode(pairs).alias("pair"), "n").groupBy("pair.sku_a", "pair.sku_b").agg(F.sum("n").alias("baskets_both"))
+    # The first SKU of a pair, then each one behind it: no row ever holds all pairs of a basket.
+    firsts = baskets.select("skus", "n", F.posexplode("skus").alias("at", "sku_a"))
+    later = F.slice("skus", F.col("at") + 2, F.size("skus"))
+    both = firsts.select("sku_a", F.explode(later).alias("sku_b"), "n").groupBy("sku_a", "sku_b").agg(F.sum("n").alias("baskets_both"))
     total = baskets.agg(F.sum("n").alias("total"))
     lift = F.col("baskets_both") * F.col("total") / (F.col("baskets_a") * F.col("baskets_b"))
     return (

@@ -236,5 +236,6 @@ def checked_actions(ad_insights: DataFrame) -> DataFrame:
 
     For jobs that use the spend only and would not notice.
     """
-    sizes = [F.coalesce(F.size(parsed_actions(c)), F.lit(0)) for c in ("actions", "action_values")]
-    return ad_insights.filter(sizes[0] + sizes[1] >= 0)
+    # Always true: the size of a NULL array is NULL, or -1 without ANSI mode.
+    parsed = [F.coalesce(F.size(parsed_actions(c)) >= -1, F.lit(True)) for c in ("actions", "action_values")]
+    return ad_insights.filter(parsed[0] & parsed[1])

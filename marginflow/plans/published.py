@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginflow.config import DEFAULT_HALO_LAGS, DEFAULT_TAX_RATE
 from marginflow.plans import jobs, reports
+from marginflow.plans.pipeline import clean_views, load_feeds, valid_feeds
 from marginflow.session import output_dir
 from marginflow.sources.sinks import publish_table, publish_view
 
@@ -87,5 +88,9 @@ def halo_correlations(
 
 
 def raw_json_validation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """The quarantine table: which raw rows hold JSON text that the cleaning jobs would reject."""
+    """The quarantine table: which raw rows hold JSON text that the cleaning jobs would reject.
+
+    Registers the cleaned views over all other rows, so that jobs reading the views never meet a bad one.
+    """
+    clean_views(valid_feeds(load_feeds(spark, root))).publish()
     return _table(spark, "raw_json_quarantine", root, out_dir, reports.raw_json_validation(spark, root))

@@ -14,6 +14,7 @@ from marginflow.plans.pipeline import load_feeds
 from marginflow.streaming import jobs as streaming
 from tests.compare import rows_of_spark
 from tests.conftest import data_dir
+from tests.rows import money, write_feeds
 
 
 def small_root() -> str:
@@ -221,3 +222,14 @@ def test_another_partitioning_is_an_error(spark, scratch):
     small_table(spark, scratch, 10).merge(small_orders(spark, (1, 1, "new")))
     with pytest.raises(ValueError, match="partitioned by"):
         small_table(spark, scratch, 20).merge(small_orders(spark, (1, 2, "paid")))
+
+
+def test_streams_take_empty_feeds(spark, scratch):
+    root = write_feeds(spark, scratch)
+    assert streaming.streaming_marketplace_daily(spark, root, f"{scratch}/a").collect() == []
+    assert streaming.streaming_orders_latest(spark, root, f"{scratch}/b").collect() == []
+
+
+def test_shipments_without_an_order_give_no_day(spark, scratch):
+    root = write_feeds(spark, scratch, marketplace_shipments=[dict(shipment_item_id="1", item_price=money(5))])
+    assert streaming.streaming_marketplace_daily(spark, root, f"{scratch}/a").collect() == []

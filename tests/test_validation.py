@@ -14,7 +14,7 @@ from marginflow.plans import jobs, published, reports
 from marginflow.sources.raw import FEEDS, read_source
 from tests.compare import rows_of_spark
 from tests.conftest import data_dir
-from tests.rows import frame
+from tests.rows import frame, money
 
 
 def test_raw_json_validation_classifies_rows(spark):
@@ -105,3 +105,36 @@ def test_unattributed_amounts_by_hand(spark):
     orders = spark.createDataFrame([(dt.date(2024, 1, 1),), (None,)], "order_date date")
     got = sorted((r[0].day, int(r[1]), int(r[2])) for r in audits.unattributed_amounts(refunds, spend, orders).collect())
     assert got == [(2, 7, 3), (3, 0, 4)]
+
+
+# Text that goes on after its value, so that it would read as valid inside another array or object.
+GOES_ON = ['{"id": "7"}, "x": 1', '{"id": "7"}, {}', '{"id": "7"}], [{}', '{"id": "7"}, 1']
+
+
+@pytest.mark.parametrize("text", GOES_ON)
+def test_objects_with_text_after_them_are_malformed(spark, text):
+    ads = frame(spark, "ads", [dict(id="a", creative=text), dict(id="b", creative=' \n{"id": "7"} ')])
+    with pytest.raises(Exception, match="creative|MALFORMED"):
+        staging.ad_creative_bridge(ads).collect()
+    problems = ads.select("id", audits.json_problem(F.col("creative"), "object").alias("p")).collect()
+    assert {r.id: r.p for r in problems} == {"a": "malformed", "b": None}
+
+
+@pytest.mark.parametrize("text", ['[], "x": [1]', "[], []", "[{}], [{}], [[]", '[{"sku": "x"}]], [[]'])
+def test_arrays_with_text_after_them_are_malformed(spark, text):
+    orders = frame(spark, "shop_orders", [dict(id=1, financial_status="paid", line_items=text)])
+    with pytest.raises(Exception, match="line_items|MALFORMED"):
+        staging.order_lines(orders).collect()
+    assert orders.select(audits.json_problem(F.col("line_items"), "array")).first()[0] == "malformed"
+    assert staging.order_lines(frame(spark, "shop_orders", [dict(id=1, financial_status="paid", line_items=" [{}]\n")])).count() == 1
+
+
+def test_checked_actions_keep_rows_without_actions(spark):
+    rows = frame(spark, "ad_insights", [dict(ad_id="a", spend=money(1)), dict(ad_id="b", actions="[]")])
+    ansi = spark.conf.get("spark.sql.ansi.enabled")
+    for mode in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", mode)
+        try:
+            assert staging.checked_actions(rows).count() == 2
+        finally:
+            spark.conf.set("spark.sql.ansi.enabled", ansi)

@@ -151,6 +151,8 @@ def json_problem(c: F.Column, shape: str) -> F.Column:
 def _row_ref(feed: str) -> F.Column:
     if feed == "ad_insights":
         return F.concat(F.col("ad_id"), F.lit(":"), F.date_format("date_start", "yyyy-MM-dd"))
+    if feed == "marketplace_shipments":
+        return F.col("shipment_item_id")
     return F.col("id").cast("string")
 
 
@@ -193,6 +195,37 @@ def valid_json_rows(feed: DataFrame, feed_name: str) -> DataFrame:
     return feed.filter(cond)
 
 
+# Columns without which a row can't be given a business date.
+NEEDED_DATES = {"shop_orders": "created_at", "marketplace_shipments": "purchase_date"}
+CHECKED_FEEDS = tuple(dict.fromkeys([*(feed for feed, _, _ in JSON_CHECKS), *NEEDED_DATES]))
+
+
+def row_problems(feed_name: str) -> F.Column:
+    """What makes a raw row unusable, as ``column: problem`` texts; an empty array for a usable row."""
+    found = [F.concat(F.lit(f"{c}: "), json_problem(F.col(c), shape)) for feed, c, shape in JSON_CHECKS if feed == feed_name]
+    if feed_name in NEEDED_DATES:
+        date = NEEDED_DATES[feed_name]
+        found.append(F.when(F.col(date).isNull(), F.lit(f"{date}: missing")))
+    return F.array_compact(F.array(*found))
+
+
+def unusable_rows(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """``(feed, row_ref, reasons)`` of every raw row with bad JSON or without its date; repeated rows repeat."""
+    parts = [
+        feeds[name].select(F.lit(name).alias("feed"), _row_ref(name).alias("row_ref"), row_problems(name).alias("reasons"))
+        for name in CHECKED_FEEDS
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.filter(F.size("reasons") > 0)
+
+
+def usable_rows(feed: DataFrame, feed_name: str) -> DataFrame:
+    """The other rows of a checked feed."""
+    return feed.filter(F.size(row_problems(feed_name)) == 0)
+
+
 def refund_delay_distribution(
     refunds: DataFrame, latest_orders: DataFrame, utc_offset_hours: int = DEFAULT_UTC_OFFSET_HOURS
 ) -> DataFrame:

@@ -345,3 +345,35 @@ def contribution_margin_monthly(daily: DataFrame) -> DataFrame:
         contribution.alias("contribution"),
         ratio(contribution * 100, F.col("revenue_ex_iva")).alias("contribution_pct"),
     )
+
+
+def vat_reconciliation_monthly(
+    daily: DataFrame,
+    latest_orders: DataFrame,
+    refunds: DataFrame,
+    shipments: DataFrame,
+    utc_offset_hours: int = DEFAULT_UTC_OFFSET_HOURS,
+) -> DataFrame:
+    """VAT derived by the P&L against the tax recorded on orders, refunds and shipments, per month and platform.
+
+    ``shipments`` are raw lines without repeats. Every input row becomes an amount of its month and
+    platform, so one shuffle adds them all up. Rows without a date are left out.
+    """
+    zero = F.lit(0).cast(MONEY_SUM)
+
+    def amounts(df: DataFrame, date: F.Column, platform: F.Column, derived: F.Column, recorded: F.Column) -> DataFrame:
+        rows = df.select(month_start(date).alias("month"), platform.alias("platform"), z(derived, MONEY_SUM).alias("derived_vat"), z(recorded, MONEY_SUM).alias("recorded_vat"))
+        return rows.filter(F.col("month").isNotNull())
+
+    shop, market = F.lit(PLATFORM_SHOPIFY), F.lit(PLATFORM_AMAZON)
+    parts = [
+        amounts(daily, F.col("date"), F.col("platform"), F.col("iva_collected"), zero),
+        amounts(staging.paid_orders(latest_orders), local_date("created_at", utc_offset_hours), shop, zero, F.col("total_tax")),
+        amounts(refunds, F.col("refund_date"), shop, zero, -F.col("refund_tax")),
+        amounts(shipments.filter(F.col("amazon_order_id").isNotNull()), local_date("purchase_date", utc_offset_hours), market, zero, F.col("item_tax")),
+    ]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    sums = rows.groupBy("month", "platform").agg(_money_sum("derived_vat").alias("derived_vat"), _money_sum("recorded_vat").alias("recorded_vat"))
+    return sums.withColumn("difference", (F.col("derived_vat") - F.col("recorded_vat")).cast(MONEY_SUM))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marginflow.config import DEFAULT_UTC_OFFSET_HOURS
-from marginflow.functions.expressions import local_date, month_start, ratio, z
+from marginflow.functions.expressions import local_date, month_start, ratio, week_start, z
 from marginflow.schemas import MONEY, MONEY_SUM
 from marginflow.session import materialize
 
@@ -107,3 +107,30 @@ def approx_order_value_quantiles_monthly(orders: DataFrame, accuracy: int = 1000
         F.col("q")[1].cast(MONEY).alias("p90"),
         F.col("q")[2].cast(MONEY).alias("p99"),
     )
+
+
+# Registers of the stored sketches as a power of two: a standard error of 0.8%, in 16 KB at most.
+SKETCH_SIZE = 14
+
+
+def shipped_order_summaries(shipments: DataFrame, utc_offset_hours: int = DEFAULT_UTC_OFFSET_HOURS) -> DataFrame:
+    """One row per ship day: the number of lines, and a sketch of the orders that can be merged with other days'."""
+    rows = shipments.filter(F.col("amazon_order_id").isNotNull())
+    return rows.groupBy(local_date("shipment_date", utc_offset_hours).alias("ship_day")).agg(
+        F.count(F.lit(1)).alias("lines"), F.hll_sketch_agg("amazon_order_id", F.lit(SKETCH_SIZE)).alias("orders")
+    )
+
+
+def approx_orders_shipped_by_period(summaries: DataFrame) -> DataFrame:
+    """Exact lines and estimated distinct orders per week and month, from daily summaries alone.
+
+    An order shipped on several days of a period counts once. An error over 5% is a six-sigma event.
+    """
+    day = F.col("ship_day")
+    periods = F.array(
+        F.struct(F.lit("week").alias("period"), week_start(day).alias("period_start")),
+        F.struct(F.lit("month").alias("period"), month_start(day).alias("period_start")),
+    )
+    return summaries.select(F.explode(periods).alias("p"), "lines", "orders").groupBy("p.period", "p.period_start").agg(
+        F.sum("lines").alias("lines"), F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("orders_estimate")
+    )

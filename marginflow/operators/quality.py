@@ -42,6 +42,27 @@ def _count_where(cond: F.Column) -> F.Column:
     return F.count(F.when(cond, 1))
 
 
+def relation_checks(relation: str) -> dict[str, F.Column]:
+    """The standard tests of a view or report, as aggregates that count failures."""
+    platform = F.col("platform")
+    unknown = F.when(~platform.isin(PLATFORM_SHOPIFY, PLATFORM_AMAZON), platform)
+    correlation = F.col("correlation")
+    return {
+        "clean_orders": {"orders_order_id_not_null": _count_where(F.col("order_id").isNull())},
+        "daily_pnl": {
+            "daily_date_not_null": _count_where(F.col("date").isNull()),
+            "daily_platform_not_null": _count_where(platform.isNull()),
+            "daily_platform_accepted": F.size(F.collect_set(unknown)),
+        },
+        "monthly_pnl": {
+            "monthly_month_not_null": _count_where(F.col("month").isNull()),
+            "monthly_platform_not_null": _count_where(platform.isNull()),
+        },
+        "halo_correlations": {"correlation_bounds": _count_where((correlation < -1) | (correlation > 1))},
+        "creative_performance": {"roas_non_negative": _count_where(F.col("roas") < 0)},
+    }[relation]
+
+
 def report_tests(
     orders: DataFrame,
     daily: DataFrame,
@@ -50,24 +71,10 @@ def report_tests(
     creatives: DataFrame,
 ) -> DataFrame:
     """The eight standard data tests: one row per test with failures and pass/fail status."""
-    platform = F.col("platform")
-    accepted = (PLATFORM_SHOPIFY, PLATFORM_AMAZON)
-    counts = [
-        orders.agg(_count_where(F.col("order_id").isNull()).alias("orders_order_id_not_null")),
-        daily.agg(
-            _count_where(F.col("date").isNull()).alias("daily_date_not_null"),
-            _count_where(platform.isNull()).alias("daily_platform_not_null"),
-            F.count_distinct(F.when(platform.isNotNull() & ~platform.isin(*accepted), platform)).alias(
-                "daily_platform_accepted"
-            ),
-        ),
-        monthly.agg(
-            _count_where(F.col("month").isNull()).alias("monthly_month_not_null"),
-            _count_where(platform.isNull()).alias("monthly_platform_not_null"),
-        ),
-        halo.agg(_count_where((F.col("correlation") < -1) | (F.col("correlation") > 1)).alias("correlation_bounds")),
-        creatives.agg(_count_where(F.col("roas") < 0).alias("roas_non_negative")),
-    ]
+    relations = {
+        "clean_orders": orders, "daily_pnl": daily, "monthly_pnl": monthly, "halo_correlations": halo, "creative_performance": creatives,
+    }
+    counts = [df.agg(*[c.alias(test) for test, c in relation_checks(name).items()]) for name, df in relations.items()]
     rows = None
     for agg in counts:
         names = agg.columns

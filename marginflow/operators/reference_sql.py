@@ -881,6 +881,147 @@ SELECT sku_a, sku_b, p.n AS baskets_both, a.n AS baskets_a, b.n AS baskets_b,
 FROM both_skus p JOIN single a ON a.sku = sku_a JOIN single b ON b.sku = sku_b
 """
 
+REFUND_ORDER_STATE_SQL = """
+WITH v AS (SELECT DISTINCT id, updated_at, financial_status, cancelled_at, total_price FROM shop_orders)
+SELECT r.id AS refund_id, r.order_id, r.created_at AS refunded_at,
+  CASE WHEN v.id IS NOT NULL THEN 'in_force' WHEN r.order_id IN (SELECT id FROM shop_orders) THEN 'only_later' ELSE 'no_order' END AS found,
+  v.updated_at AS version_at, v.financial_status, v.cancelled_at, v.total_price
+FROM shop_refunds r ASOF LEFT JOIN v ON r.order_id = v.id AND r.created_at >= v.updated_at
+"""
+
+PAYMENT_STATE_DURATIONS_SQL = """
+WITH v AS (SELECT DISTINCT id, updated_at, financial_status FROM shop_orders),
+marked AS (
+  SELECT *, row_number() OVER w AS n, lag(financial_status) OVER w AS before
+  FROM v WINDOW w AS (PARTITION BY id ORDER BY updated_at)
+),
+stays AS (
+  SELECT *, epoch_us(lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at)) - epoch_us(updated_at) AS length
+  FROM marked WHERE n = 1 OR before IS DISTINCT FROM financial_status
+)
+SELECT CAST(date_trunc('month', updated_at - INTERVAL 6 HOUR) AS DATE) AS month, financial_status,
+  COUNT(*) AS stays, COUNT(length) AS ended,
+  SUM(length) / NULLIF(COUNT(length), 0) / 86400000000.0 AS mean_days, MAX(length) / 86400000000.0 AS max_days
+FROM stays GROUP BY 1, 2
+"""
+
+# A non-decreasing least-squares fit is, at each level, the largest over all starts up to it of the
+# smallest mean over all ends from it on.
+AD_SPEND_RESPONSE_SQL = f"""
+WITH days AS (
+  SELECT campaign_id, date_start, CAST(SUM(spend) AS DECIMAL(28, 2)) AS day_spend, SUM({_action_sum("action_values")}) AS revenue
+  FROM ({INSIGHTS_LATEST_RESTATEMENT_SQL}) i WHERE spend IS NOT NULL GROUP BY 1, 2
+),
+levels AS (
+  SELECT campaign_id, day_spend, COUNT(*) AS days, CAST(SUM(revenue) AS DOUBLE) AS revenue,
+    row_number() OVER (PARTITION BY campaign_id ORDER BY day_spend) AS n
+  FROM days GROUP BY 1, 2
+),
+runs AS (
+  SELECT a.campaign_id, a.n AS first, b.n AS last,
+    SUM(b.revenue) OVER w / SUM(b.days) OVER w AS mean
+  FROM levels a JOIN levels b ON a.campaign_id = b.campaign_id AND b.n >= a.n
+  WINDOW w AS (PARTITION BY a.campaign_id, a.n ORDER BY b.n)
+),
+ahead AS (SELECT campaign_id, first, last, MIN(mean) OVER (PARTITION BY campaign_id, first ORDER BY last DESC) AS least FROM runs),
+fit AS (SELECT campaign_id, last AS n, MAX(least) AS expected_revenue FROM ahead GROUP BY 1, 2)
+SELECT campaign_id, day_spend, days, revenue / days AS mean_revenue, expected_revenue FROM levels JOIN fit USING (campaign_id, n)
+"""
+
+PNL_UNUSUAL_DAYS_SQL = f"""
+WITH d AS (SELECT date, platform, net_revenue, CAST(net_revenue * 100 AS DOUBLE) AS cents FROM ({DAILY_PNL_DEDUPED_SQL}) p WHERE date IS NOT NULL),
+peers AS (
+  SELECT a.date, a.platform, a.net_revenue, a.cents, b.cents AS peer, MEDIAN(b.cents) OVER (PARTITION BY a.date, a.platform) AS expected
+  FROM d a JOIN d b ON a.platform = b.platform AND a.date - b.date BETWEEN 7 AND 84 AND (a.date - b.date) % 7 = 0
+),
+usual AS (
+  SELECT date, platform, net_revenue, cents, expected, MEDIAN(ABS(peer - expected)) AS spread
+  FROM peers GROUP BY ALL HAVING COUNT(*) >= 8
+)
+SELECT date, platform, net_revenue, CAST(expected / 100 AS DECIMAL(28, 4)) AS expected, CAST(spread / 100 AS DECIMAL(28, 4)) AS spread
+FROM usual WHERE ABS(cents - expected) > 6 * spread
+"""
+
+VAT_RECONCILIATION_MONTHLY_SQL = f"""
+WITH amounts AS (
+  SELECT date, platform, iva_collected AS derived, 0 AS recorded FROM ({DAILY_PNL_DEDUPED_SQL}) p
+  UNION ALL SELECT {LOCAL.format(ts="created_at")}, 'shopify', 0, total_tax FROM ({ORDERS_LATEST_VERSION_SQL}) o WHERE {PAID}
+  UNION ALL SELECT refund_date, 'shopify', 0, -refund_tax FROM ({REFUND_TOTALS_SQL}) r
+  UNION ALL SELECT {LOCAL.format(ts="purchase_date")}, 'amazon', 0, item_tax FROM ({SHIPMENTS_DEDUP_SQL}) s WHERE amazon_order_id IS NOT NULL
+)
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, platform,
+  CAST(SUM(COALESCE(derived, 0)) AS DECIMAL(28, 2)) AS derived_vat,
+  CAST(SUM(COALESCE(recorded, 0)) AS DECIMAL(28, 2)) AS recorded_vat,
+  CAST(SUM(COALESCE(derived, 0)) - SUM(COALESCE(recorded, 0)) AS DECIMAL(28, 2)) AS difference
+FROM amounts WHERE date IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def _paid_orders_at(instant: str) -> str:
+    loaded = f"SELECT * FROM shop_orders WHERE _airbyte_extracted_at < TIMESTAMPTZ '{instant}'"
+    return _on(CLEAN_ORDERS_SQL, "shop_orders", _on(ORDERS_LATEST_VERSION_SQL, "shop_orders", loaded))
+
+
+PAID_ORDERS_CHANGES_SQL = f"""
+SELECT COALESCE(a.order_id, b.order_id) AS order_id,
+  CASE WHEN a.order_id IS NULL THEN 'inserted' WHEN b.order_id IS NULL THEN 'deleted' ELSE 'changed' END AS change,
+  a.status AS status_before, b.status AS status_after, a.gross_revenue AS gross_before, b.gross_revenue AS gross_after
+FROM ({_paid_orders_at("2024-12-01 00:00:00+00")}) a FULL JOIN ({_paid_orders_at("2025-01-01 00:00:00+00")}) b ON a.order_id = b.order_id
+WHERE a IS DISTINCT FROM b
+"""
+
+SKU_MARGIN_AFTER_REFUNDS_SQL = f"""
+WITH paid AS (
+  SELECT id AS order_id, {LOCAL.format(ts="created_at")} AS order_date, from_json(line_items, '{LINE_ITEMS_TYPE}') AS items
+  FROM ({ORDERS_LATEST_VERSION_SQL}) o WHERE {PAID}
+),
+exploded AS (SELECT order_id, order_date, unnest(range(len(items))) AS line_no, unnest(items) AS item FROM paid),
+lines AS (
+  SELECT order_id, order_date, line_no, item.sku AS sku,
+    CAST(COALESCE(CAST(item.quantity AS INTEGER) * CAST(item.price AS DECIMAL(18, 2)), 0) * 100 AS HUGEINT) AS value
+  FROM exploded
+),
+shared AS (
+  SELECT r.refund_id, CAST(COALESCE(r.refund_amount, 0) * 100 AS HUGEINT) AS cents, l.*,
+    SUM(value) OVER w AS total, COUNT(*) OVER w AS n
+  FROM ({REFUND_TOTALS_SQL}) r JOIN lines l ON l.order_id = r.order_id
+  WINDOW w AS (PARTITION BY r.refund_id)
+),
+exact AS (
+  SELECT *, CAST(CASE WHEN total = 0 THEN cents ELSE cents * value * sign(total) END AS HUGEINT) AS a,
+    CAST(CASE WHEN total = 0 THEN n ELSE abs(total) END AS HUGEINT) AS b
+  FROM shared
+),
+rounded AS (SELECT *, ((a % b) + b) % b AS lost, (a - ((a % b) + b) % b) // b AS down FROM exact),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY refund_id ORDER BY lost DESC, line_no) AS place, cents - SUM(down) OVER (PARTITION BY refund_id) AS left_over
+  FROM rounded
+),
+amounts AS (
+  SELECT order_date, sku, 0 AS refund, CAST(COALESCE(quantity * unit_price, 0) AS DECIMAL(28, 2)) AS revenue, COALESCE(line_cogs, 0) AS cogs
+  FROM ({_on(ORDER_LINE_COSTS_SQL, "shop_orders", ORDERS_LATEST_VERSION_SQL)}) c
+  UNION ALL
+  SELECT order_date, sku, CAST(down + CASE WHEN place <= left_over THEN 1 ELSE 0 END AS DECIMAL(26, 0)) * 0.01, 0, 0 FROM ranked
+)
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, sku,
+  CAST(SUM(revenue) AS DECIMAL(28, 2)) AS revenue, CAST(SUM(refund) AS DECIMAL(28, 2)) AS refunds, CAST(SUM(cogs) AS DECIMAL(28, 2)) AS cogs,
+  CAST(SUM(revenue) - SUM(refund) - SUM(cogs) AS DECIMAL(28, 2)) AS margin
+FROM amounts GROUP BY 1, 2
+"""
+
+STREAMING_UNPAID_ORDER_ALERTS_SQL = """
+WITH opened AS (
+  SELECT id, MIN(_airbyte_extracted_at) AS opened_at, MIN(_airbyte_extracted_at) + INTERVAL 168 HOUR AS alert_at FROM shop_orders GROUP BY id
+)
+SELECT s.id AS order_id, opened_at, alert_at,
+  arg_max_null(financial_status, updated_at) AS financial_status, arg_max_null(total_price, updated_at) AS total_price
+FROM shop_orders s JOIN opened o ON s.id = o.id AND s._airbyte_extracted_at <= o.alert_at
+WHERE alert_at < (SELECT MAX(_airbyte_extracted_at) FROM shop_orders)
+GROUP BY 1, 2, 3
+HAVING bool_and(cancelled_at IS NULL AND (financial_status IS NULL OR financial_status IN ('pending', 'authorized', 'partially_paid')))
+"""
+
+
 REPORT_SQL = {
     "clean_orders": CLEAN_ORDERS_SQL,
     "order_line_costs": ORDER_LINE_COSTS_SQL,
@@ -940,6 +1081,14 @@ REPORT_SQL = {
     "sku_pair_affinity": SKU_PAIR_AFFINITY_SQL,
     "profit_build": DAILY_PROFIT_SQL,
     "month_close_drift": MONTH_CLOSE_DRIFT_SQL,
+    "refund_order_state": REFUND_ORDER_STATE_SQL,
+    "payment_state_durations": PAYMENT_STATE_DURATIONS_SQL,
+    "ad_spend_response": AD_SPEND_RESPONSE_SQL,
+    "pnl_unusual_days": PNL_UNUSUAL_DAYS_SQL,
+    "vat_reconciliation_monthly": VAT_RECONCILIATION_MONTHLY_SQL,
+    "paid_orders_changes": PAID_ORDERS_CHANGES_SQL,
+    "sku_margin_after_refunds": SKU_MARGIN_AFTER_REFUNDS_SQL,
+    "streaming_unpaid_order_alerts": STREAMING_UNPAID_ORDER_ALERTS_SQL,
 }
 
 # These reports carry the time of their calculation; the SQL states them as of 2025-01-01 UTC.

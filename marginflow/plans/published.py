@@ -7,11 +7,13 @@ stored, so that later jobs and tools read one agreed copy.
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marginflow.config import DEFAULT_HALO_LAGS, DEFAULT_TAX_RATE
+from marginflow.operators import dedup, marketplace, order_history, refunds, staging
 from marginflow.plans import jobs, reports
 from marginflow.plans.pipeline import clean_views, load_feeds, valid_feeds
 from marginflow.session import output_dir
@@ -42,9 +44,13 @@ def clean_creatives(spark: SparkSession, root: str) -> DataFrame:
     return publish_view(reports.clean_creatives(spark, root), "clean_creatives")
 
 
+def _out(spark: SparkSession, name: str, root: str, out_dir: str | None) -> str:
+    return out_dir.rstrip("/") if out_dir else output_dir(spark, name, root)
+
+
 def _table(spark: SparkSession, name: str, root: str, out_dir: str | None, report: DataFrame) -> DataFrame:
     """Replace the table ``name`` and return what is stored."""
-    return publish_table(report, f"{out_dir.rstrip('/') if out_dir else output_dir(spark, name, root)}/{name}")
+    return publish_table(report, f"{_out(spark, name, root, out_dir)}/{name}")
 
 
 def orders_latest_version(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -94,3 +100,36 @@ def raw_json_validation(spark: SparkSession, root: str, out_dir: str | None = No
     """
     clean_views(valid_feeds(load_feeds(spark, root))).publish()
     return _table(spark, "raw_json_quarantine", root, out_dir, reports.raw_json_validation(spark, root))
+
+
+def sku_margin_after_refunds(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Storefront margin per month and SKU, each refund shared out over its order's lines (stored as ``refund_shares``)."""
+    raw = load_feeds(spark, root)
+    orders = dedup.orders_latest_version(raw["shop_orders"], ("created_at", "cancelled_at", "financial_status", "line_items"))
+    shares = _table(spark, "refund_shares", root, out_dir, refunds.refund_shares(orders, staging.refund_totals(raw["shop_refunds"])))
+    return refunds.sku_margin_after_refunds(staging.order_line_costs(orders, raw["sku_costs"]), shares)
+
+
+UTC = dt.timezone.utc
+
+
+def paid_orders_changes(
+    spark: SparkSession,
+    root: str,
+    out_dir: str | None = None,
+    first: dt.datetime = dt.datetime(2024, 12, 1, tzinfo=UTC),
+    second: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=UTC),
+) -> DataFrame:
+    """Orders inserted, changed or deleted between the paid-orders tables as published at two instants; both are stored."""
+    out, orders = _out(spark, "paid_orders_changes", root, out_dir), load_feeds(spark, root)["shop_orders"]
+    paths = [f"{out}/{name}" for name in ("first", "second")]
+    for path, instant in zip(paths, (first, second)):
+        snapshot = order_history.paid_orders_at(orders, instant)
+        order_history.store_snapshot(snapshot, path)
+    return order_history.snapshot_changes(spark, *paths, snapshot.schema)
+
+
+def approx_orders_shipped_by_period(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Estimated distinct marketplace orders shipped per week and month, from one stored summary per ship day."""
+    daily = marketplace.shipped_order_summaries(load_feeds(spark, root)["marketplace_shipments"])
+    return marketplace.approx_orders_shipped_by_period(_table(spark, "shipped_order_summaries", root, out_dir, daily))

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from marginflow.config import DEFAULT_HALO_LAGS, DEFAULT_TAX_RATE, DEFAULT_UTC_OFFSET_HOURS
 from marginflow.functions.expressions import local_date
-from marginflow.operators import audits, dedup, finance, forecast, halo, marketing, marketplace, month_close, products, settlements, staging
+from marginflow.operators import audits, dedup, finance, forecast, halo, marketing, marketplace, month_close, order_history, products
+from marginflow.operators import refunds, settlements, spend_response, staging, unusual_days
 from marginflow.plans.pipeline import (
     clean_views,
     daily_pnl_from_raw,
@@ -27,6 +28,7 @@ from marginflow.plans.pipeline import (
     load_feeds,
 )
 from marginflow.schemas import SKU_COSTS
+from marginflow.session import materialize
 
 # --- cleaned views ---------------------------------------------------------------
 
@@ -381,3 +383,34 @@ def revenue_forecast(spark: SparkSession, root: str, horizon_days: int = 28) ->
     }
     plan = raw["ad_spend_plan"].groupBy(F.col("plan_date").alias("date")).agg(F.sum("planned_spend").alias("x"))
     return forecast.revenue_forecast(x, channels, horizon_days, plan)
+
+
+# --- order history, VAT, spend response and unusual days ---------------------------
+
+
+def refund_order_state(spark: SparkSession, root: str) -> DataFrame:
+    raw = load_feeds(spark, root)
+    return refunds.refund_order_state(raw["shop_refunds"], raw["shop_orders"])
+
+
+def payment_state_durations(spark: SparkSession, root: str) -> DataFrame:
+    return order_history.payment_state_durations(load_feeds(spark, root)["shop_orders"])
+
+
+def ad_spend_response(spark: SparkSession, root: str) -> DataFrame:
+    insights = load_feeds(spark, root)["ad_insights"]
+    return spend_response.ad_spend_response(dedup.insights_latest_restatement(insights, ("campaign_id", "spend", "action_values")))
+
+
+def pnl_unusual_days(spark: SparkSession, root: str) -> DataFrame:
+    return unusual_days.pnl_unusual_days(materialize(daily_pnl_deduped(spark, root)))
+
+
+def vat_reconciliation_monthly(spark: SparkSession, root: str, tax_rate: Decimal = DEFAULT_TAX_RATE) -> DataFrame:
+    raw = load_feeds(spark, root)
+    return finance.vat_reconciliation_monthly(
+        daily_pnl_deduped(spark, root, tax_rate),
+        dedup.orders_latest_version(raw["shop_orders"], ("created_at", "cancelled_at", "financial_status", "total_tax")),
+        staging.refund_totals(raw["shop_refunds"]),
+        dedup.shipments_dedup(raw["marketplace_shipments"]),
+    )

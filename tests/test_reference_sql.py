@@ -3,8 +3,8 @@
 import pytest
 
 from marginflow.operators.reference_sql import REPORT_SQL, TIMED_REPORT_SQL
-from marginflow.plans import incremental, jobs, reports
-from marginflow.streaming import jobs as streaming
+from marginflow.plans import incremental, jobs, published, reports
+from marginflow.streaming import alerts, jobs as streaming
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
 from tests.conftest import data_dir
 
@@ -25,6 +25,9 @@ RUNNERS = {
     "streaming_marketplace_daily": streaming.streaming_marketplace_daily,
     "streaming_orders_latest": streaming.streaming_orders_latest,
     "streaming_refund_totals": streaming.streaming_refund_totals,
+    "streaming_unpaid_order_alerts": alerts.streaming_unpaid_order_alerts,
+    "paid_orders_changes": published.paid_orders_changes,
+    "sku_margin_after_refunds": published.sku_margin_after_refunds,
 }
 
 

@@ -233,3 +233,20 @@ def test_streams_take_empty_feeds(spark, scratch):
 def test_shipments_without_an_order_give_no_day(spark, scratch):
     root = write_feeds(spark, scratch, marketplace_shipments=[dict(shipment_item_id="1", item_price=money(5))])
     assert streaming.streaming_marketplace_daily(spark, root, f"{scratch}/a").collect() == []
+
+
+def test_a_new_price_list_applies_to_all_dates(spark, scratch):
+    raw = dict(load_feeds(spark, small_root()))
+    early = raw | {name: raw[name].filter(F.col("_airbyte_extracted_at") < F.lit(dt.datetime(2024, 7, 1))) for name in incremental.INCREMENTAL_FEEDS}
+    incremental.incremental_daily_pnl_merge(spark, early, scratch)
+    raw["sku_costs"] = raw["sku_costs"].withColumn("cost_per_unit", (F.col("cost_per_unit") + 1).cast("decimal(18,2)"))
+    expected = finance.daily_pnl_from_feeds(*[raw[n] for n in incremental.INCREMENTAL_FEEDS], raw["sku_costs"])
+    assert rows_of_spark(incremental.incremental_daily_pnl_merge(spark, raw, scratch)) == rows_of_spark(expected)
+
+
+def test_state_lookups_read_few_records(spark, scratch):
+    table = incremental.VersionedTable(spark, scratch)
+    for epoch in range(7):
+        table.record(epoch=epoch)
+    assert table.state()[0] == 7 and table.last_epoch() == 6
+    assert len([name for name in os.listdir(table.progress_path) if name.startswith("record")]) == incremental.KEPT_RECORDS

@@ -17,14 +17,19 @@ lines, so that a shard stays small enough for one task.
 
 from __future__ import annotations
 
+import string
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from hashlib import md5
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from marginflow.llm.text import SPACE_CHARS, ascii_lower, bind, packed, stored
 
+LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 MIN_CHARS = 10
 SHARD_LINES = 200_000
 SLOTS = 4
@@ -106,7 +111,7 @@ def line_keys(text: Column, min_chars: int = MIN_CHARS) -> Column:
 
 
 def _references(docs: DataFrame, key: str, text: str, min_chars: int) -> DataFrame:
-    lines = F.array_distinct(F.filter(line_keys(F.col(text), min_chars), lambda x: x.isNotNull()))
+    lines = F.filter(line_keys(F.col(text), min_chars), lambda x: x.isNotNull())
     return docs.where(F.col(key).isNotNull()).select(F.explode(lines).alias("line"), F.col(key).alias("doc_id"))
 
 
@@ -189,7 +194,7 @@ def empty_index(docs: DataFrame, n_shards: int = 64, key: str = "doc_id") -> Lin
 
 def add_documents(index: LineIndex, docs: DataFrame, key: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS) -> LineIndex:
     """Index with the lines of ``docs`` added. Documents already in it, and repeated rows, count once."""
-    new = stored(_references(docs, key, text, min_chars))
+    new = stored(_references(docs, key, text, min_chars).distinct())
     references = stored(index.references.unionByName(new).distinct())
     return _updated(index, references, new.select("line").distinct())
 
@@ -215,6 +220,31 @@ def repeated_lines(index: LineIndex) -> DataFrame:
     return possible.join(index.counts.where("n_docs > 1"), "line").select("line", "first_doc")
 
 
+def _key(line: str, min_chars: int) -> bytes | None:
+    """The same key as ``line_keys`` gives."""
+    line = line.strip(SPACE_CHARS).translate(LOWER)
+    return md5(line.encode()).digest() if len(line) >= min_chars else None
+
+
+def _without(min_chars: int):
+    """Texts without the lines whose keys are listed, and how many went; NULL where none are listed."""
+
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, drops in batches:
+            results = []
+            for text, listed in zip(texts, drops):
+                if not listed.is_valid:
+                    results.append(None)
+                    continue
+                gone, lines = set(listed.as_py()), text.as_py().split("\n")
+                kept = [line for line in lines if _key(line, min_chars) not in gone]
+                results.append({"text": "\n".join(kept), "n_dropped": len(lines) - len(kept)})
+            yield pa.array(results, pa.struct([("text", pa.string()), ("n_dropped", pa.int64())]))
+
+    cut.__annotations__ = {"batches": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
+    return F.arrow_udf(cut, "text string, n_dropped bigint")
+
+
 def drop_repeated_lines(docs: DataFrame, index: LineIndex, key: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` without the lines that another document with a smaller key holds.
 
@@ -234,18 +264,12 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, key: str = "doc_id",
     )
     rows = packed(docs.drop("n_lines", "n_dropped"), key=F.col(key), body=F.coalesce(F.col(text), F.lit("")))
 
-    def kept(drops: Column) -> Column:
-        pairs = F.arrays_zip(F.split("body", "\n").alias("line"), line_keys(F.col("body"), min_chars).alias("key"))
-        stay = F.filter(pairs, lambda x: ~F.coalesce(F.array_contains(drops, x["key"]), F.lit(False)))
-        return F.transform(stay, lambda x: x["line"])
-
     lines = F.size(F.split("body", "\n")).cast("long")
-    judged = rows.join(drops, F.col("key") == F.col("_doc"), "left").withColumn(
-        "kept", F.when(F.col("_drops").isNotNull(), kept(F.col("_drops")))
-    )
-    new_text = F.when(F.col("kept").isNull(), F.col("body")).otherwise(F.array_join("kept", "\n"))
+    affected = F.when(F.col("_drops").isNotNull(), F.col("body"))  # other texts need not leave the JVM
+    judged = rows.join(drops, F.col("key") == F.col("_doc"), "left").withColumn("kept", _without(min_chars)(affected, F.col("_drops")))
+    new_text = F.coalesce("kept.text", "body")
     return judged.select(
         *[new_text.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.drop("n_lines", "n_dropped").columns],
         lines.alias("n_lines"),
-        F.when(F.col("kept").isNull(), 0).otherwise(lines - F.size("kept")).cast("long").alias("n_dropped"),
+        F.coalesce("kept.n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 
@@ -49,6 +50,16 @@ def test_repeated_lines_go_and_come_back(spark):
     assert kept(docs.limit(0), line_dedup.empty_index(docs)) == {}
 
 
+def test_long_documents_take_time_in_proportion(spark):
+    rows = [(i, "\n".join(f"This line has number {n}" for n in range(40_000)) + f"\nThe end of document {i}") for i in range(2)]
+    docs = frame(spark, rows)
+    start = time.monotonic()
+    index = line_dedup.add_documents(line_dedup.empty_index(docs), docs)
+    kept = {r.doc_id: (r.text, r.n_dropped) for r in line_dedup.drop_repeated_lines(docs, index).collect()}
+    assert kept == {0: (rows[0][1], 0), 1: ("The end of document 1", 40_000)}
+    assert time.monotonic() - start < 60  # comparing all pairs of lines takes many minutes
+
+
 def test_shards_grow_with_the_lines(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "SHARD_LINES", 20)
     rows = [(i, f"This line has number {i}\nThis line has number {i // 2 + 500}") for i in range(100)]

@@ -94,4 +94,6 @@ def in_file_order(frame: DataFrame) -> DataFrame:
         placed = frame.select(F.struct(*[F.col(f"`{c}`") for c in frame.columns]).alias("row"), file["file_name"].alias("file"), file["row_index"].alias("at"))
     except AnalysisException:
         return frame
-    return placed.repartitionByRange("file", "at").sortWithinPartitions("file", "at").select("row.*")
+    # Part numbers are padded to five digits, so longer names come after all shorter ones.
+    order = [F.length("file"), F.col("file"), F.col("at")]
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order).select("row.*")

@@ -11,9 +11,9 @@ contributes its two smallest members.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, functions as F
 
-from marginflow.llm.text import bind, hashed_shingles, packed, split_words, stored
+from marginflow.llm.text import bind, hashed_shingles, split_words
 
 K = 2
 BINS = 64
@@ -81,28 +81,3 @@ def likeness(a: Column, b: Column) -> Column:
     """Share of equal entries of two fingerprints, 0 to 1; two empty fingerprints are alike."""
     largest = F.greatest(F.size(a), F.size(b))
     return F.when(largest == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / largest)
-
-
-def with_next(rows: DataFrame, key: str, columns: list[str], span: int = 1024) -> DataFrame:
-    """Add ``next``, a struct of ``columns`` taken from the row with the next larger ``key``.
-
-    The last row gets the first one; a lone row gets itself. ``key`` is an integer. Rows are
-    grouped by ranges of ``span`` keys, and the first row of each range is also sent to the range
-    before it, so no task sees more than one range at a time. Rows with equal keys follow each
-    other in the order of ``columns``; rows without a key come first.
-    """
-    keyed = packed(rows.drop("next"), key=F.col(key), wanted=F.struct(*columns))
-    width = F.floor(F.col("key") / span)
-    firsts = stored(keyed.groupBy(width.alias("range")).agg(F.min("key").alias("first")))
-    order = Window.orderBy("range")  # one short row per range of keys
-    around = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_first = F.row_number().over(order) == 1
-    before = F.when(is_first, F.last("range").over(around)).otherwise(F.lag("range").over(order))
-    # ``turn`` puts the very first row behind the last range.
-    links = firsts.select("first", F.struct(before.alias("range"), is_first.cast("int").alias("turn"), F.lit(True).alias("guest")).alias("link"))
-    own = F.struct(width.alias("range"), F.lit(0).alias("turn"), F.lit(False).alias("guest"))
-    placed = keyed.join(links, F.col("key").eqNullSafe(F.col("first")), "left").withColumn(
-        "place", F.explode(F.when(F.col("link").isNull(), F.array(own)).otherwise(F.array(own, F.col("link"))))
-    )
-    along = Window.partitionBy("place.range").orderBy("place.turn", "key", "place.guest", "wanted")
-    return placed.withColumn("next", F.lead("wanted").over(along)).where(~F.col("place.guest")).select("row.*", "next")

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from marginflow.llm.bpe import decode_documents, encode_documents, read_ranks
 from marginflow.llm.chat import format_chats
-from marginflow.llm.fingerprints import likeness, order_minhash, with_next
 from marginflow.llm.labelled import held_out
 from marginflow.llm.licenses import scan_licenses
 from marginflow.llm.line_dedup import add_documents, drop_repeated_lines, empty_index
@@ -56,33 +55,6 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     return judged.select("doc_id", *[F.col(f"quality.{name}") for name in names])
 
 
-def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprint of every document and of a copy whose second half comes from the next one.
-
-    The edited copy shows what the fingerprint is for: it stays near the original, while the
-    next document does not.
-    """
-    docs = read_documents(spark, root).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(docs.withColumn("sketch", order_minhash(F.col("text"))), "doc_id", ["text", "sketch"])
-    n, half = F.length("text"), F.floor(F.length("text") / 2)
-    edited = pairs.withColumn(
-        "edited", F.concat(F.left("text", n - half), F.left(F.col("next.text"), half))
-    ).withColumn("edited_sketch", order_minhash(F.col("edited")))
-
-    def as_text(sketch: str) -> Column:
-        return F.array_join(F.transform(sketch, lambda h: F.lpad(F.hex(h.cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
-
-    return edited.select(
-        "doc_id",
-        n.cast("long").alias("n_chars"),
-        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        as_text("sketch").alias("fingerprint"),
-        as_text("edited_sketch").alias("edited_fingerprint"),
-        likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        likeness(F.col("sketch"), F.col("next.sketch")).alias("near_next"),
-    )
-
-
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """All documents in an order that mixes their sources by tempered weights."""
     docs = read_documents(spark, root)

@@ -7,7 +7,6 @@ import random
 import re
 
 import pyspark.sql.functions as F
-import pytest
 
 from marginflow.llm import bpe, chat, fingerprints, licenses, quality_rules
 
@@ -113,13 +112,6 @@ def test_long_repetitive_texts_keep_their_fingerprints(spark):
     assert all(not set(f) & set(g) for i, f in enumerate(prints) for g in prints[:i])
 
 
-@pytest.mark.parametrize("keys", [[5], [1, 2, 3], [0, 9, 10, 11, 35, 36, 70], []])
-def test_next_row_is_found_across_ranges(spark, keys):
-    rows = spark.createDataFrame([(k, f"t{k}") for k in keys], "doc_id bigint, text string")
-    got = {r.doc_id: r.next.text for r in fingerprints.with_next(rows, "doc_id", ["text"], span=10).collect()}
-    assert got == {k: f"t{keys[(i + 1) % len(keys)]}" for i, k in enumerate(keys)}
-
-
 def cheapest(roles: list, state: str = chat.START) -> float:
     if not roles:
         return 0

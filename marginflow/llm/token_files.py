@@ -64,8 +64,9 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
 # splits there and drops white space, so the ids stay the same, but fewer distinct words remain.
 BEFORE_MARK = r"([A-Za-z0-9])([.,;:!?)\"#$%&*])"
 
-STEP_BYTES = 4_000_000
-KNOWN_WORDS = 300_000
+STEP_BYTES = 2_000_000
+KNOWN_WORDS = 200_000
+COUNTED_IDS = 1 << 20
 
 
 class WordTokenizer:
@@ -151,9 +152,11 @@ def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each id occurs in a partition."""
     counts = np.zeros(0, np.int64)
     for batch in batches:
-        found = np.bincount(_flat(batch.column(0))[0], minlength=len(counts))
-        found[: len(counts)] += counts
-        counts = found
+        ids = _flat(batch.column(0))[0]
+        for start in range(0, len(ids), COUNTED_IDS):
+            found = np.bincount(ids[start : start + COUNTED_IDS], minlength=len(counts))
+            found[: len(counts)] += counts
+            counts = found
     seen = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(counts[seen])], ["token_id", "n"])
 

@@ -14,7 +14,9 @@ A set of token files is a folder with three tables, readable with or without Spa
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -65,10 +67,15 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
 BEFORE_MARK = r"([A-Za-z0-9])([.,;:!?)\"#$%&*])"
 
 STEP_BYTES = 2_000_000
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 500_000
 COUNTED_IDS = 1 << 20
 
 
+# Words that the tokenizer takes as one piece each, so that several can be encoded in one text.
+ONE_PIECE = re.compile("[a-zß-öø-ÿ]+")
+WORD_END = "</w>"
+
+
 class WordTokenizer:
     """Token ids of texts, equal to encoding each in one go, for tokenizers that split at white space and drop it.
 
@@ -79,20 +86,40 @@ class WordTokenizer:
     def __init__(self, content: str, end_id: int | None = END_ID):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         self.tokenizer, self.end_id = Tokenizer.from_str(content), end_id
+        self.lowers = "Lowercase" in repr(self.tokenizer.normalizer)
         self.kind = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.known: dict[str, bytes] = {}
 
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words: plain ones joined in one text, whose ids part at word ends, all others one by one."""
+        plain = [w for w in words if ONE_PIECE.fullmatch(w)]
+        ids = self._encode([" ".join(plain)])[0]
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(plain):  # a vocabulary without word ends
+            plain, ends = [], ends[:0]
+        joined, size = ids.tobytes(), self.kind.itemsize
+        cuts = [0, *(ends * size).tolist()]
+        self.known.update((w, joined[a:b]) for w, a, b in zip(plain, cuts, cuts[1:]))
+        others = [w for w in words if w not in self.known]
+        self.known.update((w, x.tobytes()) for w, x in zip(others, self._encode(others)))
+
     def _ids_of(self, words: list[str]) -> list[bytes]:
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known, new = {}, words
         for start in range(0, len(new), 10_000):
-            some = new[start : start + 10_000]
-            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, self.kind).tobytes()) for w, e in zip(some, encoded))
+            self._learn(new[start : start + 10_000])
         return [self.known[w] for w in words]
 
     def _step(self, texts: pa.Array) -> pa.ListArray:
+        if self.lowers and not pc.any(pc.match_substring(texts, "<|")).as_py():  # special tokens are spelled in lower case
+            texts = pc.ascii_lower(texts)
         split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, BEFORE_MARK, r"\1 \2"))
         words = split.flatten().dictionary_encode()
         ids_of = self._ids_of(words.dictionary.to_pylist())
@@ -120,6 +147,12 @@ class WordTokenizer:
             yield int(start), self._step(texts[start:end])
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(content: str, end_id: int | None) -> WordTokenizer:
+    """The tokenizer of this Python worker, which remembers words from one task to the next."""
+    return WordTokenizer(content, end_id)
+
+
 def read_tokenizer(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
     """Content of a tokenizer file in ``folder``, by default the one named by ``TOKENIZER_DIR``."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
@@ -134,7 +167,7 @@ def tokenize_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", tex
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)  # the vocabulary, a few megabytes
 
     def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(shared.value, end_id)
+        encoder = word_tokenizer(shared.value, end_id)
         for batch in batches:
             for start, ids in encoder.steps(batch.column(1)):
                 yield pa.RecordBatch.from_arrays([batch.column(0)[start : start + len(ids)], ids], ["doc_id", "token_ids"])

@@ -60,3 +60,12 @@ def test_forgotten_words_are_encoded_again(monkeypatch):
     texts = ["one two three", "four one", "two two five six seven", "", "one"]
     wanted = [tokenizer.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
     assert [ids for _, step in tokenizer.steps(pa.array(texts)) for ids in step.to_pylist()] == wanted
+
+
+def test_every_kind_of_word_is_encoded_as_in_its_text():
+    tokenizer = token_files.WordTokenizer(token_files.read_tokenizer(), end_id=None)
+    assert tokenizer.lowers
+    texts = ["İstanbul ª µm ß Straße ÀÉÎ ÿ a\u0301b", "DON'T 'TWAS rock'n'roll it's, 'S", "x<|ENDOFTEXT|>y <|endoftext|>", "A1b2 naïve-ness ÷ × 3,000.5"]
+    for text in texts:
+        (_, ids), = tokenizer.steps(pa.array([text]))
+        assert ids.to_pylist() == [tokenizer.tokenizer.encode(text, add_special_tokens=False).ids]

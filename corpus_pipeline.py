@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marginflow.llm.bpe import encode_documents, read_ranks
 from marginflow.llm.line_dedup import add_documents, drop_repeated_lines, empty_index
-from marginflow.llm.mixing import mix_sources, tempered_weights
+from marginflow.llm.mixing import mix_sources, tempered_shares
 from marginflow.llm.near_dedup import near_duplicates
 from marginflow.llm.quality_ranking import CUT_SCORE, quality_score, train_quality
 from marginflow.llm.text import in_file_order, stored
@@ -38,8 +38,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, ordered so that every stretch holds the sources by their tempered weights."""
-    return mix_sources(docs, tempered_weights(docs)).select(docs.columns)
+    """All documents, ordered so that every stretch holds the sources by their tempered shares."""
+    return mix_sources(docs, tempered_shares(docs)).select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

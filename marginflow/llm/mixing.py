@@ -5,10 +5,10 @@ time ``floor(j / w)`` and is due at ``ceil((j + 1) / w)``; each slot takes the r
 that is due first. At any point of the order, every source is then less than one block from
 its exact share.
 
-The schedule is made from the number of rows per source and the exact weights, in stretches that
-each go on from the state in which the one before ended, so errors do not add up. Finding a row's
-place takes its number within the source, which comes from counts per bucket of the source, not
-from a sort of the whole source.
+Weights are whole shares, so the schedule repeats exactly after as many slots as they sum up to. The
+driver makes that one period, whose length doesn't depend on the table; the slot of any block then
+follows from its number. Finding a row's place takes its number within the source, which comes from
+counts per bucket of the source, not from a sort of the whole source.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator, Mapping
 from fractions import Fraction
-from functools import reduce
-from itertools import islice
 from math import lcm
 
 import pyarrow as pa
@@ -26,17 +24,18 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from marginflow.llm.text import packed, stored
 
 BLOCK_ROWS = 16
-CYCLE = 250_000
+PERIOD = 1 << 16
 
 
-def tempered_weights(docs: DataFrame, source: str = "source", power: float = 0.7) -> dict[str | None, float]:
-    """Weights in proportion to ``rows ** power`` per source: small sources count for more.
+def tempered_shares(docs: DataFrame, source: str = "source", power: float = 0.7, period: int = PERIOD) -> dict[str | None, int]:
+    """Shares in proportion to ``rows ** power`` per source: small sources count for more.
 
-    Returns one number per source to the caller.
+    Shares are rounded to whole numbers, at least 1, that sum up to about ``period``. Returns one
+    number per source to the caller.
     """
     counts = docs.groupBy(source).count().collect()
     total = sum(r["count"] ** power for r in counts)
-    return {r[0]: r["count"] ** power / total for r in counts}
+    return {r[0]: max(1, round(period * r["count"] ** power / total)) for r in counts}
 
 
 def exact_shares(weights: Mapping[str | None, float]) -> dict[str | None, int]:
@@ -70,42 +69,43 @@ def fair_schedule(blocks: Mapping[str | None, int], weights: Mapping[str | None,
             heapq.heappush(waiting, ((j + 1) * total // shares[order[rank]], rank, j + 1))
 
 
-def _slots(spark: SparkSession, blocks: Mapping[str | None, int], weights: Mapping[str | None, float], cycle: int) -> DataFrame:
-    """``(rank, block, slot)`` of every block, ``rank`` being the source's place in ``blocks``; ``cycle`` slots at a time."""
-    ranks, schedule, parts = {s: i for i, s in enumerate(blocks)}, fair_schedule(blocks, weights), []
-    while stretch := list(islice(schedule, cycle)):
-        first = len(parts) * cycle
-        columns = {
-            "rank": pa.array([ranks[s] for s, _ in stretch], pa.int32()),
-            "block": pa.array([j for _, j in stretch], pa.int64()),
-            "slot": pa.array(range(first, first + len(stretch)), pa.int64()),
-        }
-        parts.append(stored(spark.createDataFrame(pa.table(columns))))
-    return reduce(DataFrame.unionByName, parts)
+def _period(spark: SparkSession, shares: Mapping[str | None, int]) -> DataFrame:
+    """``(rank, nth, offset)``: the slot of the ``nth`` block of every source, ``rank`` being its place in ``shares``."""
+    ranks = {s: i for i, s in enumerate(shares)}
+    schedule = [(ranks[s], nth) for s, nth in fair_schedule(shares, shares)]
+    columns = {
+        "rank": pa.array([rank for rank, _ in schedule], pa.int32()),
+        "nth": pa.array([nth for _, nth in schedule], pa.int64()),
+        "offset": pa.array(range(len(schedule)), pa.int64()),
+    }
+    return stored(spark.createDataFrame(pa.table(columns)))
 
 
 def mix_sources(
     docs: DataFrame,
-    weights: Mapping[str | None, float],
+    shares: Mapping[str | None, int],
     source: str = "source",
     key: str = "doc_id",
     block_rows: int = BLOCK_ROWS,
-    cycle: int = CYCLE,
     bucket_rows: int = 5_000,
 ) -> DataFrame:
-    """Order all rows so that every stretch mixes the sources by ``weights``.
+    """Order all rows so that every stretch mixes the sources by ``shares``.
+
+    A source's target weight is its share of the sum of all. Shares are whole numbers, and the driver
+    makes a schedule of as many slots as they sum up to.
 
     Adds ``mix_slot``, the slot of the row's block, and ``mix_row``, its place in the block. The
     result is partitioned and sorted by them, so that files written from it, read in order, follow
-    the mix. No row is dropped or repeated: when a source runs out, the others close up, keeping
-    their shares among themselves. Within a source, rows come in a random
+    the mix. No row is dropped or repeated: when a source runs out, its slots stay empty, and the
+    others keep their shares among themselves. Within a source, rows come in a random
     but repeatable order by hash of ``key``.
 
-    NULL is a source of its own. A source without a weight, or with 0, gets the smallest positive
-    weight. The schedule is made on the driver, ``cycle`` blocks at a time to bound its memory.
-    Repeated rows are all kept. Columns named ``mix_slot`` or ``mix_row`` are replaced. An empty
-    table stays empty.
+    NULL is a source of its own. A source without a share, or with 0, gets the smallest positive
+    share. Repeated rows are all kept. Columns named ``mix_slot`` or ``mix_row`` are replaced. An
+    empty table stays empty.
     """
+    if any(s < 0 or s != int(s) for s in shares.values()):
+        raise ValueError("shares must be whole numbers of at least 0")
     docs = docs.drop("mix_slot", "mix_row")
     n_buckets = max(1, docs.count() // bucket_rows)
     shuffled = F.xxhash64(F.col(key))
@@ -113,33 +113,28 @@ def mix_sources(
 
     # Rows of a source before each of its buckets: one short row per source and bucket.
     counts = stored(rows.groupBy("source", "bucket").count())
-    totals = {r[0]: r[1] for r in counts.groupBy("source").agg(F.sum("count")).collect()}
-    if not totals:
+    found = [r[0] for r in counts.select("source").distinct().collect()]
+    if not found:
         return docs.withColumns({"mix_slot": F.lit(None).cast("long"), "mix_row": F.lit(None).cast("long")})
-    before = counts.withColumn("before", F.sum("count").over(Window.partitionBy("source").orderBy("bucket")) - F.col("count"))
-
-    least = min([w for w in weights.values() if w > 0], default=1.0)
-    blocks = {s: -(-n // block_rows) for s, n in totals.items()}
-    slots = _slots(docs.sparkSession, blocks, {s: weights.get(s, least) for s in blocks}, cycle)
+    least = min([s for s in shares.values() if s], default=1)
+    used = {s: shares.get(s) or least for s in found}
     kind = docs.schema[source].dataType.simpleString()
-    ranks = docs.sparkSession.createDataFrame([(s, i) for i, s in enumerate(blocks)], f"_of {kind}, rank int")
-
-    # The slots of the blocks that each bucket has rows of, in order.
-    first, last = F.floor(F.col("before") / block_rows), F.floor((F.col("before") + F.col("count") - 1) / block_rows)
-    places = stored(
-        before.join(F.broadcast(ranks), F.col("source").eqNullSafe(F.col("_of")))
-        .select("rank", F.col("source").alias("_source"), F.col("bucket").alias("_bucket"), "before", F.explode(F.sequence(first, last)).alias("block"))
-        .join(slots, ["rank", "block"])
-        .groupBy("_source", "_bucket", "before")
-        .agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+    ranks = docs.sparkSession.createDataFrame([(s, i, used[s]) for i, s in enumerate(used)], f"_of {kind}, rank int, share bigint")
+    before = F.sum("count").over(Window.partitionBy("source").orderBy("bucket")) - F.col("count")
+    starts = stored(
+        counts.withColumn("before", before)
+        .join(ranks, F.col("source").eqNullSafe(F.col("_of")))
+        .select(F.col("source").alias("_source"), F.col("bucket").alias("_bucket"), "before", "rank", "share")
     )
 
     within = Window.partitionBy("source", "bucket").orderBy("order", "key")
-    n = F.col("n") + F.col("before")
-    nth = F.floor(n / block_rows) - F.floor(F.col("before") / block_rows)
+    block = F.floor(F.col("n") / block_rows)
     placed = (
         rows.withColumn("n", F.row_number().over(within) - 1)
-        .join(places, F.col("source").eqNullSafe(F.col("_source")) & (F.col("bucket") == F.col("_bucket")))
-        .select("row.*", F.get("slots", nth.cast("int")).alias("mix_slot"), (n % block_rows).alias("mix_row"))
+        .join(starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("bucket") == F.col("_bucket")))
+        .withColumn("n", F.col("n") + F.col("before"))
+        .select("row", "rank", (F.col("n") % block_rows).alias("mix_row"), F.floor(block / F.col("share")).alias("period"), (block % F.col("share")).alias("nth"))
+        .join(_period(docs.sparkSession, used), ["rank", "nth"])
+        .select("row.*", (F.col("period") * sum(used.values()) + F.col("offset")).alias("mix_slot"), "mix_row")
     )
     return placed.repartitionByRange("mix_slot").sortWithinPartitions("mix_slot", "mix_row")

@@ -9,7 +9,7 @@ from marginflow.llm.chat import format_chats
 from marginflow.llm.labelled import held_out
 from marginflow.llm.licenses import scan_licenses
 from marginflow.llm.line_dedup import add_documents, drop_repeated_lines, empty_index
-from marginflow.llm.mixing import mix_sources, tempered_weights
+from marginflow.llm.mixing import mix_sources, tempered_shares
 from marginflow.llm.near_dedup import near_duplicates
 from marginflow.llm.quality_ranking import CUT_SCORE, quality_score, train_quality
 from marginflow.llm.quality_rules import apply_quality_rules
@@ -56,9 +56,9 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """All documents in an order that mixes their sources by tempered weights."""
+    """All documents in an order that mixes their sources by tempered shares."""
     docs = read_documents(spark, root)
-    return mix_sources(docs, tempered_weights(docs))
+    return mix_sources(docs, tempered_shares(docs))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

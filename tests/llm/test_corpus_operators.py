@@ -7,6 +7,7 @@ import re
 import time
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from marginflow.llm import line_dedup, mixing, near_dedup, quality_ranking, toxicity
 
@@ -124,25 +125,38 @@ def test_sources_stay_within_one_block_of_their_weight():
         assert seen == blocks
 
 
-def test_mixed_rows_follow_the_weights(spark):
-    weights = {"a": 0.6180339, "b": 0.3, None: 0.0819661}
+def test_mixed_rows_follow_the_shares(spark):
+    shares = {"a": 617, "b": 301, None: 79}
+    total = sum(shares.values())
     rows = [(i, "t", "a" if i % 100 < 62 else "b" if i % 100 < 92 else None, "", 1) for i in range(6000)]
-    got = mixing.mix_sources(spark.createDataFrame(rows, DOCS), weights, block_rows=1, cycle=1000, bucket_rows=500).collect()
-    seen = dict.fromkeys(weights, 0)
+    got = mixing.mix_sources(spark.createDataFrame(rows, DOCS), shares, block_rows=1, bucket_rows=500).collect()
+    seen = dict.fromkeys(shares, 0)
     for place, row in enumerate(got[:5800]):
         seen[row.source] += 1
-        assert row.mix_slot == place and all(abs(seen[s] - (place + 1) * w) < 1 for s, w in weights.items())
+        assert row.mix_slot == place and all(abs(seen[s] * total - (place + 1) * w) < total for s, w in shares.items())
+
+
+def test_the_schedule_is_as_long_for_large_tables(spark):
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, F.concat(F.lit("s"), F.col("id") % 50)).alias("source"))
+    shares = mixing.tempered_shares(docs, period=500)
+    assert len(shares) == 51 and min(shares.values()) > 0 and abs(sum(shares.values()) - 500) <= 51
+    seen, total = dict.fromkeys(shares, 0), sum(shares.values())
+    rows_of = {r[0]: r[1] for r in docs.groupBy("source").count().collect()}
+    runs_out = min(rows_of[s] * total // n for s, n in shares.items())
+    for place, row in enumerate(mixing.mix_sources(docs, shares, block_rows=1).take(runs_out)):
+        seen[row.source] += 1
+        assert all(abs(seen[s] * total - (place + 1) * n) < total for s, n in shares.items())
 
 
 def test_mixing_keeps_every_row(spark):
     rows = [(i, f"t{i}", "a" if i % 3 else None if i % 2 else "b") for i in range(500)] + [(1, "t1", "a")]
     docs = frame(spark, rows)
-    mixed = mixing.mix_sources(docs, {"a": 0.2, "b": 0.6}, block_rows=4, cycle=20, bucket_rows=50)
+    mixed = mixing.mix_sources(docs, {"a": 1, "b": 3}, block_rows=4, bucket_rows=50)
     got = mixed.collect()
     assert sorted((r.doc_id, r.text) for r in got) == sorted((r[0], r[1]) for r in rows)
     places = [(r.mix_slot, r.mix_row) for r in got]
     assert places == sorted(places) and len(set(places)) == len(places)
-    assert mixing.mix_sources(docs.limit(0), {"a": 1.0}).count() == 0
+    assert mixing.mix_sources(docs.limit(0), {"a": 1}).count() == 0
 
 
 def made_comments(seed: int, n: int) -> list[tuple[str, int]]:

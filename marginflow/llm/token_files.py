@@ -160,7 +160,10 @@ def read_tokenizer(folder: str | None = None, name: str = TOKENIZER_FILE) -> str
 
 
 def tokenize_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", end_id: int | None = END_ID) -> DataFrame:
-    """``(doc_id, token_ids)`` of every row, ``end_id`` after each text; NULL counts as an empty text.
+    """``(doc_id, token_bytes)`` of every row, ``end_id`` after each text; NULL counts as an empty text.
+
+    ``token_bytes`` holds the ids as little-endian unsigned 32-bit numbers, which pass between
+    Python and Spark as one block, not number by number.
 
     ``key`` is an integer; it may be NULL or repeat. Other columns are not read.
     """
@@ -170,15 +173,25 @@ def tokenize_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", tex
         encoder = word_tokenizer(shared.value, end_id)
         for batch in batches:
             for start, ids in encoder.steps(batch.column(1)):
-                yield pa.RecordBatch.from_arrays([batch.column(0)[start : start + len(ids)], ids], ["doc_id", "token_ids"])
+                yield pa.RecordBatch.from_arrays([batch.column(0)[start : start + len(ids)], _as_bytes(ids)], ["doc_id", "token_bytes"])
+
+    return docs.select(F.col(key).cast("long"), text).mapInArrow(encode_texts, "doc_id bigint, token_bytes binary")
+
 
-    return docs.select(F.col(key).cast("long"), text).mapInArrow(encode_texts, "doc_id bigint, token_ids array<int>")
+def _as_bytes(lists: pa.ListArray) -> pa.BinaryArray:
+    """Each list of ids as the bytes of its numbers, without a copy."""
+    offsets = pa.array(lists.offsets.to_numpy() * 4)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(lists), [None, offsets.buffers()[1], lists.values.buffers()[1]])
 
 
-def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """All numbers of a list column, and how many each row has (NULL: none)."""
-    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    return lists.flatten().to_numpy(zero_copy_only=False), sizes
+def _flat(column: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a column of their bytes, and how many each row has (NULL: none)."""
+    column = pc.fill_null(column, b"")
+    sizes = pc.binary_length(column).to_numpy(zero_copy_only=False).astype(np.int64) // 4
+    if not sizes.sum():
+        return np.zeros(0, np.int32), sizes
+    _, offsets, data = column.buffers()
+    return np.frombuffer(data, "<i4", sizes.sum(), np.frombuffer(offsets, np.int32)[column.offset]), sizes
 
 
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,17 +233,17 @@ def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = int(ends[-1]) if len(ends) else before
 
 
-def write_token_files(tokens: DataFrame, path: str, key: str = "doc_id", ids: str = "token_ids") -> None:
+def write_token_files(tokens: DataFrame, path: str, key: str = "doc_id", ids: str = "token_bytes") -> None:
     """Write the ids of all documents to the new folder ``path``, in ascending order of ``key``.
 
-    ``key`` is an integer, ``ids`` an array of non-negative ints (NULL: none); other columns are not
-    written. Rows without a key come first, and rows that repeat a key follow each other; all are
+    ``key`` is an integer, ``ids`` the bytes of little-endian unsigned 32-bit numbers (NULL: none),
+    as ``tokenize_documents`` gives them; other columns are not written. Rows without a key come first, and rows that repeat a key follow each other; all are
     kept. An empty table gives empty files. What reaches the driver is one number per distinct
     token id, which the vocabulary bounds, and one per written part.
     """
     spark = tokens.sparkSession
-    rows = stored(tokens.select(F.col(key).cast("long").alias("doc_id"), F.col(ids).cast("array<int>").alias("token_ids")))
-    counts = rows.select("token_ids").mapInArrow(_count_ids, "token_id int, n bigint").groupBy("token_id").agg(F.sum("n").alias("n"))
+    rows = stored(tokens.select(F.col(key).cast("long").alias("doc_id"), F.col(ids).alias("token_bytes")))
+    counts = rows.select("token_bytes").mapInArrow(_count_ids, "token_id int, n bigint").groupBy("token_id").agg(F.sum("n").alias("n"))
     by_count = [r.token_id for r in counts.orderBy(F.desc("n"), "token_id").collect()]
     spark.createDataFrame(list(enumerate(by_count)), VOCABULARY).coalesce(1).write.parquet(f"{path}/vocabulary")
 

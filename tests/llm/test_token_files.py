@@ -48,11 +48,21 @@ def test_files_hold_what_the_tokenizer_gives(spark, scratch, monkeypatch):
 
 
 def test_an_empty_table_gives_empty_files(spark, scratch):
-    none = spark.createDataFrame([], "doc_id bigint, token_ids array<int>")
+    none = spark.createDataFrame([], "doc_id bigint, token_bytes binary")
     token_files.write_token_files(none, f"{scratch}/ids")
     assert token_files.read_token_files(spark, f"{scratch}/ids").collect() == []
 
 
+def test_ids_keep_their_bytes_in_any_slice():
+    lists = pa.array([[1, 70_000], [], [3], [4, 5, 6]], pa.list_(pa.int32()))
+    column = token_files._as_bytes(lists)
+    assert [np.frombuffer(x, "<u4").tolist() for x in column.to_pylist()] == lists.to_pylist()
+    for start in range(5):
+        ids, sizes = token_files._flat(column[start:])
+        assert ids.tolist() == [i for x in lists.to_pylist()[start:] for i in x] and sizes.tolist() == [2, 0, 1, 3][start:]
+    assert token_files._flat(pa.array([None, column[0].as_py()], pa.binary()))[1].tolist() == [0, 2]
+
+
 def test_forgotten_words_are_encoded_again(monkeypatch):
     monkeypatch.setattr(token_files, "STEP_BYTES", 10)
     monkeypatch.setattr(token_files, "KNOWN_WORDS", 3)

@@ -110,20 +110,23 @@ class WordTokenizer:
         self.known.update((w, x.tobytes()) for w, x in zip(others, self._encode(others)))
 
     def _ids_of(self, words: list[str]) -> list[bytes]:
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, words
-        for start in range(0, len(new), 10_000):
-            self._learn(new[start : start + 10_000])
-        return [self.known[w] for w in words]
+        found = list(map(self.known.get, words))
+        unknown = [i for i, ids in enumerate(found) if ids is None]
+        if len(self.known) + len(unknown) > KNOWN_WORDS:
+            self.known, unknown = {}, range(len(words))
+        for start in range(0, len(unknown), 10_000):
+            self._learn([words[i] for i in unknown[start : start + 10_000]])
+        for i in unknown:
+            found[i] = self.known[words[i]]
+        return found
 
     def _step(self, texts: pa.Array) -> pa.ListArray:
         if self.lowers and not pc.any(pc.match_substring(texts, "<|")).as_py():  # special tokens are spelled in lower case
             texts = pc.ascii_lower(texts)
         split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, BEFORE_MARK, r"\1 \2"))
         words = split.flatten().dictionary_encode()
-        ids_of = self._ids_of(words.dictionary.to_pylist())
-        sizes = np.array([len(x) for x in ids_of], np.int64) // self.kind.itemsize
+        ids_of = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        sizes = np.fromiter(map(len, ids_of), np.int64, len(ids_of)) // self.kind.itemsize
         table = np.frombuffer(b"".join(ids_of), self.kind)
         which = words.indices.to_numpy()
         n = sizes[which]

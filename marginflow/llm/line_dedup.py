@@ -3,23 +3,22 @@
 A line is known by a 128-bit hash of its trimmed, lower-cased text. The index keeps
 
 - ``references``: which document holds which line, the exact truth;
-- ``counts``: per line, the number of documents and the smallest of them, derived from it;
-- ``filters``: per shard of the hash space, a cuckoo filter of the lines that two or more
-  documents hold.
-
-The filters take about two bytes a line, so a shard's filter is read instead of its exact table
-to see that a line is not repeated, which holds for most lines; only possible hits are looked
-up exactly. Unlike a Bloom filter, a cuckoo filter can forget: removing documents lowers the
-counts, takes lines that are no longer repeated out of the filters, and so brings their text
-back. Only shards that an update touches get a new filter. The number of shards grows with the
-lines, so that a shard stays small enough for one task.
+- ``counts``: per line, the number of documents and the smallest of them;
+- ``filters``: per shard of the hash space, a cuckoo filter of all known lines, two to five bytes each.
+
+New lines ask the filters first. What a filter doesn't hold is surely new and is added as it is;
+only possible hits, few in most updates, are looked up in the exact tables. Unlike a Bloom filter, a
+cuckoo filter can forget: removing documents lowers the counts, takes lines that nobody holds any
+more out of the filters, and brings back the text of lines that are no longer repeated. A filter is
+changed in place, and built anew from the counts only when it gets full. The number of shards grows
+with the lines, so that a shard stays small enough for one task.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from hashlib import md5
 
 import numpy as np
@@ -34,6 +33,7 @@ MIN_CHARS = 10
 SHARD_LINES = 200_000
 SLOTS = 4
 MAX_MOVES = 500
+MAX_FILL = 0.9
 
 
 class CuckooFilter:
@@ -67,10 +67,27 @@ class CuckooFilter:
         marks, first, second = self._places(hashes)
         return ((self.table[first] == marks[:, None]) | (self.table[second] == marks[:, None])).any(axis=1)
 
+    def _fill(self, buckets: np.ndarray, marks: np.ndarray) -> np.ndarray:
+        """Put marks into free slots of their buckets; returns which have found one."""
+        order = np.argsort(buckets, kind="stable")
+        buckets = buckets[order]
+        nth = np.arange(len(buckets)) - np.searchsorted(buckets, buckets)  # among the marks for the same bucket
+        free = self.table[buckets] == 0
+        own = free & (np.cumsum(free, axis=1) == nth[:, None] + 1)
+        fits = own.any(axis=1)
+        self.table[buckets[fits], own[fits].argmax(axis=1)] = marks[order[fits]]
+        placed = np.zeros(len(marks), bool)
+        placed[order[fits]] = True
+        return placed
+
     def add(self, hashes: np.ndarray) -> None:
-        """Add new members; the table doubles and is refilled by the caller if it overflows."""
+        """Add new members; the caller builds a larger table if this one overflows."""
+        marks, first, second = self._places(hashes)
+        left = np.arange(len(marks))
+        for buckets in (first, second):
+            left = left[~self._fill(buckets[left], marks[left])]
         rng = np.random.default_rng(len(hashes))
-        for mark, first, second in zip(*self._places(hashes)):
+        for mark, first, second in zip(marks[left], first[left], second[left]):
             bucket = first if (self.table[first] == 0).any() else second
             for _ in range(MAX_MOVES):
                 free = np.flatnonzero(self.table[bucket] == 0)
@@ -97,7 +114,7 @@ class LineIndex:
 
     references: DataFrame  # line, doc_id
     counts: DataFrame  # line, shard, n_docs, first_doc
-    filters: DataFrame  # shard, filter
+    filters: DataFrame  # shard, filter of the shard's lines
     n_shards: int
 
 
@@ -128,54 +145,60 @@ def _hashes(lines: pd.Series) -> np.ndarray:
 
 
 def _changed_filter(key: tuple, changes: pd.DataFrame, old: pd.DataFrame) -> pd.DataFrame:
-    """Apply one shard's changes (``change`` 1: now repeated, -1: no longer, 0: as before)."""
-    shard = int(changes["shard"].iloc[0] if len(changes) else old["shard"].iloc[0])
-    if len(old) and not len(changes):
+    """Apply one shard's changes (``change`` 1: a new line, -1: one less), or build its filter from all its lines (0)."""
+    if changes.empty:
         return old[["shard", "filter"]]
-    state = CuckooFilter.from_bytes(old["filter"].iloc[0]) if len(old) else None
-    try:
-        if state is None:
-            raise OverflowError
-        state.remove(_hashes(changes.loc[changes["change"] < 0, "line"]))
-        state.add(_hashes(changes.loc[changes["change"] > 0, "line"]))
-    except OverflowError:
-        members, capacity = _hashes(changes.loc[changes["change"] >= 0, "line"]), len(changes)
-        while True:
-            state = CuckooFilter(capacity)
-            try:
-                state.add(members)
-                break
-            except OverflowError:
-                capacity *= 2
-    return pd.DataFrame({"shard": [shard], "filter": [state.to_bytes()]})
+    lines = {change: _hashes(changes.loc[changes["change"] == change, "line"]) for change in (-1, 0, 1)}
+    if len(lines[0]):
+        state = _built(lines[0])
+    else:
+        state = CuckooFilter.from_bytes(old["filter"].iloc[0])
+        state.remove(lines[-1])
+        state.add(lines[1])
+    return pd.DataFrame({"shard": [int(changes["shard"].iloc[0])], "filter": [state.to_bytes()]})
+
+
+def _built(members: np.ndarray) -> CuckooFilter:
+    capacity = len(members)
+    while True:
+        state = CuckooFilter(capacity)
+        try:
+            state.add(members)
+            return state
+        except OverflowError:
+            capacity *= 2
+
+
+def _possible(key: tuple, lines: pd.DataFrame, filters: pd.DataFrame) -> pd.DataFrame:
+    if lines.empty or filters.empty:
+        return lines[["line"]].iloc[:0]
+    return lines.loc[CuckooFilter.from_bytes(filters["filter"].iloc[0]).may_hold(_hashes(lines["line"])), ["line"]]
 
 
 FILTERS = "shard int, filter binary"
 
 
-def _updated(index: LineIndex, references: DataFrame, touched: DataFrame) -> LineIndex:
-    """The index for new ``references``, of which only the lines in ``touched`` differ from before."""
-    # Counting first reduces a line that many documents hold before it is shuffled.
-    fresh = _count(references, index.n_shards).join(touched, "line", "left_semi")
-    same = index.counts.join(touched, "line", "left_anti")
-    counts = stored(same.unionByName(fresh.select(*index.counts.columns)))
-    n_lines, n_shards = counts.count(), index.n_shards
+def possibly_known(index: LineIndex, lines: DataFrame) -> DataFrame:
+    """Those of the distinct ``(line, shard)`` that the index may hold: all that it does, and one in some thousand others."""
+    return lines.select("shard", "line").groupBy("shard").cogroup(index.filters.groupBy("shard")).applyInPandas(_possible, "line binary")
+
+
+def _updated(index: LineIndex, references: DataFrame, counts: DataFrame, changes: DataFrame) -> LineIndex:
+    """The index with new exact tables; ``changes`` names the lines that came (``change`` 1) or went (-1)."""
+    n_lines, n_shards, filters = counts.count(), index.n_shards, index.filters
     while n_lines > n_shards * SHARD_LINES:
         n_shards *= 2
     if n_shards > index.n_shards:  # Deal all lines anew and build all filters from them.
-        counts = counts.withColumn("shard", _shard(n_shards))
-        index = replace(index, counts=index.counts.limit(0), filters=index.filters.limit(0), n_shards=n_shards)
-    was, now = index.counts.where("n_docs > 1"), counts.where("n_docs > 1")
-    changes = (
-        now.select("line", "shard", F.lit(1).alias("now"), F.lit(0).alias("was"))
-        .unionByName(was.select("line", "shard", F.lit(0).alias("now"), F.lit(1).alias("was")))
-        .groupBy("shard", "line")
-        .agg((F.sum("now") - F.sum("was")).cast("int").alias("change"))
+        counts, filters = counts.withColumn("shard", _shard(n_shards)), filters.limit(0)
+    room = filters.select("shard", (F.octet_length("filter") / 2 * MAX_FILL).alias("room"))
+    full = stored(counts.groupBy("shard").count().join(room, "shard", "left").where("room is null or count > room").select("shard"))
+    parts = (
+        changes.select("line", _shard(n_shards).alias("shard"), "change")
+        .join(full, "shard", "left_anti")
+        .unionByName(counts.join(full, "shard", "left_semi").select("line", "shard", F.lit(0).alias("change")))
     )
-    changed_shards = changes.where("change <> 0").select("shard").distinct()
-    changes = changes.join(changed_shards, "shard", "left_semi")
-    filters = changes.groupBy("shard").cogroup(index.filters.groupBy("shard")).applyInPandas(_changed_filter, FILTERS)
-    return LineIndex(references, counts, stored(filters), index.n_shards)
+    filters = parts.groupBy("shard").cogroup(filters.groupBy("shard")).applyInPandas(_changed_filter, FILTERS)
+    return LineIndex(references, counts, stored(filters), n_shards)
 
 
 def empty_index(docs: DataFrame, n_shards: int = 64, key: str = "doc_id") -> LineIndex:
@@ -195,29 +218,32 @@ def empty_index(docs: DataFrame, n_shards: int = 64, key: str = "doc_id") -> Lin
 def add_documents(index: LineIndex, docs: DataFrame, key: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS) -> LineIndex:
     """Index with the lines of ``docs`` added. Documents already in it, and repeated rows, count once."""
     new = stored(_references(docs, key, text, min_chars).distinct())
-    references = stored(index.references.unionByName(new).distinct())
-    return _updated(index, references, new.select("line").distinct())
+    hits = stored(possibly_known(index, new.select("line", _shard(index.n_shards).alias("shard")).distinct()))
+    again = stored(new.join(hits, "line", "left_semi").join(index.references, ["line", "doc_id"], "left_semi"))
+    new = new.join(again, ["line", "doc_id"], "left_anti")
+
+    fresh = stored(_count(new, index.n_shards))
+    old = stored(index.counts.join(hits, "line", "left_semi"))
+    both = fresh.join(hits, "line", "left_semi").unionByName(old).groupBy("line", "shard").agg(F.sum("n_docs").alias("n_docs"), F.min("first_doc").alias("first_doc"))
+    counts = index.counts.join(hits, "line", "left_anti").unionByName(fresh.join(hits, "line", "left_anti")).unionByName(both)
+    came = fresh.join(old, "line", "left_anti").select("line", F.lit(1).alias("change"))
+    return _updated(index, stored(index.references.unionByName(new)), stored(counts), came)
 
 
 def remove_documents(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
     """Index without the documents in the column ``doc_id``; lines that only they repeated come back."""
-    gone = stored(index.references.join(doc_ids.select("doc_id").distinct(), "doc_id", "left_semi"))
-    references = stored(index.references.join(doc_ids.select("doc_id").distinct(), "doc_id", "left_anti"))
-    return _updated(index, references, gone.select("line").distinct())
-
-
-def _possible(key: tuple, lines: pd.DataFrame, filters: pd.DataFrame) -> pd.DataFrame:
-    if lines.empty or filters.empty:
-        return lines[["line"]].iloc[:0]
-    return lines.loc[CuckooFilter.from_bytes(filters["filter"].iloc[0]).may_hold(_hashes(lines["line"])), ["line"]]
+    doc_ids = stored(doc_ids.select("doc_id").distinct())
+    touched = stored(index.references.join(doc_ids, "doc_id", "left_semi").select("line").distinct())
+    references = stored(index.references.join(doc_ids, "doc_id", "left_anti"))
+    left = stored(_count(references.join(touched, "line", "left_semi"), index.n_shards))
+    counts = index.counts.join(touched, "line", "left_anti").unionByName(left)
+    went = touched.join(left, "line", "left_anti").select("line", F.lit(-1).alias("change"))
+    return _updated(index, references, stored(counts), went)
 
 
 def repeated_lines(index: LineIndex) -> DataFrame:
-    """``(line, first_doc)`` of the lines that several documents hold: the filters propose, the exact counts confirm."""
-    lines = index.counts.select("shard", "line")
-    # Lines are distinct here, so a line that half of the documents hold weighs no more than any other.
-    possible = lines.groupBy("shard").cogroup(index.filters.groupBy("shard")).applyInPandas(_possible, "line binary")
-    return possible.join(index.counts.where("n_docs > 1"), "line").select("line", "first_doc")
+    """``(line, first_doc)`` of the lines that several documents hold."""
+    return index.counts.where("n_docs > 1").select("line", "first_doc")
 
 
 def _key(line: str, min_chars: int) -> bytes | None:

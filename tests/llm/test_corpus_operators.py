@@ -73,6 +73,27 @@ def test_shards_grow_with_the_lines(spark, monkeypatch):
     assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs, index).collect()} == lines_of(rows)
 
 
+def test_filters_spare_new_lines_the_exact_lookup(spark):
+    def lines(first: int, last: int) -> list[tuple[int, str, str]]:
+        return [(i, f"this is line number {i}\nand here is another {i // 2}", "") for i in range(first, last)]
+
+    docs = frame(spark, lines(1, 2001))
+    index = line_dedup.add_documents(line_dedup.empty_index(docs, n_shards=4), docs)
+
+    def asked(rows: list[tuple[int, str, str]]) -> int:
+        found = line_dedup._references(frame(spark, rows), "doc_id", "text", 10).select("line", line_dedup._shard(4).alias("shard"))
+        return line_dedup.possibly_known(index, found.distinct()).count()
+
+    assert asked(lines(1, 2001)) == 2000 + 1001
+    assert asked(lines(5000, 7000)) < 30
+    again = line_dedup.add_documents(index, frame(spark, lines(1901, 2101)))
+    counted = {r.first_doc: r.n_docs for r in again.counts.where("n_docs > 1").collect()}
+    assert counted == {i: 2 for i in range(2, 2100, 2)}
+    assert again.references.count() == 2 * 2100
+    index = line_dedup.remove_documents(again, frame(spark, lines(2, 2101)))
+    assert asked(lines(1, 2101)) < 10 and index.counts.count() == index.references.count() == 2
+
+
 def test_cuckoo_filter_forgets_only_what_is_removed():
     hashes = np.random.default_rng(3).integers(-(2**63), 2**63 - 1, 4000)
     state = line_dedup.CuckooFilter(2000)

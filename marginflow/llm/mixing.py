@@ -25,6 +25,7 @@ from marginflow.llm.text import packed, stored
 
 BLOCK_ROWS = 16
 PERIOD = 1 << 16
+BROADCAST_SLOTS = 1 << 18
 
 
 def tempered_shares(docs: DataFrame, source: str = "source", power: float = 0.7, period: int = PERIOD) -> dict[str | None, int]:
@@ -127,6 +128,10 @@ def mix_sources(
         .select(F.col("source").alias("_source"), F.col("bucket").alias("_bucket"), "before", "rank", "share")
     )
 
+    # A few megabytes at most: joined without a shuffle, which would move all texts once more.
+    slots, period = _period(docs.sparkSession, used), sum(used.values())
+    slots = F.broadcast(slots) if period <= BROADCAST_SLOTS else slots
+
     within = Window.partitionBy("source", "bucket").orderBy("order", "key")
     block = F.floor(F.col("n") / block_rows)
     placed = (
@@ -134,7 +139,7 @@ def mix_sources(
         .join(starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("bucket") == F.col("_bucket")))
         .withColumn("n", F.col("n") + F.col("before"))
         .select("row", "rank", (F.col("n") % block_rows).alias("mix_row"), F.floor(block / F.col("share")).alias("period"), (block % F.col("share")).alias("nth"))
-        .join(_period(docs.sparkSession, used), ["rank", "nth"])
-        .select("row.*", (F.col("period") * sum(used.values()) + F.col("offset")).alias("mix_slot"), "mix_row")
+        .join(slots, ["rank", "nth"])
+        .select("row.*", (F.col("period") * period + F.col("offset")).alias("mix_slot"), "mix_row")
     )
     return placed.repartitionByRange("mix_slot").sortWithinPartitions("mix_slot", "mix_row")

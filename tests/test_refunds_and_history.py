@@ -152,6 +152,34 @@ def test_alerts_are_raised_once_over_restarts(spark, scratch):
     assert run() == {1: "pending", 3: "authorized", 5: "pending"}
 
 
+def test_orders_share_timers_but_fall_due_one_by_one(spark, scratch, monkeypatch):
+    monkeypatch.setattr(alerts, "ORDER_GROUPS", 2)
+    first = ts("2024-05-01T00:00:00+00:00")
+
+    def run(name: str, *orders: tuple) -> set:
+        rows = [
+            dict(id=i, financial_status=status, _airbyte_extracted_at=first + after, updated_at=first.replace(tzinfo=None) + after)
+            for i, after, status in orders
+        ]
+        load(spark, scratch, name, "shop_orders", rows)
+        query = alerts.start_unpaid_order_alerts(spark, f"{scratch}/shop_orders", f"{scratch}/alerts", f"{scratch}/checkpoint")
+        query.awaitTermination()
+        # What is kept in the state store counts groups, not orders: waiting and closed orders, and timers with their index.
+        assert all(state.numRowsTotal <= 4 * 2 for p in query.recentProgress for state in p.stateOperators)
+        found = [r.order_id for r in alerts.read_unpaid_order_alerts(spark, f"{scratch}/alerts").collect()]
+        assert len(found) == len(set(found))
+        return set(found)
+
+    hour, week = dt.timedelta(hours=1), dt.timedelta(days=7)
+    assert run("1", *((i, i * hour, "pending") for i in range(100))) == set()
+    paid = [(i, 100 * hour, "paid") for i in range(0, 100, 5)]
+    unpaid = {i for i in range(100) if i % 5}
+    assert run("2", *paid, (1000, week + 51 * hour + dt.timedelta(milliseconds=1), "pending")) == {i for i in unpaid if i <= 51}
+    # Later rows of orders that have had their alert, or were settled, open nothing again.
+    again = [(i, week + 60 * hour, "pending") for i in range(20)]
+    assert run("3", *again, (1001, 3 * week, "paid")) == unpaid | {1000}
+
+
 def test_halo_stream_takes_back_restated_days(spark, scratch):
     feeds = load_feeds(spark, f"{data_dir()}/sf0.001")
     early = F.col("_airbyte_extracted_at") < F.lit(dt.datetime(2023, 7, 1, tzinfo=dt.timezone.utc))

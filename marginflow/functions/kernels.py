@@ -51,19 +51,3 @@ def qr_blocks(columns: Sequence[str]):
         yield out
 
     return run
-
-
-def rising_fit(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Least-squares fit of a non-decreasing function to one campaign's revenue per level of spend.
-
-    Takes the levels in order and pools neighbours for as long as a later pool has a lower mean.
-    """
-    pdf = pdf.sort_values("day_spend")
-    pools: list[list] = []  # revenue, days, levels
-    for revenue, days in zip(pdf["revenue"].astype("float64"), pdf["days"]):
-        pools.append([revenue, int(days), 1])
-        while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
-            last = pools.pop()
-            pools[-1] = [a + b for a, b in zip(pools[-1], last)]
-    fitted = np.repeat([revenue / days for revenue, days, _ in pools], [levels for *_, levels in pools])
-    return pdf.assign(mean_revenue=pdf["revenue"] / pdf["days"], expected_revenue=fitted).drop(columns="revenue")
